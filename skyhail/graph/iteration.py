@@ -1,0 +1,42 @@
+"""The loop that iterative graph algorithms share."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyhail.graph.network import RouteGraph
+from skyhail.operators.lineage import checkpoint
+
+STEPS_PER_CHECKPOINT = 5
+
+
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame, int], DataFrame], max_steps: int | None = None
+) -> Iterator[tuple[int, DataFrame]]:
+    """Apply ``step(state, steps_done)`` repeatedly; yield (steps done, state) at each checkpoint.
+
+    A few steps run as one Spark query. The checkpoint after them keeps plans short and limits
+    what the loss of an executor can cost. The caller stops the loop when the state has settled.
+    """
+    for done in count(1) if max_steps is None else range(1, max_steps + 1):
+        state = step(state, done - 1)
+        if done % STEPS_PER_CHECKPOINT == 0 or done == max_steps:
+            state = checkpoint(state)
+            yield done, state
+
+
+def with_own_links(graph: RouteGraph, links: DataFrame) -> DataFrame:
+    """Prepare one narrow row per route for being joined in every step.
+
+    Each vertex gets an extra link to itself, marked ``is_own``, that carries its state into the
+    next step. A step is then one inner join and one aggregate: a single shuffle when the links
+    are small enough to broadcast, and otherwise a join whose hot partitions Spark can split.
+    """
+    own = graph.vertices.selectExpr("id AS src", "id AS dst", "true AS is_own")
+    links = links.withColumn("is_own", F.lit(False))
+    links = checkpoint(links.unionByName(own, allowMissingColumns=True))
+    return F.broadcast(links) if graph.routes_are_small and graph.vertices_are_small else links
