@@ -93,10 +93,3 @@ def open_pickup_table(spark: SparkSession, table_path: str) -> KeyedTable:
     if not table.versions.current().number:
         raise FileNotFoundError(f"no keyed table at {table_path}")
     return table
-
-
-def find_rows(
-    spark: SparkSession, table_path: str, where: str | None = None, limit: int = 10
-) -> Reports:
-    """Look up the first rows of any keyed table, in key order, that meet a SQL condition."""
-    return Reports(rows=lambda: KeyedTable.open(spark, table_path).find(where, limit))
