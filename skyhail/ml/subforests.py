@@ -1,0 +1,108 @@
+"""Scoring the smaller forests that lie inside a fitted one.
+
+Trees are grown independently of each other and from the top down. So the first few trees of a
+forest, cut off at some depth, are themselves a random forest of that size and depth, and one fit
+can stand for a whole grid of sizes and depths.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyhail import folders
+from skyhail.ml.forest import ForestSettings
+
+
+def with_subforest_probabilities(
+    forest: RandomForestClassificationModel,
+    vectors: DataFrame,
+    shapes: Sequence[ForestSettings],
+    name: str,
+) -> DataFrame:
+    """Add an array with the probability of class 1 for the depth and size of each of ``shapes``.
+
+    Spark finds the leaf that a row reaches in every whole tree. What that leaf stands for in a
+    tree that is cut short is then a matter of looking it up.
+    """
+    nodes = _Nodes.of(vectors.sparkSession, forest)
+    by_depth = {depth: nodes.leaf_shares(depth) for depth in {one.max_depth for one in shapes}}
+    lookups = [(by_depth[one.max_depth], one.num_trees) for one in shapes]
+    first_leaves = nodes.first_leaves()
+
+    def probabilities(reached: pa.Array) -> pa.Array:
+        leaves = reached.flatten().to_numpy().reshape(-1, len(first_leaves)) + first_leaves
+        means = np.column_stack([shares[leaves[:, :trees]].mean(1) for shares, trees in lookups])
+        starts = np.arange(0, means.size + 1, len(lookups), dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, means.ravel())
+
+    reached = vector_to_array(F.col(name)).cast("array<int>")
+    placed = forest.transform(vectors, {forest.leafCol: name})
+    scores = F.arrow_udf(probabilities, "array<double>")(reached)
+    return placed.select(*vectors.columns, scores.alias(name))
+
+
+@dataclass(frozen=True)
+class _Nodes:
+    """The nodes of all trees, in the order in which Spark numbers them and their leaves."""
+
+    is_root: np.ndarray
+    is_leaf: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    prediction: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, forest: RandomForestClassificationModel) -> _Nodes:
+        """Read the nodes from a saved copy, the only form in which Python gets to see them."""
+        path = folders.child(folders.work_folder(spark, "forest"), "forest")
+        forest.save(path)
+        saved = spark.read.parquet(folders.child(path, "data")).select("treeID", "nodeData.*")
+        table = saved.selectExpr(
+            "treeID",
+            "id",
+            "leftChild",
+            "rightChild",
+            "prediction",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0)",
+        ).toArrow()
+        ordered = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        _, number, left, right, prediction, share = (part.to_numpy() for part in ordered.columns)
+        root = np.arange(len(number)) - number
+        return cls(number == 0, left < 0, root + left, root + right, prediction, share)
+
+    def first_leaves(self) -> np.ndarray:
+        """Per tree, the number of leaves in the trees before it."""
+        return (np.cumsum(self.is_leaf) - self.is_leaf)[self.is_root]
+
+    def leaf_shares(self, depth: int) -> np.ndarray:
+        """Per leaf, the share of class 1 in the node where its rows end if trees stop at ``depth``.
+
+        As in a forest fitted to that depth, a last split is undone if both sides predict alike.
+        """
+        levels = self._splits_by_level()
+        is_end = np.ones_like(self.is_leaf)
+        for splits in reversed(levels[:depth]):
+            left, right = self.left[splits], self.right[splits]
+            alike = self.prediction[left] == self.prediction[right]
+            is_end[splits] = is_end[left] & is_end[right] & alike
+        share = self.share.copy()
+        for splits in levels:
+            undone = splits[is_end[splits]]
+            share[self.left[undone]] = share[self.right[undone]] = share[undone]
+        return share[self.is_leaf]
+
+    def _splits_by_level(self) -> list[np.ndarray]:
+        levels, nodes = [], np.flatnonzero(self.is_root)
+        while len(splits := nodes[~self.is_leaf[nodes]]):
+            levels.append(splits)
+            nodes = np.concatenate([self.left[splits], self.right[splits]])
+        return levels
