@@ -60,6 +60,7 @@ COMMANDS: dict[str, Callable[..., Reports | RunningJob]] = {
     "stream-republish-by-base": pickup_streams.republish_by_base,
     "count-live-pickups": pickup_streams.count_live_pickups,
     "audit-pickup-table": pickup_streams.audit_pickup_table,
+    "query-tables": tables.query_tables,
     "find-rows": tables.find_rows,
     "compact-table": tables.compact_table,
 }

@@ -34,6 +34,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_stream_output(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes the folder, so that readers see only the files in its log."""
+    return exists(spark, child(path, "_spark_metadata"))
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     system, location = _locate(spark, pattern)

@@ -32,9 +32,8 @@ def first_one_stops(graph: RouteGraph, start: str, goal: str, count: int) -> Dat
     """
 
     def leading(leg: str, outer_end: str, code: str, stop_end: str) -> DataFrame:
-        flights = graph.legs.where(F.col(outer_end) == code).selectExpr(
-            f"{stop_end} AS via", *(f"{name} AS {leg}_{name}" for name in ("id", "carrier", "fldate"))
-        )
+        own = [f"{name} AS {leg}_{name}" for name in ("id", "carrier", "fldate")]
+        flights = graph.legs.where(F.col(outer_end) == code).selectExpr(f"{stop_end} AS via", *own)
         return first_per_group(flights, ["via"], [f"{leg}_id"], count).drop("place")
 
     pairs = leading("first", "src", start, "dst").join(leading("second", "dst", goal, "src"), "via")
@@ -50,8 +49,10 @@ def late_connections(graph: RouteGraph, start: str, goal: str, hub: str | None =
     departure delay must exceed the first's scheduled hour plus arrival delay, as plain numbers.
     """
     late = is_long_delay("arrdelay")
-    stop = {} if hub is None else {"via": airport(hub)}
-    pairs = _same_day_pairs(graph, start, goal, first=late, second=late & is_finite("depdelay"), **stop)
+    conditions = {"first": late, "second": late & is_finite("depdelay")}
+    if hub is not None:
+        conditions["via"] = airport(hub)
+    pairs = _same_day_pairs(graph, start, goal, **conditions)
     return pairs.where(
         "second.crsdephour + second.depdelay > first.crsdephour + first.arrdelay"
     ).selectExpr(

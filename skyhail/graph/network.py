@@ -71,6 +71,11 @@ class RouteGraph:
         collapsed = self.edges.groupBy("src", "dst").agg(flights.alias("flight_count"))
         return checkpoint(self._between_vertices(collapsed))
 
+    def prepared(self) -> RouteGraph:
+        """Compute the routes and sizes now, so that searches run side by side can share them."""
+        _ = self.vertices_are_small, self.routes_are_small
+        return self
+
     def filter_edges(self, condition: Column | str) -> RouteGraph:
         """The graph with only the edges that meet a condition."""
         return RouteGraph(self.vertices, self.edges.where(condition), self.weight)

@@ -56,7 +56,7 @@ def pagerank(
 
     ranks = graph.vertices.selectExpr("id", "1D AS rank")
     for _, ranks in iterate(ranks, step, iterations):
-        if tolerance and ranks.where(F.abs(F.col("rank") - F.col("previous")) > tolerance).isEmpty():
+        if tolerance and ranks.where(F.expr("abs(rank - previous)") > tolerance).isEmpty():
             break
     [(mean_rank,)] = ranks.agg(F.avg("rank")).collect()
     return ranks.select("id", (F.col("rank") / (mean_rank or 1.0)).alias("pagerank"))

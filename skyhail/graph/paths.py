@@ -33,9 +33,9 @@ def hops_to_landmarks(graph: RouteGraph, landmarks: Sequence[str]) -> DataFrame:
     """
     goals = graph.vertices.where(F.col("id").isin(list(landmarks)))
     *_, reached = _distances(graph, goals.selectExpr("id", "id AS landmark"))
-    known = F.lit([row.id for row in goals.select("id").collect()])
     id_type = graph.vertices.schema["id"].dataType.simpleString()
-    pairs = graph.vertices.select("id", F.explode(known.cast(f"array<{id_type}>")).alias("landmark"))
+    known = F.lit([row.id for row in goals.select("id").collect()]).cast(f"array<{id_type}>")
+    pairs = graph.vertices.select("id", F.explode(known).alias("landmark"))
     return pairs.join(reached, ["id", "landmark"], "left")
 
 

@@ -29,12 +29,14 @@ def open_trip_counts(graph: RouteGraph) -> DataFrame:
     one route from home. None of the open trips is ever listed.
     """
     routes, small = graph.routes.select("src", "dst"), graph.routes_are_small
-    onward = routes.groupBy(F.col("src").alias("via")).agg(
-        F.count("*").alias("onward"), F.count_if(F.col("src") == F.col("dst")).alias("loops")
+    onward = (
+        routes.groupBy("src")
+        .agg(F.count("*").alias("onward"), F.expr("count_if(src = dst) AS loops"))
+        .withColumnRenamed("src", "dst")
     )
     back = routes.selectExpr("dst AS src", "src AS dst", "true AS has_return")
     first_routes = lookup_join(routes, back, ["src", "dst"], "left", small)
-    first_routes = lookup_join(first_routes.withColumn("via", F.col("dst")), onward, ["via"], small=small)
+    first_routes = lookup_join(first_routes, onward, ["dst"], small=small)
 
     # Where two airports have routes both ways, going there and back is closed. So is, from
     # either of them, a trip that joins one of those routes to a loop at the far end of this one.

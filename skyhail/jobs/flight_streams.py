@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhail.functions.flights import delay_class
-from skyhail.ml.forest import DelayModel
+from skyhail.ml.imported import load_classifier
 from skyhail.schemas import BOOLEAN, FLIGHT, MESSAGE, MESSAGE_ORDER, SCORED_FLIGHT, declare, subset
 from skyhail.sources.flights import has_id, parse_messages, rejection_reason
 from skyhail.sources.keyed import KeyedTable, Layout
@@ -27,7 +27,9 @@ DECODED_FLIGHT = declare(
 )
 
 
-def decode_flights(spark: SparkSession, topic: str, output_path: str, pace: Pace = Pace()) -> RunningJob:
+def decode_flights(
+    spark: SparkSession, topic: str, output_path: str, pace: Pace = Pace()
+) -> RunningJob:
     """Append every flight message as a typed row that keeps its place in the topic."""
     rows = parse_messages(open_topic(topic).stream(spark, pace)).select(*DECODED_FLIGHT.names)
     return RunningJob(lambda: sinks.append_to_folder(rows, output_path, pace))
@@ -63,7 +65,8 @@ def score_into_folders(
 ) -> RunningJob:
     """Score flight messages and append them to Parquet folders by origin."""
     messages = open_topic(topic).stream(spark, pace)
-    rows = _scored(parse_messages(messages).where("readable"), model_path).select(*SCORED_FLIGHT.names)
+    scored = _scored(parse_messages(messages).where("readable"), model_path)
+    rows = scored.select(*SCORED_FLIGHT.names)
     rejects_path = quarantine_path or sinks.default_quarantine(output_path)
     return RunningJob(
         lambda: sinks.append_partitioned(rows, output_path, "origin", pace),
@@ -72,7 +75,7 @@ def score_into_folders(
 
 
 def _scored(flights: DataFrame, model_path: str) -> DataFrame:
-    model = DelayModel.load(flights.sparkSession, model_path)
+    model = load_classifier(flights.sparkSession, model_path)
     return model.score(flights).withColumn("label", delay_class("depdelay"))
 
 

@@ -29,7 +29,7 @@ def create_table(spark: SparkSession, legs_path: str, table_path: str) -> Report
 
 
 def check_delivery(spark: SparkSession, flights_path: str, table_path: str) -> Reports:
-    """Show, without loading it, how a delivery fits the schema and what it would do to the table."""
+    """Show how a delivery fits the schema and what loading it would do to the keyed table."""
     lines = read_lines(spark, flights_path)
     return Reports(
         effects=lambda: reconcile(lines, read_table(spark, table_path, subset(LEG, "id"))),

@@ -11,6 +11,7 @@ from skyhail.functions.numbers import or_zero
 from skyhail.functions.times import reverse_timestamp
 from skyhail.jobs.results import Reports
 from skyhail.operators.ordering import number_rows
+from skyhail.schemas import MESSAGE_ORDER
 from skyhail.sources.lines import read_lines, without_headers
 from skyhail.streaming.running import Pace, RunningJob
 from skyhail.streaming.sinks import append_to_folder
@@ -50,8 +51,9 @@ def inspect_topic(spark: SparkSession, topic: str, first: int = 20) -> Reports:
     messages = open_topic(topic).read(spark)
 
     def earliest() -> DataFrame:
-        order = ["msg_time", "msg_partition", "msg_offset"]
-        return decoded(messages).select(*order, "key_text", "value_text").orderBy(*order).limit(first)
+        order = MESSAGE_ORDER.names
+        shown = decoded(messages).select(*order, "key_text", "value_text")
+        return shown.orderBy(*order).limit(first)
 
     def partitions() -> DataFrame:
         return messages.groupBy("msg_partition").agg(
@@ -65,7 +67,9 @@ def inspect_topic(spark: SparkSession, topic: str, first: int = 20) -> Reports:
     return Reports(partitions=partitions, earliest=earliest)
 
 
-def archive_topic(spark: SparkSession, topic: str, archive_path: str, pace: Pace = Pace()) -> RunningJob:
+def archive_topic(
+    spark: SparkSession, topic: str, archive_path: str, pace: Pace = Pace()
+) -> RunningJob:
     """Store every message of a topic, valid or not, exactly once. The archive is a topic too."""
     messages = open_topic(topic).stream(spark, pace)
     return RunningJob(lambda: append_to_folder(messages, archive_path, pace))

@@ -22,7 +22,9 @@ from skyhail.sources.airports import describe_fields, read_airports, read_vertic
 from skyhail.sources.flights import read_flights
 from skyhail.sources.tables import read_table
 
-EDGE_FIELDS = subset(DATED_FLIGHT, "_id", "carrier", "origin", "dest", "crsdephour", "depdelay", "dist")
+EDGE_FIELDS = subset(
+    DATED_FLIGHT, "_id", "carrier", "origin", "dest", "crsdephour", "depdelay", "dist"
+)
 
 
 def open_graph(spark: SparkSession, table_path: str, airports_path: str) -> RouteGraph:
@@ -84,7 +86,7 @@ def search_network(
     graph = open_graph(spark, table_path, airports_path)
 
     def airports() -> DataFrame:
-        network = graph.collapsed()
+        network = graph.prepared()
         measures = [
             lambda: paths.hops_to_landmarks(network, [goal]).drop("landmark"),
             lambda: open_trip_counts(network),
@@ -116,14 +118,16 @@ def find_itineraries(
     avoid_carrier: str | None = None,
     listed: int = 4,
 ) -> Reports:
-    """Find all ways with the fewest flights between two airports, and list some flight by flight."""
+    """Find all ways with the fewest flights between two airports; list some flight by flight."""
     graph = open_graph(spark, table_path, airports_path)
     if avoid_carrier is not None:
         graph = graph.filter_edges(F.col("carrier") != avoid_carrier)
     return itinerary_reports(graph, start, goal, max_legs, listed)
 
 
-def itinerary_reports(graph: RouteGraph, start: str, goal: str, max_legs: int, listed: int) -> Reports:
+def itinerary_reports(
+    graph: RouteGraph, start: str, goal: str, max_legs: int, listed: int
+) -> Reports:
     """The ``ways`` of one search, and the ``flights`` of its first ``listed`` itineraries."""
     ways = paths.shortest_ways(graph, paths.airport(start), paths.airport(goal), max_legs)
     path = F.array_join("stops", ">").alias("path")

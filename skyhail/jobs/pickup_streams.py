@@ -77,7 +77,9 @@ def cluster_into_table(
     )
 
 
-def audit_pickup_table(spark: SparkSession, topic: str, model_path: str, table_path: str) -> Reports:
+def audit_pickup_table(
+    spark: SparkSession, topic: str, model_path: str, table_path: str
+) -> Reports:
     """Compare, per cluster, the good messages of a topic with the rows that the table kept."""
     model = LocationModel.load(spark, model_path)
     sent = enrich(open_topic(topic).read(spark), model)

@@ -9,12 +9,12 @@ from skyhail.jobs.results import Reports
 from skyhail.ml.locations import LocationModel, located
 from skyhail.operators.sampling import TRAIN, with_split
 from skyhail.reports import pickups
-from skyhail.schemas import BIGINT, CLUSTERED_PICKUP, MESSAGE_ORDER, PICKUP, declare
+from skyhail.schemas import BIGINT, CLUSTERED_PICKUP, MESSAGE_ORDER, PICKUP, declare, subset
 from skyhail.sources.exports import export_json, read_export_in_order
 from skyhail.sources.keyed import KeyedTable, Layout
 from skyhail.sources.lines import read_lines
 from skyhail.sources.pickups import parse_lines
-from skyhail.sources.tables import read_table
+from skyhail.sources.tables import read_table, read_with_positions
 
 # The key is the cluster, '_' and a reverse timestamp: a cluster is one key range, newest first.
 PICKUP_TABLE = Layout(CLUSTERED_PICKUP, key=("_id",), version=MESSAGE_ORDER)
@@ -54,7 +54,7 @@ def cluster_pickup_files(spark: SparkSession, pickups_path: str, model_path: str
 
 def fit_locations(spark: SparkSession, table_path: str, model_path: str | None = None) -> Reports:
     """Fit the location model to 70% of a pickup table and measure how well it covers all of it."""
-    stored = read_table(spark, table_path, PICKUP)
+    stored = read_with_positions(spark, table_path, subset(PICKUP, "lat", "lon"))
     model = LocationModel.fit(with_split(stored).where(F.col("split") == TRAIN))
     if model_path:
         model.save(spark, model_path)
@@ -62,7 +62,11 @@ def fit_locations(spark: SparkSession, table_path: str, model_path: str | None =
 
 
 def export_clustered(
-    spark: SparkSession, table_path: str, model_path: str, output_path: str, single_file: bool = False
+    spark: SparkSession,
+    table_path: str,
+    model_path: str,
+    output_path: str,
+    single_file: bool = False,
 ) -> Reports:
     """Export a pickup table with each pickup's cluster as JSON lines in time order."""
     stored = located(read_table(spark, table_path, PICKUP))

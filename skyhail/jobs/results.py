@@ -35,5 +35,6 @@ class Reports(Mapping[str, DataFrame]):
     def save(self, path: str) -> None:
         """Write every report in full, replacing the Parquet output at ``<path>/<name>``."""
         for name, report in self.items():
-            with VersionedFolder(report.sparkSession, folders.child(path, name)).replacing() as folder:
+            output = VersionedFolder(report.sparkSession, folders.child(path, name))
+            with output.replacing() as folder:
                 report.write.parquet(folder)

@@ -1,4 +1,4 @@
-"""Jobs that work on any keyed table."""
+"""Jobs that work on any stored table."""
 
 from __future__ import annotations
 
@@ -6,8 +6,20 @@ from pyspark.sql import SparkSession
 
 from skyhail.jobs.results import Reports
 from skyhail.schemas import STRING, declare
+from skyhail.sources.catalog import name_view
 from skyhail.sources.keyed import KeyedTable
-from skyhail.sources.tables import small_table
+from skyhail.sources.tables import open_table, small_table
+
+
+def query_tables(spark: SparkSession, sql: str, view: dict[str, str] | None = None) -> Reports:
+    """Answer a SQL query over stored tables, also while streams are writing them.
+
+    ``view`` maps the names that the query uses to the paths of keyed tables or Parquet folders.
+    """
+    for name, path in (view or {}).items():
+        name_view(open_table(spark, path), name)
+    answer = spark.sql(sql)
+    return Reports(rows=lambda: answer)
 
 
 def find_rows(

@@ -100,22 +100,21 @@ class LocationModel:
         return small_table(spark, self.centers, CENTER)
 
     def assign(self, pickups: DataFrame) -> DataFrame:
-        """Add cid, clat and clon of the nearest centre, the lowest cid on ties, to a batch or stream.
+        """Add cid, clat and clon of the nearest centre to a batch or a stream.
 
-        They are null without a finite position. This is one compiled expression, not a join.
+        Ties go to the lowest cid, and all three are null without a finite position. This is one
+        compiled expression, not a join.
         """
         distances = ", ".join(
             f"(lat - {clat!r}D) * (lat - {clat!r}D) + (lon - {clon!r}D) * (lon - {clon!r}D)"
             for _, clat, clon in self.centers
         )
-        centers = ", ".join(
-            f"({cid}L, {clat!r}D, {clon!r}D)" for cid, clat, clon in self.centers
-        )
+        centers = ", ".join(f"({cid}L, {clat!r}D, {clon!r}D)" for cid, clat, clon in self.centers)
         nearest = F.when(
             is_finite("lat") & is_finite("lon"),
             F.expr("int(array_position(_distances, array_min(_distances)))"),
         )
-        measured = pickups.selectExpr("*", f"CAST(array({distances}) AS array<double>) AS _distances")
+        measured = pickups.selectExpr("*", f"array({distances})::array<double> AS _distances")
         placed = computed_once(measured.select(*pickups.columns, nearest.alias("_place")), "_place")
         center = f"get(CAST(array({centers}) AS array<{CENTER.simpleString()}>), _place - 1)"
         return placed.selectExpr("*", f"{center} AS _center").select(*pickups.columns, "_center.*")

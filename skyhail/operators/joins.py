@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,27 +24,28 @@ ROW_BYTES = 32
 FIELD_BYTES = 8
 
 
-def _variable_bytes(df: DataFrame, field: T.StructField) -> Column | None:
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.octet_length(df[field.name])
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
-        # Every nested value takes at least one character of JSON text.
-        return F.octet_length(F.to_json(df[field.name])).cast("bigint") * FIELD_BYTES
-    return None
-
-
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df``, uncompressed, and tell whether every executor can hold a copy of it."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    lengths = [_variable_bytes(df, field) for field in df.schema]
-    sums = [or_zero(F.sum(length)) for length in lengths if length is not None]
-    [(rows, *variable)] = df.agg(F.count("*"), *sums).collect()
-    return rows * (ROW_BYTES + FIELD_BYTES * len(lengths)) + sum(variable) < limit
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark ``df`` for broadcast if it measures small; otherwise joins with it shuffle."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+    """Measure ``df`` and tell whether every executor can hold a copy of it."""
+    [(size,)] = df.agg(memory_bytes(df)).collect()
+    return size < broadcast_limit(df.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in memory from which a table is no longer broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def memory_bytes(df: DataFrame) -> Column:
+    """An aggregate of the memory that the rows of ``df`` take in a hash table, uncompressed."""
+    parts = [f"count(*) * {ROW_BYTES + FIELD_BYTES * len(df.columns)}"]
+    for field in df.schema:
+        name = "`" + field.name.replace("`", "``") + "`"
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(f"coalesce(sum(octet_length({name})), 0)")
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            # Every nested value takes at least one character of JSON text.
+            parts.append(f"coalesce(sum(octet_length(to_json({name}))), 0) * {FIELD_BYTES}")
+    return F.expr(" + ".join(parts))
 
 
 def lookup_join(

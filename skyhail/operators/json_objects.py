@@ -36,20 +36,21 @@ def with_object(df: DataFrame, text: Column, schema: T.DataType, name: str) -> D
     A value that does not fit its field becomes null and leaves the other fields alone.
 
     On its own, ``from_json`` ignores whatever follows the first object and reports a mistyped
-    field just like a cut-off line. So the text is parsed inside an envelope whose closing field
-    is reached only after one complete value. The few lines with a fault are checked again for
-    their syntax alone.
+    field just like a cut-off line. So the text is parsed as the only item of a list, in an
+    envelope whose closing field is reached only if that list is complete. The few lines with a
+    fault are checked again for their syntax alone.
     """
-    enveloped = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
 
     def parse(**fields: T.DataType) -> Column:
         envelope = declare(**fields, complete=BOOLEAN, fault=STRING)
         return F.from_json(enveloped, envelope, PARSER_OPTIONS)
 
     parsed = F.col(name)
-    well_formed = parsed["complete"] & (parsed["fault"].isNull() | parse()["fault"].isNull())
-    df = computed_once(df.withColumn(name, parse(object=schema)), name)
-    return computed_once(df.withColumn(name, F.when(well_formed, parsed["object"])), name)
+    is_one_value = parsed["complete"] & (F.size(parsed["items"]) == 1)
+    well_formed = is_one_value & (parsed["fault"].isNull() | parse()["fault"].isNull())
+    df = computed_once(df.withColumn(name, parse(items=T.ArrayType(schema))), name)
+    return computed_once(df.withColumn(name, F.when(well_formed, F.get(parsed["items"], 0))), name)
 
 
 def parse_objects(
@@ -80,7 +81,7 @@ def field_values(texts: DataFrame, text: Column) -> DataFrame:
     """One row per top-level field of every object: ``field_name``, ``kind`` and ``value``.
 
     The kind is null for a JSON null. Every object also gives one row with a null field name, so
-    that objects can be counted in the same pass. A field that occurs twice counts by its last value.
+    that objects can be counted in the same pass. Of a repeated field, the last value counts.
     """
     any_fields = T.MapType(STRING, T.VariantType())
     objects = with_object(texts, text, any_fields, "fields").where("fields IS NOT NULL")

@@ -1,11 +1,11 @@
-"""Computing something once: across jobs with a checkpoint, within a task with a barrier."""
+"""Computing something once: across jobs in the shared folder, within a task behind a barrier."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.folders import shared_folder
+from skyhail import folders
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -15,10 +15,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+        context.setCheckpointDir(folders.shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it as Parquet in the cluster's shared folder.
+
+    This suits large, wide tables better than a checkpoint: each reader scans only its columns.
+    """
+    path = folders.child(folders.work_folder(df.sparkSession, "stage"), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def computed_once(df: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters from repeating the work behind costly ``columns``.
 

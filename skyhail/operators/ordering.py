@@ -57,9 +57,7 @@ def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
 
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's place in ``order``, from 1 without gaps, as a bigint."""
-    ranges = _sorted_ranges(df, order)
-    place = F.monotonically_increasing_id().bitwiseAND(PLACE_IN_PARTITION) + 1
-    return ranges.withColumn(name, _total_before(ranges, F.count("*")) + place).drop("_range")
+    return _numbered(_sorted_ranges(df, order), name)
 
 
 def running_total(df: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
@@ -72,17 +70,34 @@ def running_total(df: DataFrame, order: Order, amount: str, name: str) -> DataFr
 
 def rank_descending(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``measure``; null where the measure is."""
-    numbered = number_rows(df, [F.desc(measure)], "_place")
+    ranges = _sorted_ranges(df, [F.desc(measure)])
+    if _is_one_range(ranges):
+        rank = F.rank().over(Window.partitionBy("_range").orderBy(F.desc(measure)))
+        return ranges.withColumn(name, F.when(F.col(measure).isNotNull(), rank)).drop("_range")
+    # A tie may span ranges, so every row looks up the first place of its value.
+    numbered = _numbered(ranges, "_place")
     ranks = numbered.groupBy(measure).agg(F.min("_place").cast("int").alias(name))
-    return lookup_join(numbered.drop("_place"), ranks, [measure], "left").select(*df.columns, name)
+    return lookup_join(ranges, ranks, [measure], "left").select(*df.columns, name)
 
 
 def _sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
     return checkpoint(sort_evenly(df, order).withColumn("_range", F.spark_partition_id()))
 
 
+def _is_one_range(ranges: DataFrame) -> bool:
+    """Whether Spark measured the sorted table and found it too small to cut up."""
+    return ranges.rdd.getNumPartitions() <= 1
+
+
+def _numbered(ranges: DataFrame, name: str) -> DataFrame:
+    place = F.monotonically_increasing_id().bitwiseAND(PLACE_IN_PARTITION) + 1
+    return ranges.withColumn(name, _total_before(ranges, F.count("*")) + place).drop("_range")
+
+
 def _total_before(ranges: DataFrame, aggregate: Column) -> Column:
     """For each row, the sum of ``aggregate`` over the ranges before its own."""
+    if _is_one_range(ranges):
+        return F.lit(0)
     totals = dict(ranges.groupBy("_range").agg(aggregate).collect())
     earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=0))

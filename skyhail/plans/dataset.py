@@ -1,4 +1,4 @@
-"""A dataset folder: one ``<name>.parquet`` per feed, and the airports that its queries ask about."""
+"""A dataset folder, which holds one ``<name>.parquet`` per feed."""
 
 from __future__ import annotations
 

@@ -70,7 +70,9 @@ def flight_table_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_table.load_and_publish(spark, delivery, keyed, output, name)["control_totals"]
 
 
-def flights_by_key_prefix(spark: SparkSession, data_dir: str, prefix: str = "QALD_QBRE_") -> DataFrame:
+def flights_by_key_prefix(
+    spark: SparkSession, data_dir: str, prefix: str = "QALD_QBRE_"
+) -> DataFrame:
     """The flights stored under one route, numbered in key order."""
     in_range = table(spark, data_dir, "flight_legs").where(F.col("id").startswith(prefix))
     return number_rows(in_range, ["id"], "key_position")

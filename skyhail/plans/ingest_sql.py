@@ -23,7 +23,8 @@ def _top_level_values(objects: str) -> str:
 TYPED_FLIGHT_LINES = f"SELECT line_no, readable, {LEG_COLUMNS} FROM {PARSED_FLIGHT_LINES}"
 
 TYPED_PICKUP_LINES = f"""
-    SELECT *, dt IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND base IS NOT NULL AS complete
+    SELECT *,
+           dt IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND base IS NOT NULL AS complete
     FROM {PARSED_PICKUP_LINES}"""
 
 REJECTED_FLIGHT_LINES = rf"""

@@ -41,7 +41,8 @@ def airport_pairs_without_return(spark: SparkSession, data_dir: str) -> DataFram
 
 def one_stop_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four one-stop flight combinations for the trip."""
-    return connections.first_one_stops(schedule_graph(spark, data_dir), START, GOAL, LISTED_ITINERARIES)
+    graph = schedule_graph(spark, data_dir)
+    return connections.first_one_stops(graph, START, GOAL, LISTED_ITINERARIES)
 
 
 def delayed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +68,12 @@ def network_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search, all sequences of airports with the fewest flights."""
-    return _each_search(schedule_graph(spark, data_dir).collapsed(), "ways")
+    return _each_search(spark, data_dir, "ways")
 
 
 def shortest_itinerary_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search, its first four itineraries flight by flight."""
-    return _each_search(schedule_graph(spark, data_dir), "flights")
+    return _each_search(spark, data_dir, "flights")
 
 
 def shortest_itineraries_without_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +109,12 @@ def _without_carrier(spark: SparkSession, data_dir: str) -> RouteGraph:
     return schedule_graph(spark, data_dir).filter_edges(F.col("carrier") != AVOIDED_CARRIER)
 
 
-def _each_search(graph: RouteGraph, report: str) -> DataFrame:
+def _each_search(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    graph = schedule_graph(spark, data_dir).prepared()
+
     def run(search: tuple[str, str, int]) -> DataFrame:
         names = ("from_id", "to_id", "max_legs")
         labels = [F.lit(value).alias(name) for name, value in zip(names, search, strict=True)]
         return itinerary_reports(graph, *search, LISTED_ITINERARIES)[report].select(*labels, "*")
 
-    spark = graph.routes.sparkSession
     return reduce(DataFrame.union, map_concurrently(spark, run, SEARCHES))

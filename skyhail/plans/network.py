@@ -34,7 +34,9 @@ def flight_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight together with the directory entries of both its airports."""
     own = [f"edge.{name}" for name in ("id", "carrier", "src", "dst", "delay", "dist")]
     places = [
-        f"{end}.{name} AS {end}_{name}" for end in ("src", "dst") for name in ("city", "state", "country")
+        f"{end}.{name} AS {end}_{name}"
+        for end in ("src", "dst")
+        for name in ("city", "state", "country")
     ]
     return history_graph(spark, data_dir).triplets().selectExpr(*own, *places)
 
@@ -64,7 +66,9 @@ def worst_route_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.worst_routes(flight_edges(spark, data_dir), "crsdephour")
 
 
-def origin_delay_by_destination(spark: SparkSession, data_dir: str, origin: str = "QBRE") -> DataFrame:
+def origin_delay_by_destination(
+    spark: SparkSession, data_dir: str, origin: str = "QBRE"
+) -> DataFrame:
     """The mean delay of one airport's late departures to each destination."""
     return routes.lateness_by_destination(flight_edges(spark, data_dir), origin)
 
@@ -82,7 +86,8 @@ def airport_outbound_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's importance after ten iterations of PageRank."""
     graph = history_graph(spark, data_dir)
-    return graph.with_vertex(pagerank(graph), "id", "airport").select("id", "airport.city", "pagerank")
+    ranked = graph.with_vertex(pagerank(graph), "id", "airport")
+    return ranked.select("id", "airport.city", "pagerank")
 
 
 def airport_pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:

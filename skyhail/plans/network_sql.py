@@ -32,7 +32,7 @@ AIRPORT_DEGREES = """
 
 BUSIEST_AIRPORTS = """
     SELECT direction,
-           (row_number() OVER (PARTITION BY direction ORDER BY count(*) DESC, id))::INTEGER AS place,
+           (row_number() OVER (PARTITION BY direction ORDER BY count(*) DESC, id))::INT AS place,
            id, count(*) AS flight_count
     FROM (SELECT 'in' AS direction, dest AS id FROM flights
           UNION ALL SELECT 'out', origin FROM flights)

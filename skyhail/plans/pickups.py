@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyhail.jobs.pickups import EXPORTED_PICKUP, cluster_pickup_files, export_clustered, fit_locations
+from skyhail.jobs.pickups import (
+    EXPORTED_PICKUP,
+    cluster_pickup_files,
+    export_clustered,
+    fit_locations,
+)
 from skyhail.ml.locations import located
 from skyhail.plans.dataset import location_model, table, table_path, work_paths
 from skyhail.reports import pickups

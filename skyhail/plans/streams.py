@@ -63,7 +63,8 @@ def stream_score_flights_upsert_job(spark: SparkSession, data_dir: str) -> DataF
     """The keyed table of scored flight messages."""
     model, keyed = work_paths(spark, "model", "table")
     train_classifier(spark, table_path(data_dir, "flights"), model)
-    flight_streams.score_into_table(spark, table_path(data_dir, "flight_messages"), model, keyed).wait()
+    topic = table_path(data_dir, "flight_messages")
+    flight_streams.score_into_table(spark, topic, model, keyed).wait()
     return KeyedTable.open(spark, keyed).read()
 
 
@@ -135,8 +136,8 @@ def pickups_train_stream_report(spark: SparkSession, data_dir: str) -> DataFrame
 def pickups_publish_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and stored rows per cluster, after backfilling the CSV files through a topic."""
     topic, keyed = work_paths(spark, "pickups", "table")
-    model_path = table_path(data_dir, "centers")
-    messaging.publish_pickups(spark, table_path(data_dir, "pickup_lines"), topic, distinct_times=True)
+    files, model_path = table_path(data_dir, "pickup_lines"), table_path(data_dir, "centers")
+    messaging.publish_pickups(spark, files, topic, distinct_times=True)
     pickup_streams.cluster_into_table(spark, topic, model_path, keyed).wait()
     return pickup_streams.audit_pickup_table(spark, topic, model_path, keyed)["clusters"]
 
@@ -146,7 +147,8 @@ def stream_live_pickup_counts_job(spark: SparkSession, data_dir: str) -> DataFra
     [output] = work_paths(spark, "live")
     topic, model = table_path(data_dir, "pickup_messages"), table_path(data_dir, "centers")
     name = f"live_pickups_{uuid.uuid4().hex}"
-    with pickup_streams.cluster_into_named_table(spark, topic, model, output, name, CONTINUOUSLY) as job:
+    job = pickup_streams.cluster_into_named_table(spark, topic, model, output, name, CONTINUOUSLY)
+    with job:
         job.catch_up()
         return checkpoint(pickup_streams.count_live_pickups(spark, name)["counts"])
 

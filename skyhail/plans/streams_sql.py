@@ -55,7 +55,8 @@ PICKUP_TABLE_COUNTS = f"""
     FROM {_STORED} GROUP BY ROLLUP (cid, pickup_hour, pickup_day) HAVING count(*) > 0"""
 
 FIRST_CLUSTER_HOURS = f"""
-    SELECT pickup_hour, cid, count(*) AS pickup_count FROM {_STORED} WHERE _id <= '1' GROUP BY ALL"""
+    SELECT pickup_hour, cid, count(*) AS pickup_count
+    FROM {_STORED} WHERE _id <= '1' GROUP BY ALL"""
 
 PICKUP_LOOKUPS = f"""
     WITH kept AS MATERIALIZED ({PICKUP_TABLE})

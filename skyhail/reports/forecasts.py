@@ -14,7 +14,8 @@ from skyhail.reports.delays import DIMENSIONS
 
 def with_outcomes(forecasts: DataFrame) -> DataFrame:
     """Add the true ``label``, and null any ``pred_rf`` that is no class."""
-    return forecasts.withColumns({"label": delay_class("depdelay"), "pred_rf": known_class("pred_rf")})
+    classes = {"label": delay_class("depdelay"), "pred_rf": known_class("pred_rf")}
+    return forecasts.withColumns(classes)
 
 
 def by_every_dimension(forecasts: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def split_by_origin_and_outcome(forecasts: DataFrame) -> DataFrame:
 def confusion(labelled: DataFrame) -> DataFrame:
     """Confusion shares and scores of ``pred_rf`` against ``label``, with on time as positive."""
     metrics = confusion_metrics(labelled, "label", "pred_rf", positive=ON_TIME)
-    return metrics.withColumnsRenamed({name: f"{name}_on_time" for name in ("precision", "recall", "f1")})
+    names = {name: f"{name}_on_time" for name in ("precision", "recall", "f1")}
+    return metrics.withColumnsRenamed(names)
 
 
 def ranking_quality(labelled: DataFrame, probability: str) -> DataFrame:

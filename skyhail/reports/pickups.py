@@ -35,7 +35,7 @@ def counts_by_each(pickups: DataFrame, reports: Mapping[str, Sequence[str]]) ->
     """Several such counts from one scan, each under its name in the column ``report``."""
     totals = [F.count("*").alias("pickup_count")]
     counted = breakdowns(with_time_parts(pickups), reports, totals, "report")
-    keys = [name for name in ("pickup_day", "pickup_hour", "base", "cid") if name in counted.columns]
+    keys = [key for key in ("pickup_day", "pickup_hour", "base", "cid") if key in counted.columns]
     return counted.select("report", *keys, "pickup_count")
 
 
@@ -63,7 +63,7 @@ def earliest_counts(clustered: DataFrame, count: int = 100) -> DataFrame:
 
 
 def hourly_windows(clustered: DataFrame) -> DataFrame:
-    """Pickups per clock hour and cluster, of a batch or a stream. Those without a time are left out."""
+    """Pickups that have a time, counted per clock hour and cluster, of a batch or a stream."""
     windows = clustered.groupBy(F.window("dt", "1 hour"), "cid").count()
     return windows.selectExpr(
         "window.start AS window_start", "window.end AS window_end", "cid", "count AS pickup_count"

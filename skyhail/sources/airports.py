@@ -21,7 +21,7 @@ def read_airports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
-    """The directory with one entry per id, as text. Of conflicting entries, always the same wins."""
+    """The directory with one entry per id, as text. Conflicts are always settled the same way."""
     airports = read_airports(spark, path)
     if "id" not in airports.columns:
         raise SchemaMismatch(f"no airport in {path} has an id")

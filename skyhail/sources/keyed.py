@@ -71,6 +71,11 @@ class KeyedTable:
         self.versions = VersionedFolder(spark, path)
         self._check_stored_layout()
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a keyed table has been published at ``path``."""
+        return "layout" in VersionedFolder(spark, path).current().details
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
         """An existing table, with the layout that it was created with."""
@@ -150,12 +155,13 @@ class KeyedTable:
     def _merge(self, version: Version, start: int, columns: list[str]) -> DataFrame:
         """One row per key from the folders of ``version`` from ``start`` on."""
         schema, key = self.layout.stored_schema, list(self.layout.key)
+        reader = self.spark.read.schema(schema)
         scans = [
-            self.spark.read.schema(schema).parquet(path).select(*columns, F.lit(age).alias("_write"))
+            reader.parquet(path).select(*columns, F.lit(age).alias("_write"))
             for age, path in enumerate(version.paths[start:])
         ]
         if not scans:
-            return self.spark.read.schema(schema).parquet().select(*columns)
+            return reader.parquet().select(*columns)
         oldest, *later = scans
         if not later:
             return oldest.drop("_write")

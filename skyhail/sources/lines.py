@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyhail import folders
 from skyhail.operators.joins import lookup_join
-from skyhail.operators.lineage import checkpoint
+from skyhail.operators.lineage import checkpoint, stage
 from skyhail.operators.ordering import running_total
 from skyhail.schemas import LINE, bind
 
@@ -31,7 +31,7 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its file and its place in the delivery: by file path, then within the file."""
+    """Every line with its file and its place in the delivery, in which files go by their path."""
     if is_parquet(spark, path):
         return bind(spark.read.parquet(path), LINE)
     return _number_lines(spark.read.text(path))
@@ -50,9 +50,9 @@ def _number_lines(text: DataFrame) -> DataFrame:
     """Number lines from 1 without gaps and without shuffling them.
 
     A task reads each block of a file in order, so a line's number is its place in its block plus
-    the lines of all earlier blocks. The checkpoint fixes how files were cut into blocks.
+    the lines of all earlier blocks. Staging them fixes how files were cut into blocks.
     """
-    landed = checkpoint(
+    landed = stage(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),

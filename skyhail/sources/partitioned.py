@@ -7,36 +7,26 @@ job or change on the way. Null and empty codes share Spark's default folder and
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhail import folders
 from skyhail.schemas import STRING, declare
-from skyhail.session import session_settings
+from skyhail.session import session_settings, shuffle_tasks
 from skyhail.sources.catalog import name_folder
 from skyhail.sources.versions import VersionedFolder
 
 OVERFLOW_FOLDER = "__OTHER__"
-FOLDER_NAME = r"\A(?!__)[ -~]{0,64}\z"
+FOLDER_NAME = "(?!__)[ -~]{0,64}"
 
 # Opening a file costs the same however little it holds, so small inputs stay parallel too.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
-
-def _overflow_column(column: str) -> str:
-    return f"{column}_overflow"
-
-
-def _stored_schema(schema: StructType, column: str) -> StructType:
-    overflow = _overflow_column(column)
-    return schema if overflow in schema.names else declare(schema, **{overflow: STRING})
-
-
-def _folder_of(code: Column) -> Column:
-    return F.when(~code.rlike(FOLDER_NAME), OVERFLOW_FOLDER).otherwise(code)
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def arranged_by(df: DataFrame, column: str) -> DataFrame:
@@ -46,18 +36,22 @@ def arranged_by(df: DataFrame, column: str) -> DataFrame:
     both a file per value in every task and one huge file.
     """
     code = F.col(column)
-    overflow = F.when(~code.rlike(FOLDER_NAME), code)
-    named = df.withColumns({column: _folder_of(code), _overflow_column(column): overflow})
-    return named.hint("rebalance", column)
+    overflows = ~code.rlike(rf"\A{FOLDER_NAME}\z")
+    placed = {
+        column: F.when(overflows, OVERFLOW_FOLDER).otherwise(code),
+        _overflow_column(column): F.when(overflows, code),
+    }
+    return df.withColumns(placed).hint("rebalance", column)
 
 
-def write_partitioned(
-    df: DataFrame, path: str, column: str, table_name: str | None = None
-) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str, table_name: str | None = None) -> None:
     """Replace the output at ``path`` with ``df``, optionally as a table with a name in SQL."""
     spark = df.sparkSession
     writer = arranged_by(df, column).write.format("parquet").partitionBy(column)
-    with VersionedFolder(spark, path).replacing() as folder, session_settings(spark, WRITE_SETTINGS):
+    with (
+        VersionedFolder(spark, path).replacing() as folder,
+        session_settings(spark, WRITE_SETTINGS),
+    ):
         writer.save(folder)
     if table_name:
         name_folder(spark, table_name, folder, _stored_schema(df.schema, column), column)
@@ -74,17 +68,53 @@ def read_partitioned(
 
     The declared schema keeps codes such as '007' from being taken for numbers.
     """
-    overflow = _overflow_column(column)
+    root = VersionedFolder(spark, path).resolve()
     reader = spark.read.schema(_stored_schema(schema, column))
-    stored = reader.parquet(VersionedFolder(spark, path).resolve())
-    code = F.coalesce(overflow, column)
-    if values is not None:
-        in_folders = F.col(column).isin([_folder_of(F.lit(value)) for value in values])
-        stored = stored.where(in_folders & code.isin(list(values)))
+    code = F.coalesce(_overflow_column(column), column)
+    if values is None:
+        with _listing_in_one_wave(spark):
+            stored = reader.parquet(root)
+    else:
+        names = {name if re.fullmatch(FOLDER_NAME, name) else OVERFLOW_FOLDER for name in values}
+        paths = _paths_to_list(spark, root, column, names)
+        stored = reader.option("basePath", root).parquet(*paths)
+        stored = stored.where(F.col(column).isin(names) & code.isin(list(values)))
     return stored.withColumn(column, code).select(*schema.names)
 
 
-def partition_column(spark: SparkSession, path: str) -> str | None:
-    """The column that the Parquet folder at ``path`` is partitioned by, if any."""
-    name = folders.last_matching_name(spark, folders.child(path, "*=*"))
+def partition_column(spark: SparkSession, folder: str) -> str | None:
+    """The column that a Parquet folder is partitioned by, if any."""
+    name = folders.last_matching_name(spark, folders.child(folder, "*=*"))
     return name and name.split("=")[0]
+
+
+def found_schema(spark: SparkSession, folder: str, column: str) -> StructType:
+    """The columns of a folder partitioned by ``column``, as its files state them."""
+    with _listing_in_one_wave(spark):
+        stored = spark.read.parquet(folder).drop(column, _overflow_column(column))
+    return declare(stored.schema, **{column: STRING})
+
+
+def _overflow_column(column: str) -> str:
+    return f"{column}_overflow"
+
+
+def _stored_schema(schema: StructType, column: str) -> StructType:
+    return declare(schema, **{_overflow_column(column): STRING})
+
+
+def _listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark starts a task per folder, which takes longer than listing that folder."""
+    return session_settings(spark, {LISTING_TASKS_SETTING: str(shuffle_tasks(spark))})
+
+
+def _paths_to_list(spark: SparkSession, root: str, column: str, names: set[str]) -> list[str]:
+    """The named folders, so that the files of the others are not even listed.
+
+    The root stands in where Spark escapes a name, and where only a stream's log knows which
+    files count.
+    """
+    if folders.is_stream_output(spark, root) or not all(name.isalnum() for name in names):
+        return [root]
+    paths = [folders.child(root, f"{column}={name}") for name in sorted(names)]
+    return [path for path in paths if folders.exists(spark, path)] or [root]

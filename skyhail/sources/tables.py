@@ -1,4 +1,4 @@
-"""Reading a stored table with its declared schema, however it was written."""
+"""Reading a stored table, however it was written."""
 
 from __future__ import annotations
 
@@ -13,37 +13,47 @@ from pyspark.sql.types import StructType
 
 from skyhail.schemas import bind
 from skyhail.sources.keyed import KeyedTable
-from skyhail.sources.partitioned import partition_column, read_partitioned
+from skyhail.sources.partitioned import found_schema, partition_column, read_partitioned
 from skyhail.sources.versions import VersionedFolder
 
 
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """A keyed table, partitioned folders or plain Parquet, with the columns that it has."""
+    if KeyedTable.exists(spark, path):
+        return KeyedTable.open(spark, path).read()
+    folder = VersionedFolder(spark, path).resolve()
+    if column := partition_column(spark, folder):
+        return read_partitioned(spark, folder, found_schema(spark, folder, column), column)
+    return spark.read.parquet(folder)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a keyed table, partitioned folders or plain Parquet. A missing column is an error."""
-    version = VersionedFolder(spark, path).current()
-    if "layout" in version.details:
+    """The declared columns of a stored table. A missing column is an error."""
+    if KeyedTable.exists(spark, path):
         table = KeyedTable.open(spark, path)
         stored = table.layout.schema.names
         return bind(table.read([name for name in schema.names if name in stored]), schema)
-    [folder] = version.paths or [path]
     try:
-        found = spark.read.parquet(folder)
+        return bind(open_table(spark, path), schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # The folder has no data files yet, as is the case when a stream has just started.
-        return spark.read.schema(schema).parquet(folder)
-    column = partition_column(spark, folder)
-    if column in schema.names:
-        stored = [field for field in found.schema if field.name != column]
-        found = read_partitioned(spark, folder, StructType([*stored, schema[column]]), column)
-    return bind(found, schema)
-
-
-def read_with_positions(spark: SparkSession, path: str, schema: StructType, name: str) -> DataFrame:
-    """Read plain Parquet and add a column that tells even identical rows apart: file and row."""
-    position = F.struct("_metadata.file_name", "_metadata.row_index").alias(name)
-    rows = spark.read.parquet(path).select("*", position)
-    return bind(rows, StructType([*schema, rows.schema[name]]))
+        return spark.read.schema(schema).parquet(VersionedFolder(spark, path).resolve())
+
+
+def read_with_positions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_table``, plus a ``position`` that tells even identical rows apart.
+
+    Random draws that include it treat each copy of a row on its own, so a split keeps its
+    proportions even if one row makes up much of the table.
+    """
+    if KeyedTable.exists(spark, path):
+        table = KeyedTable.open(spark, path)
+        rows = table.read().withColumn("position", F.struct(*table.layout.key))
+        return bind(rows, StructType([*schema, rows.schema["position"]]))
+    position = F.struct("_metadata.file_name", "_metadata.row_index")
+    return read_table(spark, path, schema).withColumn("position", position)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

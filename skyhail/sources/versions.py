@@ -64,7 +64,8 @@ class VersionedFolder:
         number = after.number + 1
         names = [path.rsplit("/", 1)[-1] for path in paths]
         manifest = json.dumps({"number": number, "folders": names, "details": details})
-        folders.write_note(self.spark, folders.child(self._manifests, f"{number:010}.json"), manifest)
+        manifest_path = folders.child(self._manifests, f"{number:010}.json")
+        folders.write_note(self.spark, manifest_path, manifest)
         return Version(number, tuple(paths), details)
 
     @contextmanager

@@ -77,7 +77,7 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Store complete messages as they are."""
-        if folders.exists(messages.sparkSession, folders.child(self.path, "_spark_metadata")):
+        if folders.is_stream_output(messages.sparkSession, self.path):
             raise ValueError(f"a stream writes {self.path}; readers would not see other messages")
         writer = messages.to(MESSAGE).write.option("maxRecordsPerFile", MESSAGES_PER_FILE)
         writer.mode("append").parquet(self.path)
@@ -85,7 +85,7 @@ class FolderTopic:
     def forward(self, stream: DataFrame, pace: Pace, progress: str | None = None) -> StreamingQuery:
         """Send a stream of messages on, exactly once. They keep their partition and offset."""
         writer = pace.writer(self._addressed(stream), progress or progress_folder(self.path))
-        return writer.format("parquet").option("maxRecordsPerFile", MESSAGES_PER_FILE).start(self.path)
+        return writer.start(self.path, format="parquet", maxRecordsPerFile=MESSAGES_PER_FILE)
 
     def _addressed(self, messages: DataFrame) -> DataFrame:
         stamps = {"topic": F.lit(self.name), "msg_time_type": F.lit(SENDER_CLOCK)}

@@ -1,22 +1,23 @@
 """Comparing results as bags of rows, with a tolerance for the order of floating-point sums."""
 
+import io
 import math
-from datetime import datetime, timezone
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def run_sql(sql: str, data_dir: str, **frames: DataFrame) -> pa.Table:
-    """Run DuckDB SQL over the tables of a dataset folder and over the given Spark results."""
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)
-        for name, frame in frames.items():
-            database.register(name, frame.toArrow())
         return database.sql(sql).to_arrow_table()
 
 
@@ -24,7 +25,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
-        [v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in column.to_pylist()]
+        [v.astimezone(UTC) if isinstance(v, datetime) else v for v in column.to_pylist()]
         for column in table.columns
     ]
     return list(zip(*columns, strict=True))
@@ -48,6 +49,24 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def pairwise_roc_area(rows: list[tuple[float, float]]) -> float:
+    """The ROC area of (score, label) rows, from every pair of a label 1 and a label 0."""
+    ones, zeros = ([score for score, label in rows if label == wanted] for wanted in (1, 0))
+    return float(np.sign(np.subtract.outer(ones, zeros)).mean() + 1) / 2
+
+
+def nearest(position, centers: list[tuple]) -> tuple:
+    """The (cid, clat, clon) that is closest to a position; the first of them on ties."""
+    return min(centers, key=lambda center: math.dist(position, center[1:]))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

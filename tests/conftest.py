@@ -4,14 +4,24 @@ import os
 
 import pytest
 
+from skyhail.ml.features import usable_flights
+from skyhail.ml.forest import DelayModel, TrainingSet
 from skyhail.operators.joins import BROADCAST_LIMIT_SETTING, MIN_TASK_LOAD_SETTING
 from skyhail.session import build_session, session_settings
+from tests.building import flight, flights
+from tests.odd_dataset import write_odd_dataset
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
+        # Tests run many short queries, which end before an optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -27,8 +37,21 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def tiny_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_data_dir(tmp_path_factory):
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def evening_model(spark, tmp_path_factory):
+    """The folder of a saved classifier that expects evening flights, and only those, to be late."""
+    history = [
+        flight(_id=str(number), dofw=number % 7, crsdephour=hour, depdelay=60.0 * (hour > 12))
+        for hour in (6, 9, 18, 20)
+        for number in range(50)
+    ]
+    path = str(tmp_path_factory.mktemp("model"))
+    DelayModel.train(TrainingSet.of(usable_flights(flights(spark, history)))).save(path)
+    return path
 
 
 @pytest.fixture

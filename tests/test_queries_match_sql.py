@@ -18,7 +18,7 @@ from skyhail.plans import (
     streams,
     streams_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 STATED_QUERIES = {
     delays.delay_report_job: delays_sql.DELAYS_BY_DIMENSION,
@@ -104,3 +104,13 @@ each_query = pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query:
 @each_query
 def test_on_the_sample_dataset(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATED_QUERIES[query], data_dir)
+
+
+@each_query
+def test_on_odd_rows_as_if_they_were_huge(spark, odd_data_dir, as_if_huge, query):
+    assert_matches_sql(query(spark, odd_data_dir), STATED_QUERIES[query], odd_data_dir)
+
+
+@each_query
+def test_the_odd_rows_give_the_query_something_to_find(odd_data_dir, query):
+    assert run_sql(STATED_QUERIES[query], odd_data_dir).num_rows > 0
