@@ -21,6 +21,7 @@ from skyhail.jobs import (
     tables,
 )
 from skyhail.jobs.results import Reports
+from skyhail.plans.named import run_query
 from skyhail.session import build_session
 from skyhail.streaming.running import Pace, RunningJob
 
@@ -38,8 +39,10 @@ COMMANDS: dict[str, Callable[..., Reports | RunningJob]] = {
     "load-and-publish": flight_table.load_and_publish,
     "inspect-airports": network.inspect_airports,
     "report-network": network.report_network,
+    "measure-network": network.measure_network,
     "search-network": network.search_network,
     "find-itineraries": network.find_itineraries,
+    "find-connections": network.find_connections,
     "find-pattern": network.find_pattern,
     "load-and-compare-ranks": network.load_and_compare_ranks,
     "cluster-pickup-files": pickups.cluster_pickup_files,
@@ -63,6 +66,7 @@ COMMANDS: dict[str, Callable[..., Reports | RunningJob]] = {
     "query-tables": tables.query_tables,
     "find-rows": tables.find_rows,
     "compact-table": tables.compact_table,
+    "run-query": run_query,
 }
 
 

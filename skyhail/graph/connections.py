@@ -102,16 +102,19 @@ def connection_counts(graph: RouteGraph) -> DataFrame:
     )
     events = legs.withColumns({"ready": ready, "leaves": clock_minutes("crsdeptime")}).selectExpr(
         "fldate",
-        """stack(4, dst, NULL, ready, 1, 0,  src, NULL, leaves, 0, 1,
-                    dst, src,  ready, 1, 0,  src, dst,  leaves, 0, 1)
-           AS (via, other_end, minute, arrival, departure)""",
+        """stack(2, 'arrival', dst, src, ready, 'departure', src, dst, leaves)
+           AS (event, via, other_end, minute)""",
     )
     # Groups without other_end count all pairs; those with one count the round trips among them.
     group = ["via", "fldate", "other_end"]
     per_minute = (
         events.where("minute IS NOT NULL")
+        .withColumn("other_end", F.explode(F.array(F.lit(None), "other_end")))
         .groupBy(*group, "minute")
-        .agg(F.sum("arrival").alias("arrivals"), F.sum("departure").alias("departures"))
+        .agg(
+            F.count_if(F.col("event") == "arrival").alias("arrivals"),
+            F.count_if(F.col("event") == "departure").alias("departures"),
+        )
     )
     waiting = F.sum("arrivals").over(Window.partitionBy(*group).orderBy("minute"))
     return (

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from skyhail.functions.numbers import finite
 from skyhail.graph import connections, paths, patterns
 from skyhail.graph.network import RouteGraph, as_edges, degrees
-from skyhail.graph.pagerank import pagerank
-from skyhail.graph.triangles import open_trip_counts
+from skyhail.graph.pagerank import SETTLED_TOLERANCE, pagerank, transition_weights
+from skyhail.graph.triangles import open_trip_counts, triangle_counts
 from skyhail.jobs.flight_table import load_delivery
 from skyhail.jobs.results import Reports
-from skyhail.operators.lineage import checkpoint
+from skyhail.operators.lineage import checkpoint, stage
 from skyhail.reports import routes
 from skyhail.schemas import DATED_FLIGHT, LEG, subset
 from skyhail.session import map_concurrently
@@ -27,9 +27,15 @@ EDGE_FIELDS = subset(
 )
 
 
-def open_graph(spark: SparkSession, table_path: str, airports_path: str) -> RouteGraph:
-    """The graph of the keyed flight table and an airport directory."""
-    return RouteGraph(read_vertices(spark, airports_path), read_table(spark, table_path, LEG))
+def open_graph(
+    spark: SparkSession, table_path: str, airports_path: str, avoid_carrier: str | None = None
+) -> RouteGraph:
+    """The graph of the keyed flight table and an airport directory.
+
+    Avoiding a carrier also leaves out the flights whose carrier is unknown.
+    """
+    graph = RouteGraph(read_vertices(spark, airports_path), read_table(spark, table_path, LEG))
+    return graph if avoid_carrier is None else graph.filter_edges(F.col("carrier") != avoid_carrier)
 
 
 def inspect_airports(spark: SparkSession, airports_path: str) -> Reports:
@@ -67,15 +73,39 @@ def report_network(
         busiest = traffic.agg(F.max_by("id", F.struct("out_degree", "id")))
         return origin or busiest.first()[0]
 
+    @cache
+    def flights() -> DataFrame:
+        """The further reports share one parse of the files."""
+        return stage(edges)
+
     return Reports(
         airports=airports,
-        longest_routes=lambda: routes.longest_routes(edges),
-        most_frequent_routes=lambda: routes.most_frequent_routes(edges, 4),
-        most_often_delayed_routes=lambda: routes.most_often_delayed_routes(edges),
-        worst_routes=lambda: routes.worst_routes(edges),
-        worst_long_haul_delays=lambda: routes.worst_long_haul_delays(edges),
-        lateness_by_destination=lambda: routes.lateness_by_destination(edges, chosen_origin()),
-        latest_hours=lambda: routes.latest_hours(edges, chosen_origin()),
+        longest_routes=lambda: routes.longest_routes(flights()),
+        most_frequent_routes=lambda: routes.most_frequent_routes(flights(), 4),
+        most_often_delayed_routes=lambda: routes.most_often_delayed_routes(flights()),
+        worst_routes=lambda: routes.worst_routes(flights()),
+        worst_route_hours=lambda: routes.worst_routes(flights(), "crsdephour"),
+        worst_long_haul_delays=lambda: routes.worst_long_haul_delays(flights()),
+        lateness_by_destination=lambda: routes.lateness_by_destination(flights(), chosen_origin()),
+        latest_hours=lambda: routes.latest_hours(flights(), chosen_origin()),
+    )
+
+
+def measure_network(
+    spark: SparkSession, table_path: str, airports_path: str, landmark: list[str] | None = None
+) -> Reports:
+    """Measure how well the airports of the keyed flight table are connected.
+
+    The distances are the fewest flights from every airport to each ``landmark``.
+    """
+    graph = open_graph(spark, table_path, airports_path)
+    return Reports(
+        settled_ranks=lambda: pagerank(graph, iterations=None, tolerance=SETTLED_TOLERANCE),
+        route_weights=lambda: transition_weights(graph),
+        triangles=lambda: triangle_counts(graph),
+        distances=lambda: paths.distance_maps(graph, landmark or []),
+        daily_connections=lambda: connections.connection_counts(graph),
+        pairs_without_return=lambda: connections.pairs_without_return(graph),
     )
 
 
@@ -119,9 +149,7 @@ def find_itineraries(
     listed: int = 4,
 ) -> Reports:
     """Find all ways with the fewest flights between two airports; list some flight by flight."""
-    graph = open_graph(spark, table_path, airports_path)
-    if avoid_carrier is not None:
-        graph = graph.filter_edges(F.col("carrier") != avoid_carrier)
+    graph = open_graph(spark, table_path, airports_path, avoid_carrier)
     return itinerary_reports(graph, start, goal, max_legs, listed)
 
 
@@ -144,6 +172,25 @@ def itinerary_reports(
     return Reports(ways=lambda: ways.select(path, "legs", "itineraries"), flights=flights)
 
 
+def find_connections(
+    spark: SparkSession,
+    table_path: str,
+    airports_path: str,
+    start: str,
+    goal: str,
+    avoid_carrier: str | None = None,
+    true_minutes: bool = False,
+) -> Reports:
+    """Find the same-day one-stop connections between two airports that leave time to change.
+
+    Scheduled times are compared as HHMM numbers, or with ``true_minutes`` as times of the day.
+    """
+    graph = open_graph(spark, table_path, airports_path, avoid_carrier)
+    return Reports(
+        connections=lambda: connections.same_day_connections(graph, start, goal, true_minutes)
+    )
+
+
 def find_pattern(
     spark: SparkSession,
     table_path: str,

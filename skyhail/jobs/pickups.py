@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyhail.jobs.results import Reports
 from skyhail.ml.locations import LocationModel, located
+from skyhail.operators.lineage import stage
 from skyhail.operators.sampling import TRAIN, with_split
 from skyhail.reports import pickups
 from skyhail.schemas import BIGINT, CLUSTERED_PICKUP, MESSAGE_ORDER, PICKUP, declare, subset
@@ -35,7 +36,7 @@ TABLE_REPORTS = {
 def cluster_pickup_files(spark: SparkSession, pickups_path: str, model_path: str) -> Reports:
     """Fit and save the location model from pickup CSV files, and report on the training pickups."""
     parsed = parse_lines(read_lines(spark, pickups_path)).select("line_no", *PICKUP.names)
-    rows = with_split(located(parsed), identity=["line_no"])
+    rows = with_split(stage(located(parsed)), identity=["line_no"])
     is_training = F.col("split") == TRAIN
     model = LocationModel.fit(rows.where(is_training))
     model.save(spark, model_path)

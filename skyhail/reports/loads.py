@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.operators.breakdowns import breakdowns
+from skyhail.operators.lineage import stage
 from skyhail.schemas import DATED_FLIGHT, subset
 from skyhail.sources.flights import has_id, parse_lines
 
@@ -17,38 +17,35 @@ def reconcile(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Per delivered file, what its lines do to a keyed table that holds the ids of ``stored``.
 
     A line is rejected, inserts a new id or replaces a row, and survives unless a later line
-    replaces it. The first line of a new id inserts and the last line of any id survives, so one
-    aggregate per id decides everything; the delivery is parsed once and nothing is joined.
+    replaces it. The first line of a new id inserts and the last line of any id survives, so an
+    aggregate per id decides both and the lines need not be applied in order.
     """
-    delivered = parse_lines(lines, subset(DATED_FLIGHT, "_id")).select(
-        "file_name", "line_no", F.when(has_id(), F.col("_id")).alias("id")
-    )
-    mentions = delivered.unionByName(stored.select("id"), allowMissingColumns=True)
-    facts = [
-        F.count("*").alias("lines"),
-        F.count("id").alias("accepted"),
-        F.bool_or(F.col("line_no").isNull()).alias("is_stored"),
-        F.min_by("file_name", "line_no").alias("first_file"),
-        F.max_by("file_name", "line_no").alias("last_file"),
-    ]
-    grouped = breakdowns(mentions, {"file": ["file_name"], "id": ["id"]}, facts, "per")
-    credits = grouped.where("per = 'file' OR id IS NOT NULL").selectExpr(
-        """inline(IF(per = 'file',
-             array(struct(file_name AS file, lines, accepted, 0 AS inserts, 0 AS survives)),
-             array(struct(first_file AS file, 0L AS lines, 0L AS accepted,
-                          int(NOT is_stored) AS inserts, 0 AS survives),
-                   struct(last_file AS file, 0L AS lines, 0L AS accepted,
-                          0 AS inserts, 1 AS survives))))"""
+    parsed = parse_lines(lines, subset(DATED_FLIGHT, "_id"))
+    accepted_id = F.when(has_id(), F.col("_id")).alias("id")
+    delivered = stage(parsed.select("file_name", "line_no", accepted_id))
+    of_lines = delivered.selectExpr("file_name", "IF(id IS NULL, 'rejected', 'accepted') AS effect")
+    of_ids = (
+        delivered.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.min_by("file_name", "line_no").alias("first_file"),
+            F.max_by("file_name", "line_no").alias("last_file"),
+        )
+        .join(stored.selectExpr("id", "true AS is_stored"), "id", "left")
+        .selectExpr("stack(2, first_file, IF(is_stored, NULL, 'inserted'), last_file, 'surviving')")
     )
+    effects = ("rejected", "accepted", "inserted", "surviving")
     return (
-        credits.where("file IS NOT NULL")
-        .groupBy(F.col("file").alias("file_name"))
-        .agg(
-            F.expr("sum(lines) AS line_count"),
-            F.expr("sum(lines - accepted) AS rejected"),
-            F.expr("sum(inserts) AS inserted"),
-            F.expr("sum(accepted - inserts) AS replaced"),
-            F.expr("sum(survives) AS surviving"),
+        of_lines.union(of_ids)
+        .groupBy("file_name")
+        .agg(*(F.count_if(F.col("effect") == effect).alias(effect) for effect in effects))
+        .selectExpr(
+            "file_name",
+            "rejected + accepted AS line_count",
+            "rejected",
+            "inserted",
+            "accepted - inserted AS replaced",
+            "surviving",
         )
     )
 

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from skyhail import folders
 
+# The comment by which this library recognises the catalog tables that it made.
+OWN_TABLE = "Published by skyhail"
+
 
 def name_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
     """Register ``df`` as a view of this session, replacing an earlier one, and return the view.
@@ -24,17 +27,17 @@ def name_folder(
 ) -> None:
     """Point the catalog table ``name`` at a Parquet folder.
 
-    An external table of that name gives the name up and keeps its files. Anything else is
-    refused, because dropping a managed table would delete its data.
+    A table that was named this way before gives the name up and keeps its files. Any other is
+    left alone, because dropping it could delete its data.
     """
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a view or a managed table")
+        if spark.catalog.getTable(name).description != OWN_TABLE:
+            raise ValueError(f"{name} is taken by another table or a view")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     partitioning = f"PARTITIONED BY (`{partitioned_by}`)" if partitioned_by else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()})"
-        f" USING parquet {partitioning} LOCATION :path",
+        f" USING parquet {partitioning} LOCATION :path COMMENT '{OWN_TABLE}'",
         args={"name": name, "path": folders.qualified(spark, path)},
     )
     if partitioned_by:

@@ -9,26 +9,37 @@ from pyspark.sql.types import StructType
 from skyhail.functions.numbers import finite
 from skyhail.operators.ordering import Order, sort_evenly
 from skyhail.schemas import DOUBLE
+from skyhail.session import session_settings, shuffle_tasks
 from skyhail.sources.lines import read_lines
 from skyhail.sources.versions import VersionedFolder
 
 # Instants are written in UTC and keep their microseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Spark pads the number in a file's name to five digits; more files would not sort by name.
+MAX_FILES = 100_000
+
 
 def export_json(df: DataFrame, path: str, order: Order, single_file: bool = False) -> str:
     """Replace the export at ``path`` and return the folder that holds its files.
 
-    The files are sorted ranges whose name order continues the row order. ``single_file`` still
-    sorts in parallel, but one task then writes everything, so it suits small exports only.
-    JSON has no NaN or infinity; they are written as null.
+    The files are sorted ranges whose name order continues the row order. With ``single_file``
+    one task sorts and writes everything, which suits small exports only. JSON has no NaN or
+    infinity; they are written as null.
     """
+    spark = df.sparkSession
     doubles = {field.name: finite(field.name) for field in df.schema if field.dataType == DOUBLE}
-    ordered = sort_evenly(df.withColumns(doubles), order)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    with VersionedFolder(df.sparkSession, path).replacing() as folder:
-        ordered.write.options(**JSON_OPTIONS).json(folder)
+    ranges = str(1 if single_file else min(shuffle_tasks(spark), MAX_FILES))
+    one_file_per_range = {
+        "spark.sql.shuffle.partitions": ranges,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": ranges,
+        "spark.sql.files.maxRecordsPerFile": "0",
+    }
+    with (
+        VersionedFolder(spark, path).replacing() as folder,
+        session_settings(spark, one_file_per_range),
+    ):
+        sort_evenly(df.withColumns(doubles), order).write.options(**JSON_OPTIONS).json(folder)
     return folder
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhail import folders
-from skyhail.operators.joins import fits_broadcast
+from skyhail.operators.joins import broadcast_limit, fits_broadcast
 from skyhail.operators.ordering import newest_per_key
 from skyhail.schemas import SchemaMismatch, require_same_columns
 from skyhail.sources.versions import Version, VersionedFolder
@@ -24,9 +24,6 @@ from skyhail.sources.versions import Version, VersionedFolder
 # Up to this many folders are merged on every read; beyond it an upsert compacts some.
 MAX_FOLDERS = 8
 
-# Changes below this share of the oldest folder are patched into it without shuffling it.
-SMALL_CHANGE_SHARE = 0.05
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -153,30 +150,40 @@ class KeyedTable:
             self._publish(current, start, merged.orderBy(*self.layout.key))
 
     def _merge(self, version: Version, start: int, columns: list[str]) -> DataFrame:
-        """One row per key from the folders of ``version`` from ``start`` on."""
-        schema, key = self.layout.stored_schema, list(self.layout.key)
-        reader = self.spark.read.schema(schema)
-        scans = [
-            reader.parquet(path).select(*columns, F.lit(age).alias("_write"))
-            for age, path in enumerate(version.paths[start:])
-        ]
-        if not scans:
-            return reader.parquet().select(*columns)
-        oldest, *later = scans
-        if not later:
-            return oldest.drop("_write")
+        """One row per key from the folders of ``version`` from ``start`` on.
 
+        The oldest folder is the large one. It is not shuffled while the changed keys are few.
+        """
+        reader, key = self.spark.read.schema(self.layout.stored_schema), list(self.layout.key)
+        paths = version.paths[start:]
+        if len(paths) <= 1:
+            return reader.parquet(*paths).select(*columns)
+
+        def newest(rows: DataFrame) -> DataFrame:
+            return newest_per_key(rows, key, [*self.layout.version.names, "_write"])
+
+        oldest, *later = (
+            reader.parquet(path).select(*columns, F.lit(place).alias("_write"))
+            for place, path in enumerate(paths)
+        )
         changes = reduce(DataFrame.union, later)
-        age_order = [*self.layout.version.names, "_write"]
-        oldest_bytes, *later_bytes = version.details["bytes"][start:]
-        few_changes = sum(later_bytes) < SMALL_CHANGE_SHARE * oldest_bytes
-        if few_changes and fits_broadcast(changes.select(*key)):
-            changed_keys = F.broadcast(changes.select(F.struct(*key).alias("_key")))
-            is_changed = F.struct(*key) == F.col("_key")
-            contested = oldest.join(changed_keys, is_changed, "left_semi").union(changes)
-            untouched = oldest.join(changed_keys, is_changed, "left_anti")
-            return untouched.union(newest_per_key(contested, key, age_order)).drop("_write")
-        return newest_per_key(oldest.union(changes), key, age_order).drop("_write")
+        changed_bytes = sum(version.details["bytes"][start + 1 :])
+        few = changed_bytes < broadcast_limit(self.spark) and fits_broadcast(changes.select(*key))
+        changed_keys = changes.select(F.struct(*key).alias("_key"))
+        if few:
+            changed_keys = F.broadcast(changed_keys)
+        is_changed = F.struct(*key) == F.col("_key")
+        untouched = oldest.join(changed_keys, is_changed, "left_anti")
+
+        if not self.layout.version:
+            # Every change wins, so a reader's filters on any column reach the oldest folder's scan.
+            merged = untouched.union(newest(changes) if len(later) > 1 else changes)
+        elif few:
+            contested = oldest.join(changed_keys, is_changed, "left_semi")
+            merged = untouched.union(newest(contested.union(changes)))
+        else:
+            merged = newest(oldest.union(changes))
+        return merged.drop("_write")
 
 
 def _first_outgrown(sizes: Sequence[int]) -> int:

@@ -4,7 +4,7 @@ Overwriting a folder in place destroys the old output before the new one exists,
 job that is reading it. Here data is written to a fresh subfolder, and a small numbered manifest
 then says which subfolders make up the output::
 
-    output/_versions/0000000002.json
+    output/_versions/0000000/002.json
     output/data-<id>/part-*.parquet
 
 A failed write publishes nothing, and a reader keeps the version that it opened. Nothing is ever
@@ -23,6 +23,9 @@ from pyspark.sql import SparkSession
 
 from skyhail import folders
 
+# A stream publishes a version per batch. Filing them in subfolders keeps the newest quick to find.
+MANIFESTS_PER_FOLDER = 1000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -43,10 +46,10 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The newest published version."""
-        name = folders.last_matching_name(self.spark, folders.child(self._manifests, "*.json"))
-        if name is None:
+        newest = self._newest_manifest()
+        if newest is None:
             return Version()
-        manifest = json.loads(folders.read_note(self.spark, folders.child(self._manifests, name)))
+        manifest = json.loads(folders.read_note(self.spark, newest))
         paths = tuple(folders.child(self.path, folder) for folder in manifest["folders"])
         return Version(manifest["number"], paths, manifest["details"])
 
@@ -64,7 +67,8 @@ class VersionedFolder:
         number = after.number + 1
         names = [path.rsplit("/", 1)[-1] for path in paths]
         manifest = json.dumps({"number": number, "folders": names, "details": details})
-        manifest_path = folders.child(self._manifests, f"{number:010}.json")
+        group, place = divmod(number, MANIFESTS_PER_FOLDER)
+        manifest_path = folders.child(self._manifests, f"{group:07}", f"{place:03}.json")
         folders.write_note(self.spark, manifest_path, manifest)
         return Version(number, tuple(paths), details)
 
@@ -86,3 +90,11 @@ class VersionedFolder:
         names = folders.matching_names(self.spark, folders.child(self.path, "[!_.]*"))
         foreign = any(not name.startswith("data-") for name in names)
         return foreign or folders.is_file(self.spark, self.path)
+
+    def _newest_manifest(self) -> str | None:
+        groups = folders.matching_names(self.spark, folders.child(self._manifests, "[0-9]*"))
+        for group in reversed(groups):
+            folder = folders.child(self._manifests, group)
+            if name := folders.last_matching_name(self.spark, folders.child(folder, "*.json")):
+                return folders.child(folder, name)
+        return None

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run many short queries, which end before an optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.default.parallelism": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

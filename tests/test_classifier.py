@@ -193,7 +193,7 @@ def test_the_tuning_job_reports_what_its_saved_model_does(spark, data_dir, tmp_p
     assert summary.usable_rows == sum(classes.values())
     assert summary.test_rows == classes["test", 0] + classes["test", 1]
     assert summary.train_rows == thinned[0] + thinned[1] and thinned[1] == classes["train", 1]
-    assert summary.auc > 0.55
+    assert summary.auc > 0.58
     assert DelayModel.load(spark, str(tmp_path)).forest.getMaxDepth() == summary.max_depth
     assert all(report.count() for report in reports.values())
 

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 LATE = {"depdelay": 50, "arrdelay": 45}
 FIRST_FILE = [
     flight_json(_id="ab", origin="A", dest="B"),
-    flight_json(_id="bc", origin="B", dest="C", carrier="ZB2", dist=2000, **LATE),
+    flight_json(_id="bc", origin="B", dest="C", carrier="ZB", crsdeptime=1200, dist=2000, **LATE),
     # A line that is corrupted on purpose.
     '{"_id": "cut',
 ]
@@ -114,12 +114,32 @@ def test_the_network_search(run, files, flight_table):
         assert rows_of(reports[name].select("first_id", "second_id")) == [("ab", "bc")]
 
 
+def test_the_network_measures(run, files, flight_table):
+    landmarks = ["--landmark", "A", "--landmark", "C"]
+    reports = run("measure-network", flight_table, files / "airports.json", *landmarks)
+    distances = {airport: dict(hops) for airport, hops in rows_of(reports["distances"])}
+    assert distances == {"A": {"A": 0, "C": 2}, "B": {"A": 1, "C": 1}, "C": {"C": 0}}
+    assert rows_of(reports["pairs_without_return"]) == [("A", "C", "Aton", "Cton", 1)]
+
+
+def test_a_change_over_the_full_hour_is_too_short_in_true_minutes(run, files, flight_table):
+    search = ["find-connections", flight_table, files / "airports.json", "A", "C"]
+    assert rows_of(run(*search)["connections"]) == [("ab", "bc", "B", "2031-03-01")]
+    assert run(*search, "--true-minutes")["connections"].isEmpty()
+
+
+def test_a_named_query_by_its_name(run, odd_data_dir):
+    assert run("run-query", "longest_routes", odd_data_dir)["longest_routes"].count() == 4
+    with pytest.raises(ValueError, match="longest_routes"):
+        run("run-query", "unknown", odd_data_dir)
+
+
 def test_itineraries_with_and_without_a_carrier(run, files, flight_table):
     search = ["find-itineraries", flight_table, files / "airports.json", "A", "C"]
     reports = run(*search)
     assert rows_of(reports["ways"]) == [("A>B>C", 2, 1)]
     assert_same_rows(reports["flights"].select("leg", "id"), [(1, "ab"), (2, "bc")])
-    assert all(report.isEmpty() for report in run(*search, "--avoid-carrier", "ZB2").values())
+    assert all(report.isEmpty() for report in run(*search, "--avoid-carrier", "ZB").values())
 
 
 def test_a_pattern_from_the_command_line(run, files, flight_table):

@@ -18,7 +18,7 @@ from skyhail.sources.exports import export_json, read_export, read_export_in_ord
 from skyhail.sources.lines import read_lines, without_headers
 from skyhail.sources.partitioned import read_partitioned, write_partitioned
 from skyhail.sources.tables import open_table, read_table, read_with_positions
-from skyhail.sources.versions import VersionedFolder
+from skyhail.sources.versions import MANIFESTS_PER_FOLDER, Version, VersionedFolder
 from tests.building import NOON, frame, write_text
 from tests.comparing import assert_same_rows, rows_of
 
@@ -78,7 +78,7 @@ def test_writing_again_replaces_the_output_and_its_named_table(spark, tmp_path):
 
 def test_the_name_of_a_managed_table_is_not_taken_over(spark, tmp_path):
     spark.range(1).write.saveAsTable("managed_table")
-    with pytest.raises(ValueError, match="managed"):
+    with pytest.raises(ValueError, match="is taken"):
         name_folder(spark, "managed_table", str(tmp_path), CODED)
     assert spark.table("managed_table").count() == 1
 
@@ -119,6 +119,15 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert (output.resolve(), output.unused_folders()) == (first, [second])
 
 
+def test_the_newest_version_is_found_across_manifest_folders(spark, tmp_path):
+    output = VersionedFolder(spark, str(tmp_path))
+    last_of_folder = output.publish(Version(MANIFESTS_PER_FOLDER - 2), [])
+    # What a writer leaves behind if it dies just before the next manifest.
+    (tmp_path / "_versions" / "0000001").mkdir()
+    assert output.current() == last_of_folder
+    assert output.publish(last_of_folder, []) == output.current()
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileExistsError), output.replacing(), output.replacing() as faster:

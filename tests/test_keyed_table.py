@@ -46,7 +46,7 @@ def test_within_one_upsert_the_last_arrival_wins(spark, table):
     assert rows_of(table.read()) == [("a", None)]
 
 
-def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
+def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, at_any_size):
     table = KeyedTable(spark, str(tmp_path), TIMED)
     upsert(table, ("a", 1, 5), ("b", 1, 5), ("c", 1, 5))
     upsert(table, ("a", 2, 4), ("b", 2, 5), ("c", 2, 6))
@@ -62,6 +62,14 @@ def test_a_small_change_is_read_without_shuffling_the_table(spark, table):
     assert_same_rows(rows.where("v < 1 OR k = '7'"), [("0", 0), ("7", -1), ("new", -2)])
 
 
+def test_filters_reach_the_scan_however_large_the_change(table, as_if_huge):
+    upsert(table, ("a", 1), ("b", 1), (None, 1))
+    upsert(table, ("b", 2), (None, 2), ("c", 1))
+    matching = table.read().where("v = 1")
+    assert_same_rows(matching, [("a", 1), ("c", 1)])
+    assert plan_of(matching).count("EqualTo(v,1)") >= 2
+
+
 def test_lookups_see_only_current_rows_and_push_key_ranges_to_the_scan(table):
     upsert(table, ("9_b", 1), ("9_a", 1), ("10_a", 1), ("9_c", 1))
     upsert(table, ("9_a", 2))
