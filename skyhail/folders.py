@@ -119,8 +119,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyhail-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import cache, partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyhail.functions.flights import delay_class
 from skyhail.jobs.results import Reports
+from skyhail.operators.lineage import checkpoint
 from skyhail.reports import delays, forecasts
 from skyhail.schemas import FORECAST
 from skyhail.sources.catalog import name_view
@@ -14,16 +19,18 @@ from skyhail.sources.tables import read_table
 
 
 def report_delays(
-    spark: SparkSession, flights_path: str, view: str = "classified_flights", cache: bool = False
+    spark: SparkSession, flights_path: str, view: str = "classified_flights", cached: bool = False
 ) -> Reports:
     """Report departure delays in flight JSON files by carrier, airport, route, weekday and hour.
 
     The flights, with their delay class in ``delayed``, stay queryable in SQL as ``view``.
     """
     parsed = read_flights(spark, flights_path).withColumn("delayed", delay_class("depdelay"))
-    flights = name_view(parsed, view, cache)
+    flights = name_view(parsed, view, cached)
+    totals = delays.by_every_dimension(flights)
     return Reports(
-        delays=lambda: delays.by_every_dimension(flights),
+        delays=lambda: totals,
+        **_one_per_dimension(totals, F.desc("over_40")),
         longest_delays=lambda: delays.longest_delays(flights),
         most_delayed_destinations=lambda: delays.most_delayed_destinations(flights),
     )
@@ -32,9 +39,22 @@ def report_delays(
 def report_forecasts(spark: SparkSession, table_path: str) -> Reports:
     """Report the forecasts in a keyed table or in folders by origin, and how right they were."""
     stored = read_table(spark, table_path, FORECAST)
+    totals = forecasts.by_every_dimension(stored)
     return Reports(
-        forecasts=lambda: forecasts.by_every_dimension(stored),
+        forecasts=lambda: totals,
+        **_one_per_dimension(totals, F.desc("pred_rf"), F.desc("flight_count")),
         against_outcome=lambda: forecasts.against_outcome_by_origin(stored),
         by_outcome=lambda: forecasts.split_by_origin_and_outcome(stored),
         confusion=lambda: forecasts.confusion(forecasts.with_outcomes(stored)),
     )
+
+
+def _one_per_dimension(totals: DataFrame, *order: Column) -> dict[str, Callable[[], DataFrame]]:
+    """Cut totals by every dimension into sorted reports for reading, computing them once."""
+    kept = cache(lambda: checkpoint(totals))
+
+    def report(dimension: str) -> DataFrame:
+        rows = kept().where(F.col("dimension") == dimension).drop("dimension")
+        return rows.withColumnRenamed("dim_value", dimension).orderBy(*order, dimension)
+
+    return {f"by_{dimension}": partial(report, dimension) for dimension in delays.DIMENSIONS}

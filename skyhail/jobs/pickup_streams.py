@@ -22,9 +22,10 @@ HOURLY_COUNT_TABLE = Layout(
     key=("window_start", "cid"),
 )
 
-# Pickups are counted before the shuffle and a year of state is under 100,000 rows, so a few
-# state stores do on any cluster. Each further one would cost a file per batch.
-STATE_PARTITIONS = 4
+# Pickups are counted before the shuffle and a year of state is under 100,000 rows, so one state
+# store keeps up with many cores. Each further store would cost a file per batch.
+CORES_PER_STATE_STORE = 50
+MIN_STATE_STORES = 4
 
 LIVE_REPORTS = {
     "cluster": ["cid"],
@@ -127,7 +128,8 @@ def count_hourly(
     table = KeyedTable(spark, table_path, HOURLY_COUNT_TABLE)
     pickups = enrich(open_topic(topic).stream(spark, pace), LocationModel.load(spark, model_path))
     counts = hourly_windows(pickups.withWatermark("dt", late_limit) if late_limit else pickups)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+    stores = max(MIN_STATE_STORES, spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(stores)}):
         return RunningJob(lambda: sinks.upsert_into(counts, table, pace))
 
 

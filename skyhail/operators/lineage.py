@@ -15,7 +15,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folders.shared_folder(df.sparkSession))
+        context.setCheckpointDir(folders.work_folder(df.sparkSession, "checkpoints"))
     return df.checkpoint()
 
 

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from skyhail import folders
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,7 +37,11 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(folders.SHARED_FOLDER_SETTING, None):
+        # Spark leaves its last checkpoints behind, whereas a work folder goes when the run ends.
+        spark.sparkContext.setCheckpointDir(folders.work_folder(spark, "checkpoints"))
+    return spark
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyhail.operators.json_objects import load_inferred
 from skyhail.operators.lineage import checkpoint
 from skyhail.operators.ordering import newest_per_key
-from skyhail.schemas import BIGINT, STRING, SchemaMismatch, declare
+from skyhail.schemas import BIGINT, STRING, declare
 from skyhail.sources.lines import is_parquet, read_texts
 
 
@@ -22,16 +22,16 @@ def read_airports(spark: SparkSession, path: str) -> DataFrame:
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
     """The directory with one entry per id, as text. Conflicts are always settled the same way."""
-    airports = read_airports(spark, path)
+    airports = _addressable(read_airports(spark, path))
     if "id" not in airports.columns:
-        raise SchemaMismatch(f"no airport in {path} has an id")
+        airports = airports.withColumn("id", F.lit(None))
     entries = airports.where("id IS NOT NULL").withColumn("id", F.col("id").cast("string"))
     return checkpoint(newest_per_key(entries, ["id"], [F.to_json(F.struct("*"))]))
 
 
 def describe_fields(table: DataFrame) -> DataFrame:
     """Per column of a loaded table: its name, the kind of its type and its non-null values."""
-    numbered = table.toDF(*(f"field_{index}" for index in range(len(table.columns))))
+    numbered = _numbered(table)
     described = [
         F.struct(
             F.lit(field.name),
@@ -43,3 +43,17 @@ def describe_fields(table: DataFrame) -> DataFrame:
     row = declare(field_name=STRING, inferred_type=STRING, filled=BIGINT)
     fields = F.array(*described).cast(f"array<{row.simpleString()}>")
     return numbered.agg(fields.alias("fields")).select(F.inline("fields"))
+
+
+def _addressable(table: DataFrame) -> DataFrame:
+    """The columns that an expression can name: plain words, one per spelling apart from case."""
+    numbered, kept = _numbered(table), {}
+    for name, column in zip(table.columns, numbered.columns, strict=True):
+        if name.isidentifier() and (name == "id" or name.lower() != "id"):
+            kept.setdefault(name.lower(), F.col(column).alias(name))
+    return numbered.select(*kept.values())
+
+
+def _numbered(table: DataFrame) -> DataFrame:
+    """The same columns under safe names; those of JSON fields may hold dots or differ in case."""
+    return table.toDF(*(f"field_{index}" for index in range(len(table.columns))))

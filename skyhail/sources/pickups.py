@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from skyhail.functions.numbers import parse_number
 from skyhail.functions.times import parse_utc
 from skyhail.operators.lineage import computed_once
+from skyhail.schemas import PICKUP
 
 # Fields are split as text first, so that a bad value cannot affect its neighbours.
-CSV_FIELDS = "dt string, lat string, lon string, base string"
+CSV_FIELDS = ", ".join(f"{name} string" for name in PICKUP.names)
 CSV_OPTIONS = {"escape": '"'}
 
+# Spark fails the whole job on a line with more fields than this, such as a file that lost its
+# line breaks. A line that is long enough for that first loses the fields that are ignored anyway.
+MAX_CSV_FIELDS = 20_480
+DECLARED_FIELDS = rf'\A(?:(?:"[^"]*+")*+[^,]*+,?){{{len(PICKUP)}}}'
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add dt, lat, lon and base to CSV lines; empty, missing and unreadable values are null."""
-    split = lines.withColumn("_fields", F.from_csv("line_text", CSV_FIELDS, CSV_OPTIONS))
+    line = F.col("line_text")
+    shortened = F.regexp_extract(line, DECLARED_FIELDS, 0)
+    text = F.when(F.octet_length(line) < MAX_CSV_FIELDS, line).otherwise(shortened)
+    split = lines.withColumn("_fields", F.from_csv(text, CSV_FIELDS, CSV_OPTIONS))
     fields = F.col("_fields")
     parsed = computed_once(split, "_fields").select(
         *lines.columns,

@@ -70,6 +70,8 @@ AIRPORT_LINES = [
     '{"id": "QBRE", "City": "Elsewhere", "gates": 4.5, "open": true, "code": 7}',
     '{"id": "QNEW", "runways": [1, 2], "place": {"lat": 1.5}, "note": null, "code": "7"}',
     '{"City": "Nowhere", "visitors": 9000000000, "huge": 99999999999999999999}',
+    '{"id": "QODD", "ID": "QNOT", "city": "lower", "a.b": 1, "`": {"x`y": []}, "fault": {}}',
+    '{"id": "QMIX", "runways": [1, "two", {"n": 3}], "place": {"lat": "north", "VOID": null}}',
     '{"id": "QCUT", "Ci',
     "",
 ]

@@ -60,9 +60,10 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_the_delay_report_prints_everything_and_leaves_a_view(spark, files, capsys):
-    main(["report-delays", str(files / "flights"), "--view", "reported", "--cache"])
+    main(["report-delays", str(files / "flights"), "--view", "reported", "--cached"])
     printed = capsys.readouterr().out
-    assert "== longest_delays" in printed and "== most_delayed_destinations" in printed
+    for report in ("by_carrier", "by_route", "longest_delays", "most_delayed_destinations"):
+        assert f"== {report}" in printed
     assert rows_of(spark.sql("SELECT count(*), sum(delayed) FROM reported")) == [(4, 2.0)]
 
 

@@ -137,9 +137,9 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(folders.SHARED_FOLDER_SETTING)
-    earlier = set(Path(shared).glob("*/rdd-*"))
+    earlier = set(Path(shared).glob("*/*/rdd-*"))
     kept = checkpoint(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - earlier
+    assert set(Path(shared).glob("*/*/rdd-*")) - earlier
     assert all(shared in file for file in stage(kept).inputFiles())
 
 

@@ -17,6 +17,7 @@ from skyhail.plans import streams
 from skyhail.plans.dataset_sql import GOOD_PICKUP_MESSAGES, PARSED_FLIGHT_LINES, delay_class
 from skyhail.plans.streams_sql import DECODED_FLIGHT_MESSAGES
 from skyhail.schemas import FLIGHT
+from skyhail.session import session_settings
 from skyhail.sources.tables import open_table
 from skyhail.streaming import sinks
 from skyhail.streaming.running import Pace, RunningJob
@@ -139,6 +140,17 @@ def test_the_scored_folders_keep_every_object(spark, consume, evening_model):
     assert report_forecasts(spark, output)["confusion"].first().correct == 2
 
 
+def test_a_stream_splits_a_hot_origin_and_gathers_a_small_one(spark, tmp_path):
+    origin = "IF(id % 100 = 0, 'small', 'hot') AS origin"
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr(origin, "hash(id) AS n")
+    rows.write.parquet(str(tmp_path / "input"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "input"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
+        sinks.append_partitioned(stream, str(tmp_path / "out"), "origin", Pace()).awaitTermination()
+    assert len(list(tmp_path.glob("out/origin=hot/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("out/origin=small/*.parquet"))) == 1
+
+
 def test_a_late_limit_closes_old_hours(spark, tmp_path, centers):
     table = str(tmp_path / "table")
     for arrival in PICKUP_ARRIVALS:
