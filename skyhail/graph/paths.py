@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyhail.graph.iteration import iterate, with_own_links
 from skyhail.graph.network import RouteGraph
-from skyhail.operators.joins import lookup_join, salted_join
+from skyhail.operators.joins import expanding_join, lookup_join
 from skyhail.operators.lineage import checkpoint
 from skyhail.operators.ordering import first_per_group
 
@@ -70,12 +70,13 @@ def shortest_ways(
     for remaining in reversed(range(legs or 0)):
         closer = reached.where(F.col("hops") == remaining).selectExpr("id AS dst")
         steps = lookup_join(graph.routes, closer, ["dst"], "left_semi", graph.vertices_are_small)
-        ways = salted_join(ways, steps, ["src"]).selectExpr(
+        ways = expanding_join(ways, steps, ["src"], graph.routes_are_small).selectExpr(
             "array_append(stops, dst) AS stops",
             "dst AS src",
             "try_multiply(itineraries, flight_count) AS itineraries",
         )
-        if remaining:
+        if remaining and not graph.routes_are_small:
+            # A salted join reads its input twice.
             ways = checkpoint(ways)
     return ways.selectExpr("stops", "size(stops) - 1 AS legs", "itineraries")
 
@@ -101,7 +102,7 @@ def itineraries(graph: RouteGraph, ways: DataFrame, limit: int | None = None) ->
     partial = ways.select("stops", no_flights.alias("flights"))
     for leg in range(legs or 0):
         waiting = partial.selectExpr("*", f"stops[{leg}] AS src", f"stops[{leg + 1}] AS dst")
-        partial = salted_join(waiting, flights, ["src", "dst"]).selectExpr(
+        partial = expanding_join(waiting, flights, ["src", "dst"]).selectExpr(
             "stops", "array_append(flights, flight) AS flights"
         )
         if limit:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhail.graph.network import RouteGraph
-from skyhail.operators.joins import lookup_join, salted_join
+from skyhail.operators.joins import expanding_join, fits_broadcast, lookup_join
 from skyhail.operators.lineage import checkpoint
 
 Condition = Column | str
@@ -57,6 +57,8 @@ def find(
     hops = hops_of(pattern) if isinstance(pattern, str) else list(pattern)
     matches = match_ids(graph, hops, where, same)
     for vertex in _vertex_names(hops):
+        if not graph.vertices_are_small:
+            matches = checkpoint(matches)
         matches = graph.with_vertex(matches.withColumnRenamed(vertex, "_id"), "_id", vertex)
         matches = matches.drop("_id")
     names = dict.fromkeys(name for hop in hops for name in (hop.src, hop.name, hop.dst) if name)
@@ -73,30 +75,42 @@ def match_ids(
     """Like ``find``, but each vertex column holds only the id.
 
     Hops are joined in the order given, so each must share a vertex with those before it, and a
-    forbidden hop both. Joins that multiply rows are salted, so a hub does not end up in one task.
+    forbidden hop both. Joins that multiply rows are spread out, so no task gets a whole hub.
     """
     where = where or {}
     _check(hops, where)
     shared = [f"_same_{column}" for column in same]
     matches = _candidates(graph, hops[0], where, same)
-    for hop in hops[1:]:
+    for earlier_joins, hop in enumerate(hops[1:]):
         candidates = _candidates(graph, hop, where, same)
         on = [name for name in candidates.columns if name in matches.columns]
+        if _needs_flights(hop, same):
+            small = not hop.name and fits_broadcast(candidates)
+        else:
+            small = graph.routes_are_small
+        if earlier_joins and not small:
+            # A salted join reads its input twice, which would repeat all earlier joins.
+            matches = checkpoint(matches)
         if hop.forbidden:
-            matches = lookup_join(matches, candidates, on, "left_anti")
+            matches = lookup_join(matches, candidates, on, "left_anti", small)
         elif on == candidates.columns:
-            matches = lookup_join(matches, candidates, on, "left_semi")
+            matches = lookup_join(matches, candidates, on, "left_semi", small)
         else:
-            matches = salted_join(matches, candidates, on)
+            matches = expanding_join(matches, candidates, on, small)
     return matches.drop(*shared)
 
 
+def _needs_flights(hop: Hop, same: Sequence[str]) -> bool:
+    """Whether a hop asks about single flights; any other is answered from the routes."""
+    return bool(hop.name or same) or hop.where is not None
+
+
 def _candidates(
     graph: RouteGraph, hop: Hop, where: Mapping[str, Condition], same: Sequence[str]
 ) -> DataFrame:
     """The edges that could serve as ``hop``, with their ends named after its vertices."""
     conditions = [item for item in (hop.where, where.get(hop.name)) if item is not None]
-    needs_flights = bool(hop.name or conditions or same)
+    needs_flights = _needs_flights(hop, same)
     edges = graph.edges if needs_flights else graph.routes
     for condition in [*conditions, *(F.col(column).isNotNull() for column in same)]:
         edges = edges.where(condition)

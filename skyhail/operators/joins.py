@@ -67,6 +67,20 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def expanding_join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], small: bool = False
+) -> DataFrame:
+    """An inner join of distinct ``rows`` in which each may find many partners.
+
+    If the partners are known to be ``small``, they are broadcast and the rows are dealt out over
+    all cores whatever their keys. Otherwise the join is salted.
+    """
+    if not small:
+        return salted_join(rows, partners, on)
+    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    return dealt.join(F.broadcast(partners), list(on))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run many short queries, which end before an optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.default.parallelism": "2",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -60,6 +60,7 @@ def as_if_huge(spark):
     settings = {
         BROADCAST_LIMIT_SETTING: "0",
         MIN_TASK_LOAD_SETTING: "1",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -67,6 +68,13 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def on_eight_tasks(spark, as_if_huge):
+    """The same with enough tasks to see how evenly the rows are spread."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        yield
+
+
 @pytest.fixture(params=["small", "as_if_huge"])
 def at_any_size(request):
     """Run a test once as it is and once as if its data were huge."""

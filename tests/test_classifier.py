@@ -2,7 +2,7 @@
 
 import math
 import random
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from statistics import fmean
 
 import pytest
@@ -14,13 +14,15 @@ from pyspark.ml.tuning import CrossValidator
 
 from skyhail.functions.flights import route_key
 from skyhail.jobs.classifier import tune_classifier
-from skyhail.ml.features import CATEGORIES, FEATURES, SCHEDULE, index_categories, usable_flights
+from skyhail.ml.features import CATEGORIES, FEATURES, SCHEDULE, CategoryCodes, usable_flights
 from skyhail.ml.forest import LOTS, DelayModel, ForestSettings, TrainingSet, as_vectors
 from skyhail.ml.imported import load_classifier
 from skyhail.ml.subforests import with_subforest_probabilities
 from skyhail.ml.tuning import GRID, split_folds, tune
+from skyhail.operators.joins import BROADCAST_LIMIT_SETTING
 from skyhail.plans import classifier
 from skyhail.plans.dataset import table, table_path
+from skyhail.session import session_settings
 from tests.building import flight, flights, frame
 from tests.comparing import assert_same_rows, pairwise_roc_area, rows_of
 
@@ -67,7 +69,7 @@ def test_categories_are_numbered_as_by_a_string_indexer(spark):
         for name, values in zip(CATEGORIES, labels, strict=True)
         for index, value in enumerate(values)
     ]
-    assert_same_rows(index_categories(routed).drop("flight_count"), expected)
+    assert_same_rows(CategoryCodes.fit(routed).table.drop("flight_count"), expected)
 
 
 def test_training_rows_follow_the_timetable_and_stand_for_every_usable_flight(training):
@@ -94,13 +96,25 @@ def test_a_saved_model_replaces_the_last_and_scores_alike(spark, training, model
     assert_same_rows(load_classifier(spark, str(tmp_path)).score(rows), model.score(rows))
 
 
-def test_codes_too_large_to_broadcast_give_the_same_model(spark, model, as_if_huge):
+def test_a_missing_model_is_reported(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_classifier(spark, str(tmp_path))
+
+
+def test_the_order_of_the_flights_does_not_change_the_model(spark, model):
     again = DelayModel.train(TrainingSet.of(usable_flights(flights(spark, HISTORY[::-1]))))
     rows = flights(spark, HISTORY[::20] + ODD_FLIGHTS)
-    assert not again.codes.is_small
     assert_same_rows(again.score(rows), model.score(rows))
 
 
+def test_a_category_too_large_to_broadcast_gives_the_same_features(spark, model, as_if_huge):
+    rows = flights(spark, HISTORY[::20] + ODD_FLIGHTS)
+    swollen = replace(model.codes, memory=model.codes.memory | {"carrier": 10**12})
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "100000"}):
+        assert set(CATEGORIES) - set(swollen.small_categories()) == {"carrier"}
+        assert_same_rows(swollen.with_features(rows), model.codes.with_features(rows))
+
+
 def test_importances_rank_the_features_that_decide(model):
     names, shares, ranks = zip(*rows_of(model.feature_importances()), strict=True)
     assert set(names) == set(FEATURES) and set(names[:2]) == {"carrier", "crsdephour"}

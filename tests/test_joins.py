@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyhail.operators.joins import (
     BROADCAST_LIMIT_SETTING,
+    expanding_join,
     fits_broadcast,
     lookup_join,
     salted_join,
@@ -20,7 +21,7 @@ RIGHT = [("hot", 1), ("hot", 1), *(("a", n) for n in range(60)), ("c", 4), (None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
+def test_a_salted_join_equals_a_plain_one(spark, on_eight_tasks, how):
     left, right = frame(spark, "k string, x int", LEFT), frame(spark, "k string, y int", RIGHT)
     assert_same_rows(salted_join(left, right, ["k"], how), left.join(right, "k", how))
 
@@ -30,9 +31,10 @@ def test_a_salted_join_of_nothing_is_empty(spark, as_if_huge):
     assert salted_join(nothing, nothing, ["k"]).isEmpty()
 
 
-def test_a_key_whose_rows_multiply_is_spread_over_tasks(spark, as_if_huge):
+@pytest.mark.parametrize("small", [False, True])
+def test_a_key_whose_rows_multiply_is_spread_over_tasks(spark, on_eight_tasks, small):
     left = spark.range(300).selectExpr("IF(id < 100, -1, id) AS k", "id AS x")
-    joined = salted_join(left, left.withColumnRenamed("x", "y"), ["k"])
+    joined = expanding_join(left, left.withColumnRenamed("x", "y"), ["k"], small)
     per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert per_task.total() == 100 * 100 + 200
     assert max(per_task.values()) < per_task.total() / 2

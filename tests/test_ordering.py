@@ -40,7 +40,7 @@ def test_an_empty_table_can_be_numbered(spark, at_any_size):
     assert ordering.number_rows(numbers(spark, []), ["x"], "place").isEmpty()
 
 
-def test_copies_of_one_row_are_sorted_by_several_tasks(spark, as_if_huge):
+def test_copies_of_one_row_are_sorted_by_several_tasks(spark, on_eight_tasks):
     copies = spark.range(0, 800, numPartitions=8).selectExpr("id DIV 800 AS x")
     per_task = Counter(rows_of(ordering.sort_evenly(copies, ["x"]).select(F.spark_partition_id())))
     assert max(per_task.values()) <= 200
