@@ -82,17 +82,23 @@ def read_partitioned(
     return stored.withColumn(column, code).select(*schema.names)
 
 
-def partition_column(spark: SparkSession, folder: str) -> str | None:
-    """The column that a Parquet folder is partitioned by, if any."""
-    name = folders.last_matching_name(spark, folders.child(folder, "*=*"))
-    return name and name.split("=")[0]
+def read_parquet(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Parquet, partitioned or not, with the columns that its files have.
 
-
-def found_schema(spark: SparkSession, folder: str, column: str) -> StructType:
-    """The columns of a folder partitioned by ``column``, as its files state them."""
+    Folder names stay text if this module wrote them or their column is among ``text_columns``;
+    otherwise Spark infers their type.
+    """
+    root = VersionedFolder(spark, path).resolve()
     with _listing_in_one_wave(spark):
-        stored = spark.read.parquet(folder).drop(column, _overflow_column(column))
-    return declare(stored.schema, **{column: STRING})
+        found = spark.read.parquet(root)
+    subfolder = folders.last_matching_name(spark, folders.child(root, "*=*"))
+    if subfolder is None:
+        return found
+    column = subfolder.split("=")[0]
+    if column not in text_columns and _overflow_column(column) not in found.columns:
+        return found
+    others = found.drop(column, _overflow_column(column)).schema
+    return read_partitioned(spark, root, declare(others, **{column: STRING}), column)
 
 
 def _overflow_column(column: str) -> str:

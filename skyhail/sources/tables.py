@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyhail.schemas import bind
+from skyhail.schemas import STRING, bind
 from skyhail.sources.keyed import KeyedTable
-from skyhail.sources.partitioned import found_schema, partition_column, read_partitioned
+from skyhail.sources.partitioned import read_parquet
 from skyhail.sources.versions import VersionedFolder
 
 
@@ -21,10 +21,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     """A keyed table, partitioned folders or plain Parquet, with the columns that it has."""
     if KeyedTable.exists(spark, path):
         return KeyedTable.open(spark, path).read()
-    folder = VersionedFolder(spark, path).resolve()
-    if column := partition_column(spark, folder):
-        return read_partitioned(spark, folder, found_schema(spark, folder, column), column)
-    return spark.read.parquet(folder)
+    return read_parquet(spark, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -33,8 +30,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         table = KeyedTable.open(spark, path)
         stored = table.layout.schema.names
         return bind(table.read([name for name in schema.names if name in stored]), schema)
+    text_columns = [field.name for field in schema if field.dataType == STRING]
     try:
-        return bind(open_table(spark, path), schema)
+        return bind(read_parquet(spark, path, text_columns), schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -53,6 +53,12 @@ def test_every_code_survives_folders_by_origin(spark, tmp_path):
         read_table(spark, path, declare(CODED, absent=INT))
 
 
+@pytest.mark.parametrize("column", CODED.names)
+def test_folders_from_another_writer_keep_their_declared_types(spark, tmp_path, column):
+    frame(spark, CODED, [("007", 3)]).write.parquet(str(tmp_path / "table"), partitionBy=column)
+    assert rows_of(read_table(spark, str(tmp_path / "table"), CODED)) == [("007", 3)]
+
+
 def test_only_the_chosen_folders_are_listed(spark, tmp_path):
     write_partitioned(frame(spark, CODED, CODED_ROWS), str(tmp_path), "origin")
     [file] = read_partitioned(spark, str(tmp_path), CODED, "origin", ["QALD", "QNO"]).inputFiles()
