@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,21 +74,12 @@ def report_network(
         busiest = traffic.agg(F.max_by("id", F.struct("out_degree", "id")))
         return origin or busiest.first()[0]
 
-    @cache
-    def flights() -> DataFrame:
-        """The further reports share one parse of the files."""
-        return stage(edges)
-
+    # The further reports share one parse of the files.
+    staged_edges = cache(lambda: stage(edges))
     return Reports(
         airports=airports,
-        longest_routes=lambda: routes.longest_routes(flights()),
-        most_frequent_routes=lambda: routes.most_frequent_routes(flights(), 4),
-        most_often_delayed_routes=lambda: routes.most_often_delayed_routes(flights()),
-        worst_routes=lambda: routes.worst_routes(flights()),
-        worst_route_hours=lambda: routes.worst_routes(flights(), "crsdephour"),
-        worst_long_haul_delays=lambda: routes.worst_long_haul_delays(flights()),
-        lateness_by_destination=lambda: routes.lateness_by_destination(flights(), chosen_origin()),
-        latest_hours=lambda: routes.latest_hours(flights(), chosen_origin()),
+        most_frequent_routes=lambda: routes.most_frequent_routes(staged_edges(), 4),
+        **_route_reports(staged_edges, chosen_origin),
     )
 
 
@@ -135,6 +127,7 @@ def search_network(
         direct_flights=lambda: connections.direct_flights(graph, start, goal),
         one_stop_itineraries=lambda: connections.first_one_stops(graph, start, goal, 4),
         late_connections=lambda: connections.late_connections(graph, start, goal),
+        **_route_reports(lambda: as_edges(graph.edges), lambda: start),
     )
 
 
@@ -231,3 +224,18 @@ def load_and_compare_ranks(
         )
 
     return Reports(ranks=ranks)
+
+
+def _route_reports(
+    edges: Callable[[], DataFrame], origin: Callable[[], str | None]
+) -> dict[str, Callable[[], DataFrame]]:
+    """The longest and most delayed routes, and the late departures from one origin."""
+    return {
+        "longest_routes": lambda: routes.longest_routes(edges()),
+        "most_often_delayed_routes": lambda: routes.most_often_delayed_routes(edges()),
+        "worst_routes": lambda: routes.worst_routes(edges()),
+        "worst_route_hours": lambda: routes.worst_routes(edges(), "crsdephour"),
+        "worst_long_haul_delays": lambda: routes.worst_long_haul_delays(edges()),
+        "lateness_by_destination": lambda: routes.lateness_by_destination(edges(), origin()),
+        "latest_hours": lambda: routes.latest_hours(edges(), origin()),
+    }

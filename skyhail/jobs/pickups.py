@@ -94,7 +94,6 @@ def report_pickups(spark: SparkSession, table_path: str) -> Reports:
 
 def open_pickup_table(spark: SparkSession, table_path: str) -> KeyedTable:
     """The keyed pickup table for reading. It must exist and have its declared schema."""
-    table = KeyedTable(spark, table_path, PICKUP_TABLE)
-    if not table.versions.current().number:
+    if not KeyedTable.exists(spark, table_path):
         raise FileNotFoundError(f"no keyed table at {table_path}")
-    return table
+    return KeyedTable(spark, table_path, PICKUP_TABLE)

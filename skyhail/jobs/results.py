@@ -20,6 +20,9 @@ class Reports(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         return self._builders[name]()
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._builders
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._builders)
 

@@ -14,6 +14,15 @@ def delay_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_delays(spark, table_path(data_dir, "flight_lines"))["delays"]
 
 
+def delayed_flights_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered flights in the delayed class per route, asked in SQL of the delay report's view."""
+    report_delays(spark, table_path(data_dir, "flight_lines"), view="delivered_flights")
+    return spark.sql(
+        """SELECT origin, dest, count(*) AS delayed_flights
+           FROM delivered_flights WHERE delayed = 1 GROUP BY origin, dest"""
+    )
+
+
 def flights_departing_at_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights scheduled to depart in hour 10."""
     return table(spark, data_dir, "flights").where("crsdephour = 10")

@@ -23,6 +23,10 @@ DELAYS_BY_DIMENSION = f"""
           FROM (SELECT *, src AS origin, dst AS dest FROM {PARSED_FLIGHT_LINES} WHERE readable))
     GROUP BY dimension, dim_value"""
 
+DELAYED_FLIGHTS_BY_ROUTE = f"""
+    SELECT src AS origin, dst AS dest, count(*) AS delayed_flights
+    FROM {PARSED_FLIGHT_LINES} WHERE depdelay >= 40 GROUP BY ALL"""
+
 FLIGHTS_DEPARTING_AT_TEN = "SELECT * FROM flights WHERE crsdephour = 10"
 
 DELAYS_BY_CARRIER = f"""

@@ -52,6 +52,11 @@ def publish_pickups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def earliest_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty pickup messages that were sent first, as text, to see what a topic carries."""
+    return messaging.inspect_topic(spark, table_path(data_dir, "pickup_messages"))["earliest"]
+
+
 def stream_parse_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight message as a typed row with its place in the topic."""
     [output] = work_paths(spark, "decoded")

@@ -21,6 +21,11 @@ _STORED = f"""(
     SELECT * FROM {_ENRICHED}
     QUALIFY row_number() OVER (PARTITION BY _id ORDER BY {_NEWEST_FIRST}) = 1)"""
 
+EARLIEST_MESSAGES = """
+    SELECT msg_time, msg_partition, msg_offset, decode(msg_key) AS key_text,
+           decode(msg_value) AS value_text
+    FROM pickup_messages ORDER BY msg_time, msg_partition, msg_offset LIMIT 20"""
+
 DECODED_FLIGHT_MESSAGES = f"""
     SELECT msg_partition, msg_offset, msg_time, doc IS NOT NULL AS readable,
            {json_text("_id")} AS _id,

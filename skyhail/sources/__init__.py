@@ -1 +1 @@
-"""Reading and writing: text deliveries, Parquet tables, keyed tables, exports and topics."""
+"""Reading and writing: text deliveries, Parquet tables, keyed tables and exports."""

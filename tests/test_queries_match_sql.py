@@ -22,6 +22,7 @@ from tests.comparing import assert_matches_sql, run_sql
 
 STATED_QUERIES = {
     delays.delay_report_job: delays_sql.DELAYS_BY_DIMENSION,
+    delays.delayed_flights_by_route: delays_sql.DELAYED_FLIGHTS_BY_ROUTE,
     delays.flights_departing_at_ten: delays_sql.FLIGHTS_DEPARTING_AT_TEN,
     delays.carrier_delay_summary: delays_sql.DELAYS_BY_CARRIER,
     delays.weekday_delay_summary: delays_sql.DELAYS_BY_WEEKDAY,
@@ -87,6 +88,7 @@ STATED_QUERIES = {
     pickups.earliest_pickup_counts: pickups_sql.EARLIEST_COUNTS,
     pickups.hourly_pickup_windows: pickups_sql.HOURLY_WINDOWS,
     pickups.export_clustered_pickups: pickups_sql.PICKUPS_IN_TIME_ORDER,
+    streams.earliest_topic_messages: streams_sql.EARLIEST_MESSAGES,
     streams.stream_parse_flights: streams_sql.DECODED_FLIGHT_MESSAGES,
     streams.stream_rejected_pickups: streams_sql.REJECTED_PICKUP_MESSAGES,
     streams.stream_cluster_pickups_job: streams_sql.PICKUP_TABLE,
