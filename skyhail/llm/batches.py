@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-# The seed of Spark's own xxhash64, so that both give the same hashes.
-HASH_SEED = 42
+from skyhail.llm.hashing import bytes_of, hash_spans
+
+SPACE = 0x20
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in one array. Text i has those from bounds[i] to bounds[i + 1]."""
+    """The words of several texts as bytes, each followed by one space.
+
+    Word j starts at offsets[j], and text i has the words from bounds[i] to bounds[i + 1].
+    """
 
-    values: pa.Array
+    data: np.ndarray
+    offsets: np.ndarray
     bounds: np.ndarray
 
     @classmethod
@@ -27,34 +31,52 @@ class Words:
         """Split texts without nulls at ASCII white space."""
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
-        pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        values, bounds = pieces.flatten(), pieces.offsets.to_numpy().astype(np.int64)
-        # White space at either end of a text leaves an empty piece.
-        is_word = pc.binary_length(values).to_numpy() > 0
-        return cls(values.filter(is_word), bounds - np.flatnonzero(~is_word).searchsorted(bounds))
+        data, edges = bytes_of(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+        in_word = (data != SPACE) & (data - 0x09 > 0x0D - 0x09)
+        follows_word = np.roll(in_word, 1)
+        ends = np.flatnonzero(follows_word & ~in_word)
+        kept = in_word | follows_word
+        spaced = data.copy()
+        spaced[ends] = SPACE
+        spaced = spaced[kept]
+        offsets = np.append(0, np.flatnonzero(spaced == SPACE) + 1)
+        return cls(spaced, offsets, ends.searchsorted(edges))
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def hashed(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every distinct word, and for each word the index of its hash."""
-        coded = self.values.dictionary_encode()
-        return hash_strings(coded.dictionary), coded.indices.to_numpy()
+    def values(self) -> pa.Array:
+        """Each word with its space."""
+        return as_binary(self.data, self.offsets)
+
+    def hashes(self) -> np.ndarray:
+        """The XXH64 of each word."""
+        return hash_spans(self.data, self.offsets[:-1], self.offsets[1:] - 1)
+
+    def run_hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The XXH64 of runs of one or more words, joined by single spaces."""
+        return hash_spans(self.data, self.offsets[starts], self.offsets[starts + lengths] - 1)
 
     def window_starts(self, length: int) -> np.ndarray:
         """Where each run of ``length`` words starts that lies within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
 
-    def joined(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """Runs of words, each joined by single spaces."""
-        return join_words(self.values.take(ranges(starts, lengths)), lengths)
+    def joined(self, chosen: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """Texts that take the given numbers of the ``chosen`` words in turn."""
+        data, offsets = bytes_of(self.values().take(chosen))
+        spaced = as_binary(data, offsets[bounds_of(counts)])
+        return pc.binary_slice(spaced, 0, -1).view(pa.string())
 
 
-def join_words(values: pa.Array, counts: np.ndarray) -> pa.Array:
-    """Texts that take the given numbers of words in turn, with single spaces between."""
-    return pc.binary_join(as_lists(values, counts), " ")
+def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The spans of bytes between ``offsets``, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def as_lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
@@ -80,20 +102,6 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """The unsigned XXH64 of each string's UTF-8 bytes."""
-    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    digests = map(xxhash.xxh64_intdigest, encoded, repeat(HASH_SEED))
-    return np.fromiter(digests, np.uint64, len(strings))
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread the bits of unsigned 64-bit numbers, by the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into spans that exceed ``limit`` in total size by less than their last row."""
     cuts = run_starts(bounds_of(sizes)[:-1] // limit).tolist()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain
 
 import duckdb
 import numpy as np
@@ -20,13 +20,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.llm.batches import as_lists, ranges, text_slices
+from skyhail.llm.batches import SPACE, as_binary, as_lists, ranges, spans_of_size, text_slices
 from skyhail.llm.columns import ids_and_texts
-from skyhail.llm.vocabulary import Vocabulary
+from skyhail.llm.hashing import bytes_of
+from skyhail.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
-SLICE_BYTES = 2 << 20
-REMEMBERED_WORDS = 500_000
-DECODED_AT_ONCE = 1 << 18
+SLICE_BYTES = 6 << 20
+REMEMBERED_BYTES = 16 << 20
+CONTRACTED_AT_ONCE = 1 << 18
+DECODED_AT_ONCE = 1 << 17
 # A word takes a step per merge, so longer ones than this are contracted in overlapping windows.
 WINDOW_BYTES = 256
 WINDOWS_AT_ONCE = 256
@@ -62,8 +64,8 @@ SELECT word, token FROM parts WHERE done ORDER BY word, start
 """
 
 JOIN_TOKENS = """
-SELECT document, unhex(string_agg(coalesce(digits, ''), '' ORDER BY place)) AS decoded
-FROM encoded LEFT JOIN tokens USING (token)
+SELECT document, unhex(string_agg(digits, '' ORDER BY place)) AS decoded
+FROM encoded JOIN tokens USING (token)
 GROUP BY document
 """
 
@@ -81,7 +83,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = _unpacked(codec.encode(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return _with_codec(ids_and_texts(docs), vocabulary, encode, "doc_id long, ids array<int>")
+    return _with_codec(_valid_texts(docs), vocabulary, encode, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -112,7 +114,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "ids", "packed_ids", "decoded"])
 
     schema = "doc_id long, ids array<int>, packed_ids binary, decoded binary"
-    return _with_codec(ids_and_texts(docs), vocabulary, both, schema)
+    return _with_codec(_valid_texts(docs), vocabulary, both, schema)
 
 
 def merge_table(vocabulary: Vocabulary) -> pa.Table:
@@ -128,6 +130,11 @@ def merge_table(vocabulary: Vocabulary) -> pa.Table:
     return pa.table(list(columns), ["token", "next_token", "rank"])
 
 
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    """Bytes that are no UTF-8 count as the replacement character."""
+    return ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _with_codec(rows: DataFrame, vocabulary: Vocabulary, work: Callable, schema: str) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(
         (vocabulary.ranks, vocabulary.pattern, merge_table(vocabulary))
@@ -144,8 +151,17 @@ def _with_codec(rows: DataFrame, vocabulary: Vocabulary, work: Callable, schema:
 
 
 def _unpacked(packed: pa.Array) -> pa.Array:
-    ids = np.frombuffer(b"".join(packed.to_pylist()), PACKED_ID).astype(np.int32)
-    return as_lists(ids, pc.binary_length(packed).to_numpy() // PACKED_ID.itemsize)
+    data, bounds = bytes_of(packed)
+    return as_lists(data.view("<i4"), np.diff(bounds) // PACKED_ID.itemsize)
+
+
+def _by_distinct_parts(
+    parts: pa.Array, edges: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """Encode each distinct part once, and join the results between the byte offsets ``edges``."""
+    coded = parts.dictionary_encode()
+    packed, offsets = bytes_of(encode(coded.dictionary).take(coded.indices))
+    return as_binary(packed, offsets[bytes_of(parts)[1].searchsorted(edges)])
 
 
 class Codec:
@@ -158,22 +174,23 @@ class Codec:
         pattern: str,
         merges: pa.Table,
     ):
-        self._database, self._ranks, self._split = database, ranks, regex.compile(pattern).findall
+        self._database, self._split = database, regex.compile(pattern).findall
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._lengths = dict(zip(ranks.values(), map(len, ranks), strict=True))
-        self._known: dict[str, bytes] = {}
+        self._has_sure_cuts = pattern == SPLIT_PATTERN
         ids, digits = pa.array(ranks.values(), pa.int32()), pa.array(map(bytes.hex, ranks))
+        # A word that is a token stands for itself, whether or not merges lead to it.
+        packed = (rank.to_bytes(PACKED_ID.itemsize, "little") for rank in ranks.values())
+        self._tokens = pa.table({"word": list(ranks), "packed": list(packed)})
+        self._known = self._tokens
         database.from_arrow(pa.table({"token": ids, "digits": digits})).create("tokens")
         database.from_arrow(merges).create("merges")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. Bytes that are no UTF-8 count as U+FFFD."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = texts.cast(pa.binary()).to_pylist()
-        split = [self._split(text.decode(errors="replace")) for text in encoded]
-        self._learn(set(chain.from_iterable(split)).difference(self._known))
-        return pa.array([b"".join(map(self._known.get, words)) for words in split], pa.binary())
+        """The packed ids of each text."""
+        data, edges = bytes_of(texts.cast(pa.binary()))
+        pieces = as_binary(data, np.sort(np.append(edges, self._sure_cuts(data))))
+        return _by_distinct_parts(pieces, edges, self._encode_pieces)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -187,24 +204,46 @@ class Codec:
                 parts[document].append(decoded)
         return pa.array(map(b"".join, parts), pa.binary())
 
-    def _learn(self, words: set[str]) -> None:
-        short = {}
-        for word in words:
-            encoded = word.encode()
-            if encoded in self._ranks:
-                self._known[word] = self._ranks[encoded].to_bytes(PACKED_ID.itemsize, "little")
-            elif len(encoded) > WINDOW_BYTES:
-                self._known[word] = self._contract_long(encoded)
-            else:
-                short[word] = encoded
-        self._known.update(zip(short, self._contract(list(short.values())), strict=True))
-
-    def _contract(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of each word."""
-        if not words:
-            return []
-        lengths = np.fromiter(map(len, words), np.int64)
-        tokens = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Places where the pattern cuts a text whatever the rest of it is.
+
+        For the usual pattern, these are the spaces after visible ASCII or a letter of two bytes.
+        """
+        ends_visibly = (data > SPACE) & (data < 0x7F)
+        ends_visibly[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+        return np.flatnonzero(ends_visibly[:-1] & (data[1:] == SPACE) & self._has_sure_cuts) + 1
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Split pieces into words, all at once wherever a sure cut parts them, and encode those."""
+        data, edges = bytes_of(pieces)
+        stretches = as_binary(data, edges[~np.isin(edges, self._sure_cuts(data), kind="table")])
+        texts = stretches.view(pa.string()).to_pylist()
+        words = pa.array(list(chain.from_iterable(map(self._split, texts))), pa.binary())
+        if len(bytes_of(words)[0]) != len(data):
+            raise ValueError("the split pattern must match every character of a text")
+        return _by_distinct_parts(words, edges, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = self._tokens
+        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy().copy()
+        lengths = pc.binary_length(words).to_numpy()
+        short = np.flatnonzero((places < 0) & (lengths <= WINDOW_BYTES))
+        long = np.flatnonzero((places < 0) & (lengths > WINDOW_BYTES))
+        spans = spans_of_size(lengths[short], CONTRACTED_AT_ONCE)
+        packed = [self._contract(words.take(short[start:stop])) for start, stop in spans]
+        packed.append(pa.array(map(self._contract_long, words.take(long).to_pylist()), pa.binary()))
+
+        new = np.append(short, long)
+        places[new] = len(self._known) + np.arange(len(new))
+        learned = pa.table({"word": words.take(new), "packed": pa.concat_arrays(packed)})
+        self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        return self._known["packed"].take(places).combine_chunks()
+
+    def _contract(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, by the recursive query."""
+        data, bounds = bytes_of(words)
+        tokens, lengths = self._byte_ids[data], np.diff(bounds)
         starts = ranges(0, lengths).astype(np.int32)
         letters = {
             "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
@@ -214,9 +253,8 @@ class Codec:
         }
         self._database.register("letters", pa.table(letters))
         found = self._database.execute(CONTRACT_WORDS).fetchnumpy()
-        packed = found["token"].astype(PACKED_ID).tobytes()
         bounds = found["word"].searchsorted(np.arange(len(words) + 1)) * PACKED_ID.itemsize
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+        return as_binary(found["token"].astype(PACKED_ID), bounds)
 
     def _contract_long(self, word: bytes) -> bytes:
         """Contract overlapping windows of a word and splice them at tokens that they share.
@@ -232,7 +270,8 @@ class Codec:
             origin = tokens[settled - 1][0] if settled else 0
             starts = range(origin, len(word), overlap)[:WINDOWS_AT_ONCE]
             windows = [word[start : start + 2 * overlap] for start in starts]
-            for start, window, packed in zip(starts, windows, self._contract(windows), strict=True):
+            contracted = self._contract(pa.array(windows)).to_pylist()
+            for start, window, packed in zip(starts, windows, contracted, strict=True):
                 ids = np.frombuffer(packed, PACKED_ID).tolist()
                 places = accumulate(map(self._lengths.get, ids[:-1]), initial=start)
                 if not _splice(tokens, list(zip(places, ids, strict=True))):

@@ -10,7 +10,8 @@ from itertools import count, pairwise
 
 import numpy as np
 
-from skyhail.llm.batches import run_starts, scramble
+from skyhail.llm.batches import run_starts
+from skyhail.llm.hashing import scramble
 
 # Up to this many customers, tables are drawn from their exact distribution.
 EXACT_CUSTOMERS = 512

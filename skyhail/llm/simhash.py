@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyhail.llm.batches import Words, bounds_of, hash_strings, ranges, text_slices
+from skyhail.llm.batches import Words, bounds_of, ranges, text_slices
 from skyhail.llm.columns import ids_and_texts, integer_array, text_or_empty, whole_row
 from skyhail.llm.components import component_roots
 from skyhail.operators.joins import lookup_join
@@ -165,8 +165,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = Words.of(pc.ascii_lower(texts))
     length = np.minimum(words.counts, shingle_words)
     shingles = np.where(length > 0, words.counts - length + 1, 0)
-    joined = words.joined(ranges(words.bounds[:-1], shingles), np.repeat(length, shingles))
-    hashes = hash_strings(joined)
+    hashes = words.run_hashes(ranges(words.bounds[:-1], shingles), np.repeat(length, shingles))
 
     has_words = shingles > 0
     starts, half = bounds_of(shingles)[:-1][has_words], shingles[has_words] // 2

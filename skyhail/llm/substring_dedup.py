@@ -30,8 +30,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyhail.llm.batches import Words, as_lists, join_words, run_starts, scramble
+from skyhail.llm.batches import Words, as_lists, ranges, run_starts
 from skyhail.llm.columns import ids_and_texts
+from skyhail.llm.hashing import scramble
 from skyhail.session import shuffle_tasks
 
 WINDOW_WORDS = 20
@@ -123,8 +124,7 @@ class _Shard:
 
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The offset, the anchor and the hash of every window."""
-        distinct, indexes = self.words.hashed()
-        hashes, offsets = distinct[indexes], self.words.window_starts(self.window)
+        hashes, offsets = self.words.hashes(), self.words.window_starts(self.window)
         anchor_words = math.ceil(0.4 * self.window)
         phrases = scramble(_fold_runs(hashes, anchor_words, _extend_hash))
         anchors = _fold_runs(phrases, self.window - anchor_words + 1, np.minimum)
@@ -191,7 +191,7 @@ def _cut_passages(shard: _Shard, requests: pa.Table) -> pa.Table:
         {
             "shard": readers[firsts],
             "origin": np.where(readers[firsts] == owners[firsts], starts, -1),
-            "passage": shard.words.joined(starts, lengths),
+            "passage": shard.words.joined(ranges(starts, lengths), lengths),
         }
     )
 
@@ -206,8 +206,8 @@ def _later_occurrences(
     origins = passages["origin"].to_numpy()[passage]
     origins = np.where(origins < 0, -1, origins + starts - phrases.bounds[passage])
 
-    coded = pa.concat_arrays([phrases.values, shard.words.values]).dictionary_encode()
-    phrase_words, corpus_words = np.split(coded.indices.to_numpy(), [len(phrases.values)])
+    coded = pa.concat_arrays([phrases.values(), shard.words.values()]).dictionary_encode()
+    phrase_words, corpus_words = np.split(coded.indices.to_numpy(), [len(phrases)])
     per_automaton = automaton_words // window
     for first in range(0, len(starts), per_automaton):
         own = starts[first : first + per_automaton]
@@ -224,7 +224,8 @@ def _later_occurrences(
         matches = chain.from_iterable(automaton.iter(_spell(letters[corpus_words])))
         ends, numbers = np.fromiter(matches, np.int64).reshape(-1, 2).T
         offsets = ends - window + 1
-        yield offsets[offsets != origins[numbers]]
+        in_one_document = shard.document_at(offsets) == shard.document_at(ends)
+        yield offsets[in_one_document & (offsets != origins[numbers])]
 
 
 def _spell(letters: np.ndarray) -> str:
@@ -233,7 +234,7 @@ def _spell(letters: np.ndarray) -> str:
 
 def _remove_matches(shard: _Shard, passages: pa.Table, automaton_words: int) -> pa.Table:
     words, documents = shard.words, len(shard.doc_ids)
-    depth = np.zeros(len(words.values) + 1, np.int32)
+    depth = np.zeros(len(words) + 1, np.int32)
     for offsets in _later_occurrences(shard, passages, automaton_words):
         depth[offsets] += 1
         depth[offsets + shard.window] -= 1
@@ -252,6 +253,6 @@ def _remove_matches(shard: _Shard, passages: pa.Table, automaton_words: int) ->
             "n_words": words.counts,
             "n_removed": n_removed,
             "removed": as_lists(spans, np.bincount(owner[firsts], minlength=documents)),
-            "text": join_words(words.values.filter(~is_removed), words.counts - n_removed),
+            "text": words.joined(np.flatnonzero(~is_removed), words.counts - n_removed),
         }
     )

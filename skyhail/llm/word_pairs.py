@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.llm.batches import Words, hash_strings, run_starts, scramble, text_slices
+from skyhail.llm.batches import Words, run_starts, text_slices
+from skyhail.llm.hashing import scramble
 from skyhail.session import shuffle_tasks
 
 RANKED_WORDS = 1 << 19
@@ -34,6 +35,9 @@ FAN_OUT = 4096
 CONTEXT, WORD, COUNT, FLAGS, DOC_ID = range(5)
 HELD_OUT, NULL_ID = 1, 2
 
+# Stands in for the hash of the token that ends a text.
+END_HASH = (1 << 63) - 1
+
 BLOCKS = "cell int, block binary"
 
 
@@ -59,7 +63,7 @@ def unpack_all(blocks: pa.ChunkedArray) -> np.ndarray:
 class PairDealer:
     """How the pairs of a corpus are coded and placed. ``texts`` has doc_id, text and held_out.
 
-    Texts are read with A to Z in lower case. The empty word ends every text and is also the context
+    Texts are read with A to Z in lower case. The token that ends every text is also the context
     of its first word.
     """
 
@@ -114,10 +118,9 @@ def _relay(cells: int, span: int):
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, the index of each token's hash, and tokens per text."""
     words = Words.of(pc.ascii_lower(texts))
-    hashes, indexes = words.hashed()
-    indexes = np.insert(indexes, words.bounds[1:], len(hashes))
-    hashes = np.append(hashes, hash_strings(pa.array([""])))
-    return (hashes >> 1).view(np.int64), indexes, words.counts + 1
+    hashes = np.insert((words.hashes() >> 1).view(np.int64), words.bounds[1:], END_HASH)
+    coded = pa.array(hashes).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), words.counts + 1
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
