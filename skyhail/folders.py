@@ -85,6 +85,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def holds_unicode_names(spark: SparkSession, path: str) -> bool:
+    """Whether names below ``path`` may go beyond ASCII. On a local disk the locale decides."""
+    system, _ = _locate(spark, path)
+    is_local = system.getUri().getScheme() == "file"
+    return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
+def publish_draft(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    (system, source), (_, location) = _locate(spark, draft), _locate(spark, path)
+    if system.exists(location) or not system.rename(source, location):
+        raise FileExistsError(path)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)
@@ -97,15 +111,14 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all. It must not exist yet."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    publish_draft(spark, draft, path)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,6 @@
 """Stream jobs that decode flight messages and score them with the saved delay model.
 
-Unusable messages go to a quarantine folder, by default ``_rejected`` inside the output. That is
-a query of its own, so each of the two outputs is exactly-once by itself.
+Unusable messages go to a quarantine folder, by default ``_rejected`` inside the output.
 """
 
 from __future__ import annotations
@@ -10,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhail.functions.flights import delay_class
-from skyhail.ml.imported import load_classifier
+from skyhail.ml.forest import DelayModel
+from skyhail.ml.imported import ImportedModel, load_classifier
 from skyhail.schemas import BOOLEAN, FLIGHT, MESSAGE, MESSAGE_ORDER, SCORED_FLIGHT, declare, subset
-from skyhail.sources.flights import has_id, parse_messages, rejection_reason
+from skyhail.sources.flights import parse_messages, rejection_reason
 from skyhail.sources.keyed import KeyedTable, Layout
 from skyhail.streaming import sinks
 from skyhail.streaming.running import Pace, RunningJob
@@ -45,13 +45,15 @@ def score_into_table(
 ) -> RunningJob:
     """Score flight messages and upsert them into a keyed table; each id's newest message wins."""
     table = KeyedTable(spark, table_path, SCORED_FLIGHT_TABLE)
-    messages = open_topic(topic).stream(spark, pace)
-    scored = _scored(parse_messages(messages).where(has_id()), model_path)
-    rows = scored.select(*SCORED_FLIGHT_TABLE.stored_schema.names)
-    rejects_path = quarantine_path or sinks.default_quarantine(table_path)
+    model = load_classifier(spark, model_path)
+    parsed = _with_reason(open_topic(topic).stream(spark, pace), needs_id=True)
+    table.create_if_missing()
+
+    def store(flights: DataFrame, _: int) -> None:
+        table.upsert(_scored(flights, model).select(*SCORED_FLIGHT_TABLE.stored_schema.names))
+
     return RunningJob(
-        lambda: sinks.upsert_into(rows, table, pace),
-        lambda: sinks.quarantine(_with_reason(messages, needs_id=True), rejects_path, pace),
+        lambda: sinks.store_or_reject(parsed, store, table_path, quarantine_path, pace)
     )
 
 
@@ -63,22 +65,23 @@ def score_into_folders(
     quarantine_path: str | None = None,
     pace: Pace = Pace(),
 ) -> RunningJob:
-    """Score flight messages and append them to Parquet folders by origin."""
-    messages = open_topic(topic).stream(spark, pace)
-    scored = _scored(parse_messages(messages).where("readable"), model_path)
-    rows = scored.select(*SCORED_FLIGHT.names)
-    rejects_path = quarantine_path or sinks.default_quarantine(output_path)
+    """Score flight messages and append them, batch by batch, to Parquet folders by origin."""
+    model = load_classifier(spark, model_path)
+    parsed = _with_reason(open_topic(topic).stream(spark, pace), needs_id=False)
+
+    def store(flights: DataFrame, number: int) -> None:
+        rows = _scored(flights, model).select(*SCORED_FLIGHT.names)
+        sinks.append_batch(rows, number, output_path, "origin")
+
     return RunningJob(
-        lambda: sinks.append_partitioned(rows, output_path, "origin", pace),
-        lambda: sinks.quarantine(_with_reason(messages, needs_id=False), rejects_path, pace),
+        lambda: sinks.store_or_reject(parsed, store, output_path, quarantine_path, pace)
     )
 
 
-def _scored(flights: DataFrame, model_path: str) -> DataFrame:
-    model = load_classifier(flights.sparkSession, model_path)
-    return model.score(flights).withColumn("label", delay_class("depdelay"))
+def _scored(flights: DataFrame, model: DelayModel | ImportedModel) -> DataFrame:
+    return model.score(flights).withColumn("label", delay_class("depdelay", model.threshold))
 
 
 def _with_reason(messages: DataFrame, needs_id: bool) -> DataFrame:
     reason = rejection_reason(F.col("msg_value").cast("string"), needs_id)
-    return parse_messages(messages, subset(FLIGHT, "_id")).withColumn("reason", reason)
+    return parse_messages(messages).withColumn("reason", reason)

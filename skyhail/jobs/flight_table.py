@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from skyhail import folders
 from skyhail.jobs.results import Reports
+from skyhail.operators.lineage import stage
 from skyhail.reports.loads import compare_copies, reconcile
-from skyhail.schemas import LEG, subset
+from skyhail.schemas import LEG, REJECTED_LINE, subset
 from skyhail.sources import flights
 from skyhail.sources.exports import export_json, read_export
 from skyhail.sources.keyed import KeyedTable, Layout
 from skyhail.sources.lines import read_lines
-from skyhail.sources.partitioned import read_partitioned, write_partitioned
+from skyhail.sources.partitioned import write_partitioned
 from skyhail.sources.tables import read_table
 from skyhail.sources.versions import VersionedFolder
 
 FLIGHT_TABLE = Layout(LEG, key=("id",))
+QUARANTINE = Layout(REJECTED_LINE, key=("file_name", "line_no", "line_text"))
 DATE_ORDER = ("fldate", "id")
 
 
@@ -43,14 +45,15 @@ def load_delivery(
 ) -> Reports:
     """Upsert flight JSON files into the keyed flight table; the last line of each id wins.
 
-    Unusable lines go to ``quarantine_path``, by default ``_rejected`` in the table's folder. The
-    table changes in one last step, so a stopped job can simply be run again.
+    Unusable lines join those of earlier deliveries at ``quarantine_path``, by default ``_rejected``
+    in the table's folder. The table changes in one last step, so a stopped job can be run again.
     """
     table = KeyedTable(spark, table_path, FLIGHT_TABLE)
     before = table.versions.current()
-    lines = read_lines(spark, flights_path)
-    rejected = set_aside(lines, quarantine_path or folders.child(table_path, "_rejected"))
-    table.upsert(flights.accepted_legs(lines), arrival=["line_no"])
+    lines = stage(flights.screen_lines(read_lines(spark, flights_path)))
+    rejected = flights.rejects_of(lines)
+    set_aside(rejected, quarantine_path or folders.child(table_path, "_rejected"))
+    table.upsert(lines.where("reason IS NULL").select("line_no", *LEG.names), arrival=["line_no"])
 
     def row_counts() -> DataFrame:
         counted = {
@@ -65,12 +68,11 @@ def load_delivery(
     return Reports(row_counts=row_counts, rejected=lambda: rejected)
 
 
-def set_aside(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write a delivery's unusable lines as the newest version of a quarantine folder."""
-    spark, rejected = lines.sparkSession, flights.rejected_lines(lines)
-    with VersionedFolder(spark, quarantine_path).replacing() as folder:
-        rejected.write.parquet(folder)
-    return spark.read.schema(rejected.schema).parquet(folder)
+def set_aside(rejected: DataFrame, quarantine_path: str) -> KeyedTable:
+    """Add rejected lines to a quarantine table. Those that it has already are not repeated."""
+    quarantine = KeyedTable(rejected.sparkSession, quarantine_path, QUARANTINE)
+    quarantine.upsert(rejected)
+    return quarantine
 
 
 def publish_table(
@@ -87,8 +89,7 @@ def publish_table(
     export_json(legs, by_date, DATE_ORDER, single_file)
 
     def control_totals() -> DataFrame:
-        partitioned = read_partitioned(spark, by_origin, LEG, "src")
-        exported = read_export(spark, by_date, LEG)
+        partitioned, exported = spark.table(table_name), read_export(spark, by_date, LEG)
         return compare_copies({"keyed": legs, "partitioned": partitioned, "json": exported})
 
     return Reports(control_totals=control_totals)

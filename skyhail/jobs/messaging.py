@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,22 +23,21 @@ def publish_flights(spark: SparkSession, flights_path: str, topic: str) -> Repor
     return Reports()
 
 
-def publish_pickups(
-    spark: SparkSession, pickups_path: str, topic: str, distinct_times: bool = False
-) -> Reports:
+def publish_pickups(spark: SparkSession, pickups_path: str, topic: str) -> Reports:
     """Publish pickup CSV lines without their headers, each followed by a reverse timestamp.
 
-    That timestamp becomes part of the pickup's key, and one run sends all its lines at the same
-    time, so the keyed table would keep one per cluster. For a backfill, ``distinct_times`` instead
-    spaces the lines a millisecond apart, after the newest message of the topic.
+    That timestamp becomes part of the pickup's key, so every line is stamped with a millisecond of
+    its own, in line order and after all earlier runs. A large delivery runs ahead of the clock.
     """
     target = open_topic(topic)
     lines = without_headers(read_lines(spark, pickups_path))
-    sent = F.current_timestamp()
-    if distinct_times:
-        clock = max(time.time_ns() // 1_000_000, target.last_sent_millis(spark) or 0)
+    first, last, count = lines.agg(F.min("line_no"), F.max("line_no"), F.count("*")).first()
+    if count and last - first < 2 * count:
+        # Line numbers with few gaps serve as they are, which spares a sort.
+        lines, count = lines.withColumn("place", F.col("line_no") - first + 1), last - first + 1
+    else:
         lines = number_rows(lines, ["line_no"], "place")
-        sent = F.timestamp_millis(F.col("place") + clock)
+    sent = F.timestamp_millis(F.col("place") + (target.reserve_times(spark, count) - 1))
     value = F.concat_ws(",", "line_text", reverse_timestamp("msg_time"))
     target.publish(_as_messages(lines.withColumn("msg_time", sent), value))
     return Reports()

@@ -10,7 +10,7 @@ from skyhail.jobs.results import Reports
 from skyhail.ml.locations import LocationModel
 from skyhail.reports.pickups import counts_by_each, hourly_windows, per_center
 from skyhail.schemas import BIGINT, CLUSTERED_PICKUP, MESSAGE_ORDER, PICKUP, TIMESTAMP, declare
-from skyhail.session import session_settings
+from skyhail.session import session_with
 from skyhail.sources.keyed import KeyedTable, Layout
 from skyhail.sources.pickups import good_pickups, parse_messages
 from skyhail.streaming import sinks
@@ -38,7 +38,7 @@ LIVE_REPORTS = {
 
 def enrich(messages: DataFrame, model: LocationModel) -> DataFrame:
     """The good messages of a batch or a stream with their cluster, its centre and their key."""
-    return model.assign(good_pickups(messages)).withColumn("_id", F.expr("concat(cid, '_', rdt)"))
+    return _with_cluster(good_pickups(messages), model)
 
 
 def screen_pickups(
@@ -49,12 +49,14 @@ def screen_pickups(
     pace: Pace = Pace(),
 ) -> RunningJob:
     """Append good pickup messages, parsed, to one folder and the others to a quarantine."""
-    messages = open_topic(topic).stream(spark, pace)
-    good = good_pickups(messages).select(*MESSAGE_ORDER.names, *PICKUP.names, "rdt")
-    rejects_path = quarantine_path or sinks.default_quarantine(output_path)
+    parsed = parse_messages(open_topic(topic).stream(spark, pace))
+
+    def store(good: DataFrame, number: int) -> None:
+        rows = good.select(*MESSAGE_ORDER.names, *PICKUP.names, "rdt")
+        sinks.append_batch(rows, number, output_path)
+
     return RunningJob(
-        lambda: sinks.append_to_folder(good, output_path, pace),
-        lambda: sinks.quarantine(parse_messages(messages), rejects_path, pace),
+        lambda: sinks.store_or_reject(parsed, store, output_path, quarantine_path, pace)
     )
 
 
@@ -68,13 +70,15 @@ def cluster_into_table(
 ) -> RunningJob:
     """Give pickup messages their cluster and upsert them into the keyed pickup table."""
     table = KeyedTable(spark, table_path, PICKUP_TABLE)
-    messages = open_topic(topic).stream(spark, pace)
-    enriched = enrich(messages, LocationModel.load(spark, model_path))
-    rows = enriched.select(*PICKUP_TABLE.stored_schema.names)
-    rejects_path = quarantine_path or sinks.default_quarantine(table_path)
+    model = LocationModel.load(spark, model_path)
+    parsed = _with_cluster(parse_messages(open_topic(topic).stream(spark, pace)), model)
+    table.create_if_missing()
+
+    def store(good: DataFrame, _: int) -> None:
+        table.upsert(good.select(*PICKUP_TABLE.stored_schema.names))
+
     return RunningJob(
-        lambda: sinks.upsert_into(rows, table, pace),
-        lambda: sinks.quarantine(parse_messages(messages), rejects_path, pace),
+        lambda: sinks.store_or_reject(parsed, store, table_path, quarantine_path, pace)
     )
 
 
@@ -108,7 +112,7 @@ def cluster_into_named_table(
 
 def count_live_pickups(spark: SparkSession, table_name: str = "live_pickups") -> Reports:
     """Count the pickups that a named table holds right now by cluster, hour, day and base."""
-    pickups = sinks.live_table(spark, table_name)
+    pickups = spark.table(table_name)
     return Reports(counts=lambda: counts_by_each(pickups, LIVE_REPORTS))
 
 
@@ -125,12 +129,12 @@ def count_hourly(
     Every message counts in its own hour however late it comes. A ``late_limit`` such as '7 days'
     gives that up for state that stops growing: hours older than that are closed.
     """
-    table = KeyedTable(spark, table_path, HOURLY_COUNT_TABLE)
-    pickups = enrich(open_topic(topic).stream(spark, pace), LocationModel.load(spark, model_path))
-    counts = hourly_windows(pickups.withWatermark("dt", late_limit) if late_limit else pickups)
     stores = max(MIN_STATE_STORES, spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(stores)}):
-        return RunningJob(lambda: sinks.upsert_into(counts, table, pace))
+    own = session_with(spark, {"spark.sql.shuffle.partitions": str(stores)})
+    table = KeyedTable(own, table_path, HOURLY_COUNT_TABLE)
+    pickups = enrich(open_topic(topic).stream(own, pace), LocationModel.load(own, model_path))
+    counts = hourly_windows(pickups.withWatermark("dt", late_limit) if late_limit else pickups)
+    return RunningJob(lambda: sinks.upsert_into(counts, table, pace))
 
 
 def republish_by_base(
@@ -145,3 +149,7 @@ def republish_by_base(
         {"msg_key": F.expr("binary(base)"), "msg_value": F.expr("binary(string(lat))")}
     )
     return RunningJob(lambda: open_topic(target_topic).forward(keyed, pace, progress_path))
+
+
+def _with_cluster(pickups: DataFrame, model: LocationModel) -> DataFrame:
+    return model.assign(pickups).withColumn("_id", F.expr("concat(cid, '_', rdt)"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from skyhail.reports import pickups
 from skyhail.schemas import BIGINT, CLUSTERED_PICKUP, MESSAGE_ORDER, PICKUP, declare, subset
 from skyhail.sources.exports import export_json, read_export_in_order
 from skyhail.sources.keyed import KeyedTable, Layout
-from skyhail.sources.lines import read_lines
+from skyhail.sources.lines import read_lines, without_headers
 from skyhail.sources.pickups import parse_lines
 from skyhail.sources.tables import read_table, read_with_positions
 
@@ -35,8 +37,8 @@ TABLE_REPORTS = {
 
 def cluster_pickup_files(spark: SparkSession, pickups_path: str, model_path: str) -> Reports:
     """Fit and save the location model from pickup CSV files, and report on the training pickups."""
-    parsed = parse_lines(read_lines(spark, pickups_path)).select("line_no", *PICKUP.names)
-    rows = with_split(stage(located(parsed)), identity=["line_no"])
+    parsed = stage(parse_lines(read_lines(spark, pickups_path)).drop("line_text"))
+    rows = with_split(located(parsed).drop("file_name"), identity=["line_no"])
     is_training = F.col("split") == TRAIN
     model = LocationModel.fit(rows.where(is_training))
     model.save(spark, model_path)
@@ -44,7 +46,7 @@ def cluster_pickup_files(spark: SparkSession, pickups_path: str, model_path: str
     training = clustered.where(is_training)
     return Reports(
         pickups=lambda: clustered,
-        bases=lambda: pickups.bases(rows),
+        bases=lambda: pickups.bases(without_headers(parsed)),
         centers=lambda: model.table(spark),
         by_cluster=lambda: pickups.busiest(training, "cid"),
         by_cluster_and_base=lambda: pickups.busiest(training, "cid", "base"),
@@ -82,13 +84,14 @@ def report_pickups(spark: SparkSession, table_path: str) -> Reports:
     A stream may be writing the table meanwhile: all reports show the version found at the start.
     """
     table = open_pickup_table(spark, table_path)
-    stored = table.read(["_id", "dt", "cid"])
-    first_cluster = stored.where(F.col("_id") <= END_OF_FIRST_CLUSTER)
+    read = partial(table.read, ["_id", "dt", "cid"], table.versions.current())
+    stored, first_cluster = cache(read), F.col("_id") <= END_OF_FIRST_CLUSTER
     return Reports(
-        counts=lambda: pickups.counts_by_each(stored, TABLE_REPORTS),
-        by_hour_and_cluster=lambda: pickups.busiest(stored, "pickup_hour", "cid"),
-        earliest_counts=lambda: pickups.earliest_counts(stored),
-        first_cluster_hours=lambda: pickups.busiest(first_cluster, "pickup_hour", "cid"),
+        counts=lambda: pickups.counts_by_each(stored(), TABLE_REPORTS),
+        by_hour=lambda: pickups.busiest(stored(), "pickup_hour"),
+        by_hour_and_cluster=lambda: pickups.busiest(stored(), "pickup_hour", "cid"),
+        earliest_counts=lambda: pickups.earliest_counts(stored()),
+        first_cluster_hours=lambda: pickups.busiest(read(keys=first_cluster), "pickup_hour", "cid"),
     )
 
 

@@ -23,10 +23,17 @@ def query_tables(spark: SparkSession, sql: str, view: dict[str, str] | None = No
 
 
 def find_rows(
-    spark: SparkSession, table_path: str, where: str | None = None, limit: int = 10
+    spark: SparkSession,
+    table_path: str,
+    where: str | None = None,
+    limit: int = 10,
+    keys: str | None = None,
 ) -> Reports:
-    """Look up the first rows of a keyed table, in key order, that meet a SQL condition."""
-    return Reports(rows=lambda: KeyedTable.open(spark, table_path).find(where, limit))
+    """Look up the first rows of a keyed table, in key order, that meet a SQL condition.
+
+    ``keys`` is a condition on the key alone, by which most files are skipped.
+    """
+    return Reports(rows=lambda: KeyedTable.open(spark, table_path).find(where, limit, keys))
 
 
 def compact_table(spark: SparkSession, table_path: str) -> Reports:

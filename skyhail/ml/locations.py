@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -23,7 +23,7 @@ CLUSTERS = 10
 MAX_ITERATIONS = 10
 KMEANS_SEED = 1
 
-# Centres are compiled into the query, so a model may not have more than this.
+# Centres are compiled into the query, so a model with more than this must be asked for.
 MAX_CENTERS = 1000
 
 
@@ -43,10 +43,11 @@ class LocationModel:
     """Cluster centres in ``cid`` order. Distance is plain degrees, as is fit for one city."""
 
     centers: tuple[Center, ...]
+    max_centers: int = field(default=MAX_CENTERS, compare=False)
 
     def __post_init__(self) -> None:
-        if len(self.centers) > MAX_CENTERS:
-            raise ValueError(f"a location model has at most {MAX_CENTERS} centres")
+        if len(self.centers) > self.max_centers:
+            raise ValueError(f"the model has over {self.max_centers} centres; raise max_centers")
         values = [value for center in self.centers for value in center]
         if not all(value is not None and math.isfinite(value) for value in values):
             raise ValueError("every centre needs a number and a finite position")
@@ -69,26 +70,26 @@ class LocationModel:
         positions = checkpoint(counted.select(vector, "count"))
         few = positions.take(clusters + 1)
         if len(few) <= clusters:
-            return cls._numbered(row.features for row in few)
+            return cls._numbered((row.features for row in few), clusters)
         kmeans = KMeans(k=clusters, maxIter=max_iterations, seed=seed, weightCol="count")
         centers = kmeans.fit(positions).clusterCenters()
         if len(centers) < clusters:
             # A few far outliers can starve the default seeding of candidates.
             centers = kmeans.setInitMode("random").fit(positions).clusterCenters()
-        return cls._numbered(centers)
+        return cls._numbered(centers, clusters)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LocationModel:
+    def load(cls, spark: SparkSession, path: str, max_centers: int = MAX_CENTERS) -> LocationModel:
         """Read a table of centres, such as ``save`` writes, or a saved Spark ML ``KMeansModel``."""
         if folders.exists(spark, folders.child(path, "metadata")):
-            return cls._numbered(KMeansModel.load(path).clusterCenters())
-        rows = read_table(spark, path, CENTER).orderBy("cid").take(MAX_CENTERS + 1)
-        return cls(tuple(Center(*row) for row in rows))
+            return cls._numbered(KMeansModel.load(path).clusterCenters(), max_centers)
+        rows = read_table(spark, path, CENTER).orderBy("cid").take(max_centers + 1)
+        return cls(tuple(Center(*row) for row in rows), max_centers)
 
     @classmethod
-    def _numbered(cls, positions) -> LocationModel:
-        numbered = enumerate(positions)
-        return cls(tuple(Center(cid, float(lat), float(lon)) for cid, (lat, lon) in numbered))
+    def _numbered(cls, positions, max_centers: int) -> LocationModel:
+        centers = (Center(cid, float(lat), float(lon)) for cid, (lat, lon) in enumerate(positions))
+        return cls(tuple(centers), max_centers)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 MIN_TASK_LOAD_SETTING = "spark.skyhail.minJoinRowsPerTask"
 DEFAULT_MIN_TASK_LOAD = 200_000
+STREAM_SLICES = 16
+# Slices land on tasks by hash, so several small ones even out better than one per task.
+SLICES_PER_SHARE = 4
 
 # What Spark spends on a row of a hash table, and on a field, apart from variable-length data.
 ROW_BYTES = 32
@@ -58,12 +62,14 @@ def lookup_join(
     """Join ``rows`` to a table with one row per key: by broadcast if it fits, else salted.
 
     Pass ``small`` when ``fits_broadcast`` was already asked about this table or a superset of
-    it. A stream cannot be counted in advance, but its batches are bounded, and so are its keys.
+    it. The keys of a stream cannot be counted in advance, so all of them are cut into slices.
     """
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
-        return rows.join(lookup, list(on), how)
+        dealt = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SLICES)))
+        every = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SLICES - 1)))
+        return dealt.join(lookup.withColumn("_slice", every), [*on, "_slice"], how).drop("_slice")
     return salted_join(rows, lookup, on, how)
 
 
@@ -110,6 +116,35 @@ def salted_join(
     return left.join(right, keys, how).drop("_slice")
 
 
+@contextmanager
+def repeated_join(
+    partners: DataFrame, on: Sequence[str], small: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare stored ``partners`` once for the inner joins of a loop, and give the join.
+
+    Unless they are ``small``, a key with more than one task's share of them is cut into slices, and
+    they are cached in the join's partitioning. Each join then shuffles only the other side.
+    """
+    if small:
+        yield lambda rows: rows.join(F.broadcast(partners), list(on))
+        return
+    tasks, keys = shuffle_tasks(partners.sparkSession), [*on, "_slice"]
+    shares = F.col("count") * tasks / max(partners.count(), tasks)
+    hot = partners.groupBy(F.xxhash64(*on).alias("_key")).count().where(shares > 1)
+    hot_keys = checkpoint(hot.select("_key", F.ceil(shares * SLICES_PER_SHARE).alias("_slices")))
+    dealt = _with_slices(partners, on, hot_keys, F.lit(True)).repartition(tasks, *keys)
+    dealt = dealt.sortWithinPartitions(*keys).persist()
+
+    def join(rows: DataFrame) -> DataFrame:
+        copied = _with_slices(rows, on, hot_keys, F.lit(False)).repartition(tasks, *keys)
+        return copied.join(dealt, keys).drop("_slice")
+
+    try:
+        yield join
+    finally:
+        dealt.unpersist()
+
+
 def _key_loads(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per hashed key: the rows on each side, and the rows that a task reads and writes for it."""
     key = F.xxhash64(*on).alias("_key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,10 @@ from skyhail.schemas import BOOLEAN, DOUBLE, STRING, SchemaMismatch, declare
 
 PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
-# More top-level fields than this mean that the keys are data, and no table could hold them.
+# A field name that no input can know.
+SEAL = f"seal_{secrets.token_hex(8)}"
+
+# More top-level fields than this suggest that the keys are data, which no table could hold.
 MAX_INFERRED_FIELDS = 10_000
 
 # The kinds of JSON value that each column type can hold, narrowest type first.
@@ -36,21 +40,25 @@ def with_object(df: DataFrame, text: Column, schema: T.DataType, name: str) -> D
     A value that does not fit its field becomes null and leaves the other fields alone.
 
     On its own, ``from_json`` ignores whatever follows the first object and reports a mistyped
-    field just like a cut-off line. So the text is parsed as the only item of a list, in an
-    envelope whose closing field is reached only if that list is complete. The few lines with a
-    fault are checked again for their syntax alone.
+    field just like a cut-off line. So the text is parsed as the first item of a list, which must
+    then hold just one more: a seal that the text cannot forge by closing the list itself. The few
+    lines with a fault are checked again for their syntax alone.
     """
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    enveloped = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":true}}]}}'))
 
     def parse(**fields: T.DataType) -> Column:
-        envelope = declare(**fields, complete=BOOLEAN, fault=STRING)
-        return F.from_json(enveloped, envelope, PARSER_OPTIONS)
+        return F.from_json(enveloped, declare(**fields, fault=STRING), PARSER_OPTIONS)
 
     parsed = F.col(name)
-    is_one_value = parsed["complete"] & (F.size(parsed["items"]) == 1)
-    well_formed = is_one_value & (parsed["fault"].isNull() | parse()["fault"].isNull())
-    df = computed_once(df.withColumn(name, parse(items=T.ArrayType(schema))), name)
-    return computed_once(df.withColumn(name, F.when(well_formed, F.get(parsed["items"], 0))), name)
+    found, seal = (F.get(parsed[SEAL], index) for index in (0, 1))
+    if isinstance(schema, T.StructType):
+        found = found.dropFields(SEAL) if len(schema) else F.struct()
+        schema = declare(schema, **{SEAL: BOOLEAN})
+    is_sealed = (F.size(parsed[SEAL]) == 2) & seal[SEAL].isNotNull()
+    is_object = F.get(parsed[SEAL], 0).isNotNull()
+    is_sound = parsed["fault"].isNull() | parse(unused=BOOLEAN)["fault"].isNull()
+    df = computed_once(df.withColumn(name, parse(**{SEAL: T.ArrayType(schema)})), name)
+    return computed_once(df.withColumn(name, F.when(is_sealed & is_object & is_sound, found)), name)
 
 
 def parse_objects(
@@ -58,21 +66,26 @@ def parse_objects(
     text: Column,
     schema: T.StructType,
     json_names: Mapping[str, str] | None = None,
+    strict_text: bool = False,
 ) -> DataFrame:
     """Add ``readable`` and the columns of ``schema``, all null where the text is unreadable.
 
     Field names are case-sensitive; ``json_names`` gives those that differ from their column.
-    Doubles that are not finite become null.
+    Doubles that are not finite become null. A text column takes any value as its JSON text, or
+    with ``strict_text`` only strings.
     """
     spelled = {name: (json_names or {}).get(name, name) for name in schema.names}
-    fields = declare(**{spelled[field.name]: field.dataType for field in schema})
+    read_as = {STRING: T.VariantType()} if strict_text else {}
+    fields = {spelled[field.name]: read_as.get(field.dataType, field.dataType) for field in schema}
     parsed = F.col("_object")
 
     def value(field: T.StructField) -> Column:
         found = parsed[spelled[field.name]]
+        if field.dataType in read_as:
+            found = F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
         return (finite(found) if field.dataType == DOUBLE else found).alias(field.name)
 
-    return with_object(df, text, fields, "_object").select(
+    return with_object(df, text, declare(**fields), "_object").select(
         *df.columns, parsed.isNotNull().alias("readable"), *map(value, schema)
     )
 
@@ -141,11 +154,13 @@ def check_fields(texts: DataFrame, text: Column, declared: Mapping[str, str]) ->
     )
 
 
-def infer_schema(texts: DataFrame, text: Column) -> T.StructType:
+def infer_schema(
+    texts: DataFrame, text: Column, max_fields: int = MAX_INFERRED_FIELDS
+) -> T.StructType:
     """The narrowest schema that holds every object, with its fields in name order.
 
     Integers are bigint and other numbers double. Fields of mixed kinds, and fields that are
-    always null, are text. All lines are read; nothing is sampled.
+    always null, are text. All lines are read. More than ``max_fields`` fields are an error.
     """
     nested = F.when(F.col("kind").isin("array", "struct"), F.col("value"))
     fields = (
@@ -154,10 +169,10 @@ def infer_schema(texts: DataFrame, text: Column) -> T.StructType:
         .groupBy("field_name")
         .agg(F.collect_set("kind"), F.schema_of_variant_agg(nested))
         .orderBy("field_name")
-        .take(MAX_INFERRED_FIELDS + 1)
+        .take(max_fields + 1)
     )
-    if len(fields) > MAX_INFERRED_FIELDS:
-        raise SchemaMismatch(f"more than {MAX_INFERRED_FIELDS} different top-level fields")
+    if len(fields) > max_fields:
+        raise SchemaMismatch(f"more than {max_fields} different top-level fields")
     return declare(**{name: _type_holding(set(kinds), shape) for name, kinds, shape in fields})
 
 
@@ -177,7 +192,9 @@ def _type_holding(kinds: set[str], nested_shape: str) -> T.DataType:
     return STRING
 
 
-def load_inferred(texts: DataFrame, text: Column) -> DataFrame:
+def load_inferred(
+    texts: DataFrame, text: Column, max_fields: int = MAX_INFERRED_FIELDS
+) -> DataFrame:
     """One row per line that is a JSON object, with the schema inferred from all of them."""
-    objects = with_object(texts, text, infer_schema(texts, text), "_object")
+    objects = with_object(texts, text, infer_schema(texts, text, max_fields), "_object")
     return objects.where("_object IS NOT NULL").select("_object.*")

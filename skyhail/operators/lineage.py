@@ -29,6 +29,15 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Fix how ``df`` is cut into partitions, without computing or storing it.
+
+    Spark cuts files into blocks anew for every query, by the settings and cores of the moment.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
+
+
 def computed_once(df: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters from repeating the work behind costly ``columns``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyhail.jobs import flight_table
 from skyhail.jobs.network import inspect_airports
+from skyhail.operators.lineage import checkpoint
 from skyhail.operators.ordering import number_rows
 from skyhail.plans.dataset import table, table_path, work_paths
 from skyhail.reports.loads import reconcile
@@ -16,7 +17,7 @@ from skyhail.schemas import EDGE_NAMES, FLIGHT, LEG, PICKUP
 from skyhail.sources import flights, pickups
 from skyhail.sources.exports import export_json, read_export_in_order
 from skyhail.sources.lines import without_headers
-from skyhail.sources.partitioned import read_partitioned, write_partitioned
+from skyhail.sources.partitioned import read_partitioned, release_table, write_partitioned
 from skyhail.sources.tables import read_table
 
 
@@ -36,7 +37,8 @@ def read_pickup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be loaded, read back from their quarantine folder."""
     [quarantine] = work_paths(spark, "quarantine")
-    return flight_table.set_aside(table(spark, data_dir, "flight_lines"), quarantine)
+    rejected = flights.rejected_lines(table(spark, data_dir, "flight_lines"))
+    return flight_table.set_aside(rejected, quarantine).read()
 
 
 def flight_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,11 @@ def flight_table_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, output = work_paths(spark, "table", "published")
     name = f"flights_by_origin_{uuid.uuid4().hex}"
     delivery = table_path(data_dir, "flight_lines")
-    return flight_table.load_and_publish(spark, delivery, keyed, output, name)["control_totals"]
+    try:
+        reports = flight_table.load_and_publish(spark, delivery, keyed, output, name)
+        return checkpoint(reports["control_totals"])
+    finally:
+        release_table(spark, name)
 
 
 def flights_by_key_prefix(

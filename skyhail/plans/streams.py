@@ -16,6 +16,7 @@ from skyhail.operators.lineage import checkpoint
 from skyhail.plans.dataset import table, table_path, work_paths
 from skyhail.schemas import SCORED_FLIGHT
 from skyhail.session import map_concurrently
+from skyhail.sources.catalog import release_name
 from skyhail.sources.keyed import KeyedTable
 from skyhail.sources.partitioned import read_partitioned
 from skyhail.streaming.replay import replay
@@ -122,8 +123,8 @@ def find_cluster_pickups(
     key = F.col("_id")
     lookups = {
         "any": keyed.find(limit=5),
-        "cluster": keyed.find(key.startswith(f"{cid}_")),
-        "base_and_prefix": keyed.find(key.startswith(str(cid)) & (F.col("base") == base)),
+        "cluster": keyed.find(keys=key.startswith(f"{cid}_")),
+        "base_and_prefix": keyed.find(F.col("base") == base, keys=key.startswith(str(cid))),
     }
     found = [rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items()]
     return reduce(DataFrame.union, found)
@@ -142,7 +143,7 @@ def pickups_publish_stream_report(spark: SparkSession, data_dir: str) -> DataFra
     """Messages and stored rows per cluster, after backfilling the CSV files through a topic."""
     topic, keyed = work_paths(spark, "pickups", "table")
     files, model_path = table_path(data_dir, "pickup_lines"), table_path(data_dir, "centers")
-    messaging.publish_pickups(spark, files, topic, distinct_times=True)
+    messaging.publish_pickups(spark, files, topic)
     pickup_streams.cluster_into_table(spark, topic, model_path, keyed).wait()
     return pickup_streams.audit_pickup_table(spark, topic, model_path, keyed)["clusters"]
 
@@ -152,10 +153,14 @@ def stream_live_pickup_counts_job(spark: SparkSession, data_dir: str) -> DataFra
     [output] = work_paths(spark, "live")
     topic, model = table_path(data_dir, "pickup_messages"), table_path(data_dir, "centers")
     name = f"live_pickups_{uuid.uuid4().hex}"
-    job = pickup_streams.cluster_into_named_table(spark, topic, model, output, name, CONTINUOUSLY)
-    with job:
-        job.catch_up()
-        return checkpoint(pickup_streams.count_live_pickups(spark, name)["counts"])
+    try:
+        with pickup_streams.cluster_into_named_table(
+            spark, topic, model, output, name, CONTINUOUSLY
+        ) as job:
+            job.catch_up()
+            return checkpoint(pickup_streams.count_live_pickups(spark, name)["counts"])
+    finally:
+        release_name(spark, name)
 
 
 def stream_hourly_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:

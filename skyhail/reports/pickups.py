@@ -91,7 +91,7 @@ def per_center(model: LocationModel, *totals: DataFrame) -> DataFrame:
 def _with_total(counted: DataFrame, key: str, name: str) -> DataFrame:
     """Add the total of all groups that share ``key``, a cluster or an hour of the day.
 
-    There are at most ``MAX_CENTERS`` such totals. The struct lets a null key match itself.
+    The model's centres, or 25, bound these totals. The struct lets a null key match itself.
     """
     keyed = counted.withColumn("_group", F.struct(key))
     totals = keyed.groupBy("_group").agg(F.sum("pickup_count").alias(name))

@@ -79,6 +79,7 @@ CLUSTERED_PICKUP = T.StructType([*declare(_id=STRING), *PICKUP, *CENTER])
 
 # One line of a delivered text file; line_no is its place across all files of the delivery.
 LINE = declare(line_no=BIGINT, file_name=STRING, line_text=STRING)
+REJECTED_LINE = declare(line_no=BIGINT, file_name=STRING, reason=STRING, line_text=STRING)
 
 # One message of a topic.
 MESSAGE = declare(

@@ -60,6 +60,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session with the runtime settings of ``spark`` and some of its own."""
+    separate = spark.newSession()
+    changed = spark.conf.getAll.items() - separate.conf.getAll.items()
+    for name, value in {**dict(changed), **settings}.items():
+        separate.conf.set(name, value)
+    return separate
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle should have to occupy the whole cluster."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyhail.operators.json_objects import load_inferred
+from skyhail.operators.json_objects import MAX_INFERRED_FIELDS, load_inferred
 from skyhail.operators.lineage import checkpoint
 from skyhail.operators.ordering import newest_per_key
 from skyhail.schemas import BIGINT, STRING, declare
 from skyhail.sources.lines import is_parquet, read_texts
 
 
-def read_airports(spark: SparkSession, path: str) -> DataFrame:
+def read_airports(
+    spark: SparkSession, path: str, max_fields: int = MAX_INFERRED_FIELDS
+) -> DataFrame:
     """Read a directory of JSON lines, inferring its schema, or one that is a table already."""
     found = spark.read.parquet(path) if is_parquet(spark, path) else read_texts(spark, path)
     if "line_text" not in found.columns:
         return found
-    return load_inferred(found.select("line_text"), F.col("line_text"))
+    return load_inferred(found.select("line_text"), F.col("line_text"), max_fields)
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
-    """The directory with one entry per id, as text. Conflicts are always settled the same way."""
-    airports = _addressable(read_airports(spark, path))
-    if "id" not in airports.columns:
-        airports = airports.withColumn("id", F.lit(None))
-    entries = airports.where("id IS NOT NULL").withColumn("id", F.col("id").cast("string"))
-    return checkpoint(newest_per_key(entries, ["id"], [F.to_json(F.struct("*"))]))
+    """The directory with one entry per id, as text. Conflicts are always settled the same way.
+
+    Every field becomes a column. Spark ignores case in names, so a field that differs from another
+    only in case gets a number, as in ``City`` and ``city_2``.
+    """
+    airports = read_airports(spark, path)
+    names, fields = airports.columns, _numbered(airports)
+    if "id" not in names:
+        names, fields = [*names, "id"], fields.withColumn("id", F.lit(None))
+    key = fields.columns[names.index("id")]
+    entries = fields.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("string"))
+    settled = newest_per_key(entries, [key], [F.to_json(F.struct("*"))])
+    return checkpoint(settled.toDF(*_distinct_names(names)))
 
 
 def describe_fields(table: DataFrame) -> DataFrame:
@@ -45,13 +56,16 @@ def describe_fields(table: DataFrame) -> DataFrame:
     return numbered.agg(fields.alias("fields")).select(F.inline("fields"))
 
 
-def _addressable(table: DataFrame) -> DataFrame:
-    """The columns that an expression can name: plain words, one per spelling apart from case."""
-    numbered, kept = _numbered(table), {}
-    for name, column in zip(table.columns, numbered.columns, strict=True):
-        if name.isidentifier() and (name == "id" or name.lower() != "id"):
-            kept.setdefault(name.lower(), F.col(column).alias(name))
-    return numbered.select(*kept.values())
+def _distinct_names(names: list[str]) -> list[str]:
+    """The names, with a number added to those that would repeat another apart from case."""
+    reserved, taken, distinct = {name.lower() for name in names}, {"id"}, []
+    for name in names:
+        if name != "id" and name.lower() in taken:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(one for one in numbered if one.lower() not in reserved | taken)
+        taken.add(name.lower())
+        distinct.append(name)
+    return distinct
 
 
 def _numbered(table: DataFrame) -> DataFrame:

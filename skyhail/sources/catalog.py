@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from skyhail import folders
 
-# The comment by which this library recognises the catalog tables that it made.
+# The comment by which this library recognises the catalog tables and views that it made.
 OWN_TABLE = "Published by skyhail"
 
 
@@ -25,15 +25,8 @@ def name_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
 def name_folder(
     spark: SparkSession, name: str, path: str, schema: StructType, partitioned_by: str | None = None
 ) -> None:
-    """Point the catalog table ``name`` at a Parquet folder.
-
-    A table that was named this way before gives the name up and keeps its files. Any other is
-    left alone, because dropping it could delete its data.
-    """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description != OWN_TABLE:
-            raise ValueError(f"{name} is taken by another table or a view")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    """Point the catalog table ``name`` at a Parquet folder."""
+    release_name(spark, name)
     partitioning = f"PARTITIONED BY (`{partitioned_by}`)" if partitioned_by else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()})"
@@ -42,3 +35,31 @@ def name_folder(
     )
     if partitioned_by:
         spark.catalog.recoverPartitions(name)
+
+
+def name_query(spark: SparkSession, name: str, sql: str) -> None:
+    """Make ``name`` a catalog view. Spark resolves its SQL anew for every query that uses it."""
+    release_name(spark, name)
+    spark.sql(f"CREATE VIEW {sql_name(name)} COMMENT '{OWN_TABLE}' AS {sql}")
+
+
+def release_name(spark: SparkSession, name: str) -> None:
+    """Free a name that this library gave, keeping the files behind it.
+
+    Any other holder of the name is an error, because dropping it could delete its data.
+    """
+    if spark.catalog.tableExists(name):
+        holder = spark.catalog.getTable(name)
+        if holder.description != OWN_TABLE:
+            raise ValueError(f"{name} is taken by another table or a view")
+        spark.sql(f"DROP {'VIEW' if holder.tableType == 'VIEW' else 'TABLE'} {sql_name(name)}")
+
+
+def sql_name(name: str) -> str:
+    """A table name, with or without its database, as SQL."""
+    return ".".join(map(quoted, name.split(".")))
+
+
+def quoted(word: str) -> str:
+    """A column name or a path as one SQL identifier."""
+    return "`" + word.replace("`", "``") + "`"

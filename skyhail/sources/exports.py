@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhail.functions.numbers import finite
-from skyhail.operators.ordering import Order, sort_evenly
+from skyhail.operators.ordering import Order
 from skyhail.schemas import DOUBLE
-from skyhail.session import session_settings, shuffle_tasks
+from skyhail.session import shuffle_tasks
 from skyhail.sources.lines import read_lines
 from skyhail.sources.versions import VersionedFolder
 
@@ -29,17 +29,12 @@ def export_json(df: DataFrame, path: str, order: Order, single_file: bool = Fals
     """
     spark = df.sparkSession
     doubles = {field.name: finite(field.name) for field in df.schema if field.dataType == DOUBLE}
-    ranges = str(1 if single_file else min(shuffle_tasks(spark), MAX_FILES))
-    one_file_per_range = {
-        "spark.sql.shuffle.partitions": ranges,
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": ranges,
-        "spark.sql.files.maxRecordsPerFile": "0",
-    }
-    with (
-        VersionedFolder(spark, path).replacing() as folder,
-        session_settings(spark, one_file_per_range),
-    ):
-        sort_evenly(df.withColumns(doubles), order).write.options(**JSON_OPTIONS).json(folder)
+    ranges = 1 if single_file else min(shuffle_tasks(spark), MAX_FILES)
+    # The source partition spreads even a run of identical rows over several ranges.
+    tagged = df.withColumns({**doubles, "_source": F.spark_partition_id()})
+    ordered = tagged.repartitionByRange(ranges, *order, "_source").sortWithinPartitions(*order)
+    with VersionedFolder(spark, path).replacing() as folder:
+        ordered.drop("_source").write.options(**JSON_OPTIONS, maxRecordsPerFile=0).json(folder)
     return folder
 
 

@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhail.operators.json_objects import check_fields, parse_objects
-from skyhail.schemas import DATED_FLIGHT, EDGE_NAMES, FLIGHT, FLIGHT_JSON_NAMES, subset
+from skyhail.schemas import (
+    DATED_FLIGHT,
+    EDGE_NAMES,
+    FLIGHT,
+    FLIGHT_JSON_NAMES,
+    REJECTED_LINE,
+    subset,
+)
 from skyhail.sources.lines import read_texts
 
 BLANK_TEXT = r"\A[ \t\r\n]*\z"
 
 
-def parse_lines(lines: DataFrame, schema: StructType = DATED_FLIGHT) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType = DATED_FLIGHT, strict_text: bool = False
+) -> DataFrame:
     """Add ``readable`` and the flight columns to lines. Pass a subset to parse only that."""
-    return parse_objects(lines, F.col("line_text"), schema, FLIGHT_JSON_NAMES)
+    return parse_objects(lines, F.col("line_text"), schema, FLIGHT_JSON_NAMES, strict_text)
 
 
 def parse_messages(messages: DataFrame, schema: StructType = FLIGHT) -> DataFrame:
@@ -45,17 +54,25 @@ def has_id() -> Column:
     return F.col("_id").isNotNull() & (F.col("_id") != "")
 
 
-def accepted_legs(lines: DataFrame) -> DataFrame:
-    """The lines that can go into the keyed flight table, as its rows plus ``line_no``."""
-    accepted = parse_lines(lines).where(has_id())
-    return accepted.select("line_no", *DATED_FLIGHT.names).withColumnsRenamed(EDGE_NAMES)
+def screen_lines(lines: DataFrame, schema: StructType = DATED_FLIGHT) -> DataFrame:
+    """Each line as a row of the keyed flight table, or else with the ``reason`` why it is none.
+
+    Only a rejected line keeps its text.
+    """
+    parsed = parse_lines(lines, schema).withColumn("reason", rejection_reason(F.col("line_text")))
+    text = F.when(~has_id(), F.col("line_text")).alias("line_text")
+    screened = parsed.select("line_no", "file_name", "reason", text, *schema.names)
+    return screened.withColumnsRenamed(EDGE_NAMES)
+
+
+def rejects_of(screened: DataFrame) -> DataFrame:
+    """The rejected ones of screened lines."""
+    return screened.where("reason IS NOT NULL").select(*REJECTED_LINE.names)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot go into the keyed flight table, each with its reason."""
-    parsed = parse_lines(lines, subset(DATED_FLIGHT, "_id"))
-    reason = rejection_reason(F.col("line_text")).alias("reason")
-    return parsed.where(~has_id()).select("line_no", "file_name", reason, "line_text")
+    return rejects_of(screen_lines(lines, subset(DATED_FLIGHT, "_id")))
 
 
 def check_schema(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Parquet tables with one row per key, written by upserts.
 
 An upsert never rewrites the table. It reduces its input to one row per key and publishes that as
-one more folder, so its cost follows the input. Reading merges the folders, and when they pile up
-the newest ones are merged for good.
+one more folder of sorted key ranges, so its cost follows the input and a lookup skips most files.
+Reading merges the folders, and when they pile up the newest ones are merged for good.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from skyhail import folders
 from skyhail.operators.joins import broadcast_limit, fits_broadcast
+from skyhail.operators.lineage import checkpoint
 from skyhail.operators.ordering import newest_per_key
 from skyhail.schemas import SchemaMismatch, require_same_columns
 from skyhail.sources.versions import Version, VersionedFolder
@@ -102,8 +103,8 @@ class KeyedTable:
         layout = self.layout
         require_same_columns(rows.drop(*arrival).schema, layout.stored_schema, "the upserted data")
         newest = newest_per_key(rows, layout.key, [*layout.version.names, *arrival] or layout.key)
-        current = self.versions.current()
-        current = self._publish(current, len(current.paths), newest.drop(*arrival))
+        current, ranges = self.versions.current(), newest.drop(*arrival).orderBy(*layout.key)
+        current = self._publish(current, len(current.paths), ranges)
         if len(current.paths) > MAX_FOLDERS:
             self._compact(current, _first_outgrown(current.details["bytes"]))
 
@@ -111,18 +112,29 @@ class KeyedTable:
         """Merge the table into one folder sorted by key, so that reading is a plain scan."""
         self._compact(self.versions.current(), 0)
 
-    def read(self, columns: Sequence[str] | None = None, as_of: Version | None = None) -> DataFrame:
+    def read(
+        self,
+        columns: Sequence[str] | None = None,
+        as_of: Version | None = None,
+        keys: Column | str | None = None,
+    ) -> DataFrame:
         """The table as it is now, or was in an earlier version; later writes do not change it.
 
-        Name the ``columns`` that are needed, and no others are scanned or shuffled.
+        Name the ``columns`` that are needed, and no others are scanned or shuffled. A condition on
+        the ``keys`` alone skips files in every folder before they are merged.
         """
         columns = list(columns or self.layout.schema.names)
         needed = list(dict.fromkeys([*self.layout.key, *columns, *self.layout.version.names]))
-        return self._merge(as_of or self.versions.current(), 0, needed).select(*columns)
-
-    def find(self, condition: Column | str | None = None, limit: int = 10) -> DataFrame:
-        """The first rows in key order that meet a condition. Conditions on the key skip data."""
-        rows = self.read() if condition is None else self.read().where(condition)
+        return self._merge(as_of or self.versions.current(), 0, needed, keys).select(*columns)
+
+    def find(
+        self,
+        condition: Column | str | None = None,
+        limit: int = 10,
+        keys: Column | str | None = None,
+    ) -> DataFrame:
+        """The first rows in key order that meet a condition, within a range of ``keys``."""
+        rows = self.read(keys=keys).where("true" if condition is None else condition)
         return rows.orderBy(*self.layout.key).limit(limit)
 
     def _check_stored_layout(self) -> None:
@@ -149,41 +161,45 @@ class KeyedTable:
             merged = self._merge(current, start, self.layout.stored_schema.names)
             self._publish(current, start, merged.orderBy(*self.layout.key))
 
-    def _merge(self, version: Version, start: int, columns: list[str]) -> DataFrame:
+    def _merge(
+        self, version: Version, start: int, columns: list[str], keys: Column | str | None = None
+    ) -> DataFrame:
         """One row per key from the folders of ``version`` from ``start`` on.
 
-        The oldest folder is the large one. It is not shuffled while the changed keys are few.
+        Only contested keys are merged, and while they fit a broadcast no other row is shuffled.
+        Few changes are all taken to be contested; otherwise a pass over the keys alone decides.
         """
         reader, key = self.spark.read.schema(self.layout.stored_schema), list(self.layout.key)
-        paths = version.paths[start:]
+        paths, wanted = version.paths[start:], "true" if keys is None else keys
         if len(paths) <= 1:
-            return reader.parquet(*paths).select(*columns)
+            return reader.parquet(*paths).where(wanted).select(*columns)
 
         def newest(rows: DataFrame) -> DataFrame:
             return newest_per_key(rows, key, [*self.layout.version.names, "_write"])
 
+        def keys_of(rows: DataFrame) -> DataFrame:
+            return rows.select(F.struct(*key).alias("_key"))
+
         oldest, *later = (
-            reader.parquet(path).select(*columns, F.lit(place).alias("_write"))
+            reader.parquet(path).where(wanted).select(*columns, F.lit(place).alias("_write"))
             for place, path in enumerate(paths)
         )
-        changes = reduce(DataFrame.union, later)
+        changes, is_contested = reduce(DataFrame.union, later), F.struct(*key) == F.col("_key")
+        everything = oldest.union(changes)
         changed_bytes = sum(version.details["bytes"][start + 1 :])
-        few = changed_bytes < broadcast_limit(self.spark) and fits_broadcast(changes.select(*key))
-        changed_keys = changes.select(F.struct(*key).alias("_key"))
-        if few:
-            changed_keys = F.broadcast(changed_keys)
-        is_changed = F.struct(*key) == F.col("_key")
-        untouched = oldest.join(changed_keys, is_changed, "left_anti")
-
-        if not self.layout.version:
-            # Every change wins, so a reader's filters on any column reach the oldest folder's scan.
-            merged = untouched.union(newest(changes) if len(later) > 1 else changes)
-        elif few:
-            contested = oldest.join(changed_keys, is_changed, "left_semi")
-            merged = untouched.union(newest(contested.union(changes)))
+        if changed_bytes < broadcast_limit(self.spark) and fits_broadcast(changes.select(*key)):
+            contested = F.broadcast(keys_of(changes))
+            settled = oldest.join(contested, is_contested, "left_anti")
+            if self.layout.version:
+                winners = newest(oldest.join(contested, is_contested, "left_semi").union(changes))
+            else:
+                winners = newest(changes) if len(later) > 1 else changes
         else:
-            merged = newest(oldest.union(changes))
-        return merged.drop("_write")
+            repeated = checkpoint(everything.groupBy(*key).count().where("count > 1"))
+            contested = keys_of(F.broadcast(repeated) if fits_broadcast(repeated) else repeated)
+            settled = everything.join(contested, is_contested, "left_anti")
+            winners = newest(everything.join(contested, is_contested, "left_semi"))
+        return settled.union(winners).drop("_write")
 
 
 def _first_outgrown(sizes: Sequence[int]) -> int:

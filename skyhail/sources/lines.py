@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyhail import folders
 from skyhail.operators.joins import lookup_join
-from skyhail.operators.lineage import checkpoint, stage
+from skyhail.operators.lineage import checkpoint, pinned
 from skyhail.operators.ordering import running_total
 from skyhail.schemas import LINE, bind
 
@@ -47,24 +47,24 @@ def without_headers(lines: DataFrame) -> DataFrame:
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
-    """Number lines from 1 without gaps and without shuffling them.
+    """Number lines from 1 without gaps, and without shuffling or copying them.
 
     A task reads each block of a file in order, so a line's number is its place in its block plus
-    the lines of all earlier blocks. Staging them fixes how files were cut into blocks.
+    the lines of all earlier blocks. A first pass counts those.
     """
-    landed = stage(
+    blocks = pinned(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line_text"),
+            F.col("value").cast("binary"),
         )
     )
     block = ["file_name", "block"]
-    sizes = landed.groupBy(*block).agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
+    sizes = blocks.groupBy(*block).agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
     shifts = running_total(sizes, block, "lines", "before").selectExpr(
         *block, "before + 1 - first_row AS shift"
     )
-    return lookup_join(landed, checkpoint(shifts), block).selectExpr(
-        "row + shift AS line_no", "file_name", "line_text"
+    return lookup_join(blocks, checkpoint(shifts), block).selectExpr(
+        "row + shift AS line_no", "file_name", "string(value) AS line_text"
     )

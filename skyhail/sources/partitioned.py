@@ -1,60 +1,86 @@
 """Parquet in one folder per value of a text column, such as the origin airport.
 
-Codes come from outside and not all of them can name a folder. Rows with a very long or non-ASCII
-code share one overflow folder and carry their code in an extra column, so that no row can fail a
-job or change on the way. Null and empty codes share Spark's default folder and read back as null.
+Codes come from outside, and a file system cannot hold all of them in a name. Rows with such a code
+share one overflow folder and carry their code in an extra column, so that no row can fail a job or
+change on the way. Null and empty codes share Spark's default folder and read back as null.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhail import folders
 from skyhail.schemas import STRING, declare
 from skyhail.session import session_settings, shuffle_tasks
-from skyhail.sources.catalog import name_folder
+from skyhail.sources.catalog import name_folder, name_query, quoted, release_name, sql_name
 from skyhail.sources.versions import VersionedFolder
 
 OVERFLOW_FOLDER = "__OTHER__"
-FOLDER_NAME = "(?!__)[ -~]{0,64}"
+# A stream keeps each of its batches in a folder of this column.
+BATCH_COLUMN = "batch"
+
+MAX_NAME_BYTES = 255
+# In a folder's name, Spark writes these characters as three, and this word for null.
+ESCAPED_CHARACTER = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Opening a file costs the same however little it holds, so small inputs stay parallel too.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def arranged_by(df: DataFrame, column: str) -> DataFrame:
-    """Prepare rows, batch or streaming, for a write partitioned by ``column``.
+def write_folders(df: DataFrame, folder: str, column: str) -> None:
+    """Write rows into a new ``folder``, partitioned by ``column``.
 
     Rebalancing gathers each small value in one task and splits a hot one over many, which avoids
     both a file per value in every task and one huge file.
     """
-    code = F.col(column)
-    overflows = ~code.rlike(rf"\A{FOLDER_NAME}\z")
+    spark, code = df.sparkSession, F.col(column)
+    overflows = _cannot_name_folder(column, folders.holds_unicode_names(spark, folder))
     placed = {
         column: F.when(overflows, OVERFLOW_FOLDER).otherwise(code),
         _overflow_column(column): F.when(overflows, code),
     }
-    return df.withColumns(placed).hint("rebalance", column)
+    with session_settings(spark, WRITE_SETTINGS):
+        df.withColumns(placed).hint("rebalance", column).write.partitionBy(column).parquet(folder)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, table_name: str | None = None) -> None:
-    """Replace the output at ``path`` with ``df``, optionally as a table with a name in SQL."""
+    """Replace the output at ``path`` with ``df``, optionally as a table with a name in SQL.
+
+    The name always gives the columns of ``df`` and the true codes. If any code overflows, it is a
+    view that restores them, over the table ``<name>_stored``.
+    """
     spark = df.sparkSession
-    writer = arranged_by(df, column).write.format("parquet").partitionBy(column)
-    with (
-        VersionedFolder(spark, path).replacing() as folder,
-        session_settings(spark, WRITE_SETTINGS),
-    ):
-        writer.save(folder)
-    if table_name:
-        name_folder(spark, table_name, folder, _stored_schema(df.schema, column), column)
+    with VersionedFolder(spark, path).replacing() as folder:
+        write_folders(df, folder, column)
+    if not table_name:
+        return
+    release_table(spark, table_name)
+    if not folders.exists(spark, folders.child(folder, f"{column}={OVERFLOW_FOLDER}")):
+        name_folder(spark, table_name, folder, df.schema, column)
+        return
+    stored, code = _stored_name(table_name), quoted(column)
+    name_folder(spark, stored, folder, _stored_schema(df.schema, column), column)
+    others = "".join(f"{quoted(name)}, " for name in df.columns if name != column)
+    # As two branches rather than one expression, a condition on the code still skips folders.
+    restored = f"""
+        SELECT {others}{code} FROM {sql_name(stored)} WHERE NOT {code} <=> '{OVERFLOW_FOLDER}'
+        UNION ALL
+        SELECT {others}{quoted(_overflow_column(column))} FROM {sql_name(stored)}
+        WHERE {code} = '{OVERFLOW_FOLDER}'"""
+    name_query(spark, table_name, restored)
+
+
+def release_table(spark: SparkSession, table_name: str) -> None:
+    """Take what ``write_partitioned`` named out of the catalog. The files stay."""
+    release_name(spark, table_name)
+    release_name(spark, _stored_name(table_name))
 
 
 def read_partitioned(
@@ -75,10 +101,9 @@ def read_partitioned(
         with _listing_in_one_wave(spark):
             stored = reader.parquet(root)
     else:
-        names = {name if re.fullmatch(FOLDER_NAME, name) else OVERFLOW_FOLDER for name in values}
-        paths = _paths_to_list(spark, root, column, names)
+        paths = _paths_to_list(spark, root, column, values)
         stored = reader.option("basePath", root).parquet(*paths)
-        stored = stored.where(F.col(column).isin(names) & code.isin(list(values)))
+        stored = stored.where(F.col(column).isin(*values, OVERFLOW_FOLDER) & code.isin([*values]))
     return stored.withColumn(column, code).select(*schema.names)
 
 
@@ -91,20 +116,34 @@ def read_parquet(spark: SparkSession, path: str, text_columns: Sequence[str] = (
     root = VersionedFolder(spark, path).resolve()
     with _listing_in_one_wave(spark):
         found = spark.read.parquet(root)
-    subfolder = folders.last_matching_name(spark, folders.child(root, "*=*"))
-    if subfolder is None:
-        return found
-    column = subfolder.split("=")[0]
-    if column not in text_columns and _overflow_column(column) not in found.columns:
+    # Spark puts the column of the innermost folders last.
+    column = found.columns[-1]
+    is_own = _overflow_column(column) in found.columns
+    is_text = column in text_columns and folders.has_match(spark, folders.child(root, "*=*"))
+    if not (is_own or is_text):
         return found
     others = found.drop(column, _overflow_column(column)).schema
     return read_partitioned(spark, root, declare(others, **{column: STRING}), column)
 
 
+def _cannot_name_folder(column: str, unicode_names: bool) -> Column:
+    code = F.col(column)
+    escaped_bytes = F.octet_length(code) + 2 * F.regexp_count(code, F.lit(ESCAPED_CHARACTER))
+    return (
+        (escaped_bytes > MAX_NAME_BYTES - len(f"{column}=".encode()))
+        | code.rlike(r"\x00" if unicode_names else r"[^\x01-\x7F]")
+        | code.isin(OVERFLOW_FOLDER, NULL_FOLDER)
+    )
+
+
 def _overflow_column(column: str) -> str:
     return f"{column}_overflow"
 
 
+def _stored_name(table_name: str) -> str:
+    return f"{table_name}_stored"
+
+
 def _stored_schema(schema: StructType, column: str) -> StructType:
     return declare(schema, **{_overflow_column(column): STRING})
 
@@ -114,13 +153,15 @@ def _listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {LISTING_TASKS_SETTING: str(shuffle_tasks(spark))})
 
 
-def _paths_to_list(spark: SparkSession, root: str, column: str, names: set[str]) -> list[str]:
-    """The named folders, so that the files of the others are not even listed.
+def _paths_to_list(spark: SparkSession, root: str, column: str, codes: Sequence[str]) -> list[str]:
+    """The folders of the codes, so that the files of the others are not even listed.
 
-    The root stands in where Spark escapes a name, and where only a stream's log knows which
-    files count.
+    The root stands in where a name may be escaped or overflow, and where a stream wrote them.
     """
-    if folders.is_stream_output(spark, root) or not all(name.isalnum() for name in names):
+    names = sorted({f"{column}={code}" for code in codes})
+    are_plain = all(code.isascii() and code.isalnum() for code in codes)
+    are_short = all(len(name) <= MAX_NAME_BYTES for name in names)
+    if folders.is_stream_output(spark, root) or not (are_plain and are_short):
         return [root]
-    paths = [folders.child(root, f"{column}={name}") for name in sorted(names)]
+    paths = [folders.child(root, name) for name in names]
     return [path for path in paths if folders.exists(spark, path)] or [root]

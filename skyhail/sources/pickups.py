@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhail.functions.numbers import parse_number
@@ -10,33 +10,36 @@ from skyhail.functions.times import parse_utc
 from skyhail.operators.lineage import computed_once
 from skyhail.schemas import PICKUP
 
-# Fields are split as text first, so that a bad value cannot affect its neighbours.
-CSV_FIELDS = ", ".join(f"{name} string" for name in PICKUP.names)
-CSV_OPTIONS = {"escape": '"'}
-
-# Spark fails the whole job on a line with more fields than this, such as a file that lost its
-# line breaks. A line that is long enough for that first loses the fields that are ignored anyway.
-MAX_CSV_FIELDS = 20_480
-DECLARED_FIELDS = rf'\A(?:(?:"[^"]*+")*+[^,]*+,?){{{len(PICKUP)}}}'
+# A quoted field may hold commas and doubled quotes; left open, it runs to the end of the line. Any
+# other field ends at the next comma. The quantifiers never backtrack, however long a line is.
+QUOTED_FIELD = r'"((?:[^"]++|"")*+)(?:"(?=,|\z)|\z)'
+FIELD_AFTER_COMMA = rf",({QUOTED_FIELD}|[^,]*+)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add dt, lat, lon and base to CSV lines; empty, missing and unreadable values are null."""
-    line = F.col("line_text")
-    shortened = F.regexp_extract(line, DECLARED_FIELDS, 0)
-    text = F.when(F.octet_length(line) < MAX_CSV_FIELDS, line).otherwise(shortened)
-    split = lines.withColumn("_fields", F.from_csv(text, CSV_FIELDS, CSV_OPTIONS))
-    fields = F.col("_fields")
-    parsed = computed_once(split, "_fields").select(
+    """Add dt, lat, lon and base to CSV lines; empty, missing and unreadable values are null.
+
+    ``from_csv`` would fail the whole job on a line with too many fields, such as a file that lost
+    its line breaks. Fields are split as text first, so a bad value cannot affect its neighbours.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(FIELD_AFTER_COMMA))
+    dt, lat, lon, base = (_unquoted(F.get("_fields", index)) for index in range(len(PICKUP)))
+    parsed = computed_once(lines.withColumn("_fields", fields), "_fields").select(
         *lines.columns,
-        parse_utc(fields["dt"]).alias("dt"),
-        parse_number(fields["lat"]).alias("lat"),
-        parse_number(fields["lon"]).alias("lon"),
-        F.nullif(fields["base"], F.lit("")).alias("base"),
+        parse_utc(dt).alias("dt"),
+        parse_number(lat).alias("lat"),
+        parse_number(lon).alias("lon"),
+        F.nullif(base, F.lit("")).alias("base"),
     )
     return computed_once(parsed, "lat", "lon")
 
 
+def _unquoted(field: Column) -> Column:
+    whole = rf"\A{QUOTED_FIELD}\z"
+    inside = F.replace(F.regexp_extract(field, whole, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(whole), inside).otherwise(field)
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add dt, lat, lon, base, rdt and ``reason`` to messages, batch or streaming.
 

@@ -6,16 +6,19 @@ therefore never share progress by accident, and a new output starts from the ear
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhail import folders
 from skyhail.schemas import REJECTED_MESSAGE
-from skyhail.session import session_settings
-from skyhail.sources.catalog import name_folder
+from skyhail.sources.catalog import name_query, quoted
 from skyhail.sources.keyed import KeyedTable
-from skyhail.sources.partitioned import WRITE_SETTINGS, arranged_by
+from skyhail.sources.partitioned import BATCH_COLUMN, write_folders
+from skyhail.sources.tables import small_table
 from skyhail.streaming.running import Pace
 
 
@@ -34,24 +37,34 @@ def append_to_folder(stream: DataFrame, path: str, pace: Pace) -> StreamingQuery
     return pace.writer(stream, progress_folder(path)).format("parquet").start(path)
 
 
-def append_partitioned(stream: DataFrame, path: str, column: str, pace: Pace) -> StreamingQuery:
-    """Append to one Parquet folder per value of ``column``."""
-    writer = pace.writer(arranged_by(stream, column), progress_folder(path))
-    with session_settings(stream.sparkSession, WRITE_SETTINGS):
-        return writer.format("parquet").partitionBy(column).start(path)
+def append_batch(rows: DataFrame, number: int, path: str, column: str | None = None) -> None:
+    """Store a batch in ``<path>/batch=<number>``, with a subfolder per value of ``column``.
 
+    The folder gets its name only when it is complete, so a batch that is done again is skipped.
+    """
+    spark, folder = rows.sparkSession, folders.child(path, f"{BATCH_COLUMN}={number}")
+    if folders.exists(spark, folder):
+        return
+    draft = folders.child(path, f"_draft-{uuid.uuid4().hex}")
+    if column:
+        write_folders(rows, draft, column)
+    else:
+        rows.write.parquet(draft)
+    folders.publish_draft(spark, draft, folder)
 
-def append_to_named_table(stream: DataFrame, name: str, path: str, pace: Pace) -> StreamingQuery:
-    """Append to a Parquet table that SQL can query by name while the stream runs."""
-    folders.make_folder(stream.sparkSession, path)
-    name_folder(stream.sparkSession, name, path, stream.schema)
-    return append_to_folder(stream, path, pace)
 
+def append_to_named_table(stream: DataFrame, name: str, path: str, pace: Pace) -> StreamingQuery:
+    """Append to Parquet under a name by which plain SQL always sees all batches so far.
 
-def live_table(spark: SparkSession, name: str) -> DataFrame:
-    """A named table with every batch that its stream has committed so far."""
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    A catalog table would keep the file list of its first query, so the name is a view over the
+    folder. An empty batch before the first gives that view its columns.
+    """
+    spark = stream.sparkSession
+    append_batch(small_table(spark, [], stream.schema), -1, path)
+    columns, folder = ", ".join(map(quoted, stream.columns)), folders.qualified(spark, path)
+    name_query(spark, name, f"SELECT {columns} FROM parquet.{quoted(folder)}")
+    writer = pace.writer(stream, progress_folder(path))
+    return writer.foreachBatch(lambda batch, number: append_batch(batch, number, path)).start()
 
 
 def upsert_into(stream: DataFrame, table: KeyedTable, pace: Pace) -> StreamingQuery:
@@ -64,13 +77,34 @@ def upsert_into(stream: DataFrame, table: KeyedTable, pace: Pace) -> StreamingQu
     return writer.foreachBatch(lambda batch, _: table.upsert(batch)).start()
 
 
-def quarantine(parsed: DataFrame, path: str, pace: Pace) -> StreamingQuery:
-    """Append the messages that have a rejection ``reason``, as text and byte for byte."""
+def store_or_reject(
+    parsed: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    output: str,
+    quarantine: str | None,
+    pace: Pace,
+) -> StreamingQuery:
+    """Read and parse each batch once for two outputs.
+
+    Messages with a rejection ``reason`` go to the quarantine, as text and byte for byte. The others
+    go to ``store`` with the batch's number, and storing a batch twice must change nothing.
+    """
+    quarantine = quarantine or default_quarantine(output)
+    folders.make_folder(parsed.sparkSession, quarantine)
     text = F.make_valid_utf8(F.col("msg_value").cast("string"))
-    rejected = parsed.where("reason IS NOT NULL").withColumn("value_text", text)
-    return append_to_folder(rejected.select(*REJECTED_MESSAGE.names), path, pace)
+
+    def split(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            store(batch.where("reason IS NULL"), number)
+            rejected = batch.where("reason IS NOT NULL").withColumn("value_text", text)
+            append_batch(rejected.select(*REJECTED_MESSAGE.names), number, quarantine)
+        finally:
+            batch.unpersist()
+
+    return pace.writer(parsed, progress_folder(output)).foreachBatch(split).start()
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The messages in a quarantine folder."""
-    return spark.read.schema(REJECTED_MESSAGE).parquet(path)
+    return spark.read.schema(REJECTED_MESSAGE).parquet(path).drop(BATCH_COLUMN)

@@ -6,6 +6,7 @@ changing its address.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyhail import folders
 from skyhail.schemas import MESSAGE
+from skyhail.sources.versions import VersionedFolder
 from skyhail.streaming.running import Pace
 from skyhail.streaming.sinks import progress_folder
 
@@ -29,6 +31,9 @@ KAFKA_COLUMNS = {
     "timestampType": "msg_time_type",
 }
 
+# Spark cannot set the timestamp of a Kafka record, so msg_time travels in this header.
+TIME_HEADER = "msg_time_micros"
+
 # The msg_time_type of a time taken from the sender's clock.
 SENDER_CLOCK = 0
 
@@ -57,9 +62,9 @@ class FolderTopic:
         reader = reader.option("maxBytesPerTrigger", pace.batch_bytes(spark))
         return reader.parquet(folders.as_pattern(spark, self.path))
 
-    def last_sent_millis(self, spark: SparkSession) -> int | None:
-        """When the newest message was sent, if there is one."""
-        return self._greatest(spark, "unix_millis(msg_time)")
+    def reserve_times(self, spark: SparkSession, count: int) -> int:
+        """The first of ``count`` milliseconds, from now on, that come after all earlier stamps."""
+        return _first_free_millisecond(self._greatest(spark, "unix_millis(msg_time)"))
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of msg_key, msg_value and msg_time in the order of their unique ``sequence``.
@@ -111,6 +116,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "includeHeaders": "true",
         }
 
     def write_options(self) -> dict[str, str]:
@@ -125,12 +131,20 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.read_options())
         return from_kafka(reader.option("maxOffsetsPerTrigger", pace.batch_messages(spark)).load())
 
-    def last_sent_millis(self, spark: SparkSession) -> None:
-        """Unknown: a broker would have to be read in full to find out."""
-        return None
+    def reserve_times(self, spark: SparkSession, count: int) -> int:
+        """The first of ``count`` milliseconds, from now on, that come after all earlier stamps.
+
+        A broker would have to be read in full to tell, so the warehouse folder keeps a record.
+        """
+        path = folders.child(spark.conf.get("spark.sql.warehouse.dir"), "_topics", self.name)
+        record = VersionedFolder(spark, path)
+        earlier = record.current()
+        first = _first_free_millisecond(earlier.details.get("last_millisecond"))
+        record.publish(earlier, [], last_millisecond=first + count - 1)
+        return first
 
     def publish(self, messages: DataFrame) -> None:
-        """Send rows of msg_key and msg_value. Every task sends its own rows in ``sequence``."""
+        """Send rows of msg_key, msg_value and msg_time. Each task sends its own in ``sequence``."""
         records = to_kafka(messages.sortWithinPartitions("sequence"))
         records.write.format("kafka").options(**self.write_options()).save()
 
@@ -156,13 +170,17 @@ def open_topic(address: str) -> Topic:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages."""
-    return records.withColumnsRenamed(KAFKA_COLUMNS).to(MESSAGE)
+    """Kafka records as messages. The time in their header, if any, beats the broker's."""
+    stamps = f"filter(headers, header -> header.key = '{TIME_HEADER}')"
+    stamped = F.expr(f"timestamp_micros(try_cast(string(get({stamps}, 0).value) AS bigint))")
+    timed = records.withColumn("timestamp", F.coalesce(stamped, "timestamp"))
+    return timed.withColumnsRenamed(KAFKA_COLUMNS).to(MESSAGE)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records."""
-    return messages.selectExpr("msg_key AS key", "msg_value AS value")
+    stamp = f"named_struct('key', '{TIME_HEADER}', 'value', binary(string(unix_micros(msg_time))))"
+    return messages.selectExpr("msg_key AS key", "msg_value AS value", f"array({stamp}) AS headers")
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -172,3 +190,7 @@ def decoded(messages: DataFrame) -> DataFrame:
         "make_valid_utf8(string(msg_key)) AS key_text",
         "make_valid_utf8(string(msg_value)) AS value_text",
     )
+
+
+def _first_free_millisecond(last_used: int | None) -> int:
+    return max(time.time_ns() // 1_000_000, (last_used or 0) + 1)

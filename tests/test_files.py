@@ -6,6 +6,7 @@ import math
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,7 @@ from skyhail import folders
 from skyhail.operators.lineage import checkpoint, stage
 from skyhail.schemas import INT, PICKUP, STRING, SchemaMismatch, declare
 from skyhail.session import session_settings
+from skyhail.sources.airports import read_vertices
 from skyhail.sources.catalog import name_folder, name_view
 from skyhail.sources.exports import export_json, read_export, read_export_in_order
 from skyhail.sources.lines import read_lines, without_headers
@@ -24,6 +26,7 @@ from tests.comparing import assert_same_rows, rows_of
 
 CODED = declare(origin=STRING, n=INT)
 CODES = ["QALD", "qald", "QALD ", "007", "a/b=c%*", "..", "__OTHER__", "Qü🛫", "Q" * 300]
+CODES += ["Qü", "Q" * 65, "%" * 90, "tab\t", "nul\0", "__HIVE_DEFAULT_PARTITION__"]
 CODED_ROWS = [(code, number) for number, code in enumerate(CODES)]
 
 
@@ -40,6 +43,26 @@ def test_lines_are_numbered_across_files_blocks_and_compression(spark, tmp_path,
     assert_same_rows(body, [(text,) for text in [*first[1:], "", "same", "same"]])
 
 
+def test_numbering_lines_copies_nothing_and_keeps_their_bytes(spark, tmp_path):
+    (tmp_path / "odd.txt").write_bytes(b"first\n\xff\xfe\n")
+    shared = Path(spark.conf.get(folders.SHARED_FOLDER_SETTING))
+    earlier = set(shared.glob("*-stage-*"))
+    numbered = read_lines(spark, str(tmp_path)).selectExpr("line_no", "binary(line_text)")
+    assert rows_of(numbered) == [(1, b"first"), (2, b"\xff\xfe")]
+    assert set(shared.glob("*-stage-*")) == earlier
+
+
+def test_every_airport_field_reaches_the_vertices(spark, tmp_path):
+    airports = [
+        {"id": "A", "City": "Upper", "time zone": "UTC", "iata-code": "AAA", "a.b": 1},
+        {"id": "B", "city": "lower", "ID": "other", "city_2": "own"},
+    ]
+    vertices = read_vertices(spark, write_text(tmp_path / "a.json", map(json.dumps, airports)))
+    found = sorted(vertices.toArrow().to_pylist(), key=lambda row: row["id"])
+    filled = [{name: value for name, value in row.items() if value} for row in found]
+    assert filled == [airports[0], {"id": "B", "city_3": "lower", "ID_2": "other", "city_2": "own"}]
+
+
 def test_every_code_survives_folders_by_origin(spark, tmp_path):
     path = str(tmp_path)
     write_partitioned(frame(spark, CODED, [*CODED_ROWS, ("", -1), (None, -2)]), path, "origin")
@@ -82,6 +105,16 @@ def test_writing_again_replaces_the_output_and_its_named_table(spark, tmp_path):
     assert rows_of(spark.sql("SHOW PARTITIONS replaced_table")) == [("origin=new",)]
 
 
+def test_sql_on_a_named_table_sees_the_declared_columns_and_true_codes(spark, tmp_path):
+    for _ in range(2):
+        write_partitioned(frame(spark, CODED, CODED_ROWS), str(tmp_path), "origin", "coded_table")
+    assert spark.table("coded_table").columns == ["n", "origin"]
+    for code, number in CODED_ROWS:
+        found = spark.sql("SELECT n FROM coded_table WHERE origin = ?", [code])
+        assert rows_of(found) == [(number,)]
+    assert list(tmp_path.glob(f"*/origin={'Q' * 65}"))
+
+
 def test_the_name_of_a_managed_table_is_not_taken_over(spark, tmp_path):
     spark.range(1).write.saveAsTable("managed_table")
     with pytest.raises(ValueError, match="is taken"):
@@ -99,7 +132,8 @@ def test_a_view_can_be_cached_and_bound_again(spark):
 @pytest.mark.parametrize("single_file", [False, True])
 def test_export_files_continue_the_order_by_name(spark, tmp_path, as_if_huge, single_file):
     rows = spark.range(200).selectExpr("id * 37 % 200 AS n")
-    files = sorted(Path(export_json(rows, str(tmp_path), ["n"], single_file)).glob("*.json"))
+    with patch.object(spark.conf, "set", side_effect=AssertionError("a setting was changed")):
+        files = sorted(Path(export_json(rows, str(tmp_path), ["n"], single_file)).glob("*.json"))
     assert (len(files) == 1) == single_file
     written = [json.loads(line)["n"] for file in files for line in file.read_text().splitlines()]
     assert written == list(range(200))

@@ -13,7 +13,9 @@ from skyhail.operators.joins import (
     salted_join,
 )
 from skyhail.session import session_settings
-from tests.building import frame
+from skyhail.streaming.running import Pace
+from skyhail.streaming.sinks import append_to_folder
+from tests.building import frame, write_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 LEFT = [*[("hot", 0)] * 40, *(("hot", n) for n in range(40)), ("a", 1), ("b", 2), (None, 3)]
@@ -53,3 +55,13 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, as_if_huge):
     assert "BroadcastHashJoin [k#" not in plan_of(lookup_join(rows, lookup, ["k"]))
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert "BroadcastHashJoin [k#" in plan_of(lookup_join(rows, lookup, ["k"]))
+
+
+def test_a_stream_meets_a_large_lookup_in_slices(spark, on_eight_tasks, tmp_path):
+    rows, lookup = frame(spark, "k string, x int", LEFT), frame(spark, "k string", [("hot",)])
+    stream = spark.readStream.schema(rows.schema).parquet(write_table(rows, tmp_path / "in"))
+    placed = lookup_join(stream, lookup, ["k"]).withColumn("task", F.spark_partition_id())
+    append_to_folder(placed, str(tmp_path / "out"), Pace()).awaitTermination()
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(stored.drop("task"), rows.where("k = 'hot'"))
+    assert stored.select("task").distinct().count() > 3

@@ -1,12 +1,17 @@
 """A keyed table behaves like a dictionary, whatever the batches and failures."""
 
 import random
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from skyhail.operators.joins import BROADCAST_LIMIT_SETTING
 from skyhail.schemas import INT, STRING, SchemaMismatch, declare
+from skyhail.session import session_settings
 from skyhail.sources.keyed import MAX_FOLDERS, KeyedTable, Layout
 from skyhail.sources.tables import read_table, read_with_positions
 from tests.building import frame, write_table
@@ -79,6 +84,26 @@ def test_lookups_see_only_current_rows_and_push_key_ranges_to_the_scan(table):
     assert "StringStartsWith(k,9)" in plan_of(in_range)
 
 
+def test_the_files_of_an_upsert_cover_disjoint_key_ranges(spark, table, on_eight_tasks):
+    table.upsert(spark.range(4000).selectExpr("string(hash(id)) AS k", "int(id) AS v"))
+    files = sorted(Path(table.path).glob("*/*.parquet"))
+    keys = [pq.read_table(file)["k"].to_pylist() for file in files]
+    assert len(files) == 8 and all(max(one) < min(other) for one, other in pairwise(keys))
+
+
+def test_a_large_change_merges_only_the_contested_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TIMED)
+    for start in (0, 1999):
+        rows = spark.range(start, start + 2000)
+        table.upsert(rows.selectExpr("string(id) AS k", f"{start} AS v", f"{-start} AS t"))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        rows, in_range = table.read(), table.read(keys="k LIKE '199%'")
+    assert "LeftAnti, BuildRight" in plan_of(rows) and "LeftSemi, BuildRight" in plan_of(rows)
+    assert dict(rows_of(rows.groupBy("v").count())) == {0: 2000, 1999: 1999}
+    assert plan_of(in_range).count("StringStartsWith(k,199)") == plan_of(in_range).count("FileScan")
+    assert_same_rows(in_range, rows.where("k LIKE '199%'"))
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(table):
     upsert(table, ("a", 1))
     opened = table.read()

@@ -6,17 +6,19 @@ The corrupted messages here are made up for the tests.
 import shutil
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyhail.jobs import flight_streams, messaging, pickup_streams
 from skyhail.jobs.delays import report_forecasts
-from skyhail.plans import streams
+from skyhail.plans import ingest, streams
 from skyhail.plans.dataset_sql import GOOD_PICKUP_MESSAGES, PARSED_FLIGHT_LINES, delay_class
 from skyhail.plans.streams_sql import DECODED_FLIGHT_MESSAGES
-from skyhail.schemas import FLIGHT
+from skyhail.schemas import CLUSTERED_PICKUP, FLIGHT
 from skyhail.session import session_settings
 from skyhail.sources.tables import open_table
 from skyhail.streaming import sinks
@@ -145,10 +147,41 @@ def test_a_stream_splits_a_hot_origin_and_gathers_a_small_one(spark, tmp_path):
     rows = spark.range(0, 30_000, numPartitions=4).selectExpr(origin, "hash(id) AS n")
     rows.write.parquet(str(tmp_path / "input"))
     stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "input"))
+    output = str(tmp_path / "out")
+    store = partial(sinks.append_batch, path=output, column="origin")
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
-        sinks.append_partitioned(stream, str(tmp_path / "out"), "origin", Pace()).awaitTermination()
-    assert len(list(tmp_path.glob("out/origin=hot/*.parquet"))) > 1
-    assert len(list(tmp_path.glob("out/origin=small/*.parquet"))) == 1
+        writer = Pace().writer(stream, sinks.progress_folder(output))
+        writer.foreachBatch(store).start().awaitTermination()
+    assert len(list(tmp_path.glob("out/batch=0/origin=hot/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("out/batch=0/origin=small/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "arrivals", "model"),
+    [
+        (pickup_streams.screen_pickups, PICKUP_ARRIVALS, None),
+        (pickup_streams.cluster_into_table, PICKUP_ARRIVALS, "centers"),
+        (flight_streams.score_into_table, FLIGHT_ARRIVALS, "evening_model"),
+        (flight_streams.score_into_folders, FLIGHT_ARRIVALS, "evening_model"),
+    ],
+)
+def test_rows_and_rejects_come_from_one_read(request, spark, tmp_path, job, arrivals, model):
+    topic = write_table(messages(spark, arrivals[0]), tmp_path / "topic")
+    inputs = [request.getfixturevalue(model)] if model else []
+    running = job(spark, topic, *inputs, str(tmp_path / "output"))
+    running.wait()
+    [query] = running.queries
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(arrivals[0])
+
+
+def test_hourly_counts_run_in_a_session_of_their_own(spark, tmp_path, centers):
+    topic = write_table(messages(spark, PICKUP_ARRIVALS[0]), tmp_path / "topic")
+    table, setting = str(tmp_path / "table"), "spark.sql.shuffle.partitions"
+    with patch.object(spark.conf, "set", wraps=spark.conf.set) as changes:
+        pickup_streams.count_hourly(spark, topic, centers, table).wait()
+    assert setting not in [change.args[0] for change in changes.call_args_list]
+    stores = list(tmp_path.glob("table/_progress/state/0/[0-9]*"))
+    assert len(stores) == pickup_streams.MIN_STATE_STORES
 
 
 def test_a_late_limit_closes_old_hours(spark, tmp_path, centers):
@@ -162,14 +195,49 @@ def test_a_late_limit_closes_old_hours(spark, tmp_path, centers):
 def test_a_named_table_grows_while_its_stream_runs(spark, tmp_path, centers):
     topic = write_table(messages(spark, []), tmp_path / "topic")
     arguments = (topic, centers, str(tmp_path / "live"), "growing_table", streams.CONTINUOUSLY)
-    sizes = []
+    question = "SELECT count(*), count(cid) FROM growing_table"
     with pickup_streams.cluster_into_named_table(spark, *arguments) as job:
+        sizes = rows_of(spark.sql(question))
         for arrival in PICKUP_ARRIVALS:
             write_table(messages(spark, arrival), tmp_path / "topic")
             job.catch_up()
-            sizes.append(sinks.live_table(spark, "growing_table").count())
+            sizes += rows_of(spark.sql(question))
         assert job.is_active
-    assert sizes == [2, 3, 5] and not job.is_active
+    assert sizes == [(size, size) for size in (0, 2, 3, 5)] and not job.is_active
+
+
+def test_a_named_table_gets_each_pickup_once(spark, consume, centers):
+    consume(pickup_streams.cluster_into_named_table, PICKUP_ARRIVALS, centers)
+    assert spark.table("live_pickups").columns == CLUSTERED_PICKUP.names
+    assert spark.table("live_pickups").count() == 5
+
+
+def test_restarted_consumers_account_for_every_partition(spark, odd_data_dir):
+    expected = " UNION ALL ".join(
+        f"""SELECT '{feed}' AS feed, msg_partition, count(*) AS messages,
+                   min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+                   last_offset - first_offset + 1 - messages AS missing_offsets,
+                   coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes
+            FROM {feed} GROUP BY msg_partition"""
+        for feed in ("flight_messages", "pickup_messages")
+    )
+    assert_matches_sql(streams.stream_restart_progress(spark, odd_data_dir), expected, odd_data_dir)
+
+
+def test_the_second_topic_carries_every_good_latitude(spark, odd_data_dir):
+    sent = streams.stream_republish_pickups_job(spark, odd_data_dir)
+    expected = f"SELECT 'pickups_by_base', base, lat, lat FROM {GOOD_PICKUP_MESSAGES}"
+    found = sent.selectExpr("topic", "key_text", "double(value_text)", "lat")
+    assert_same_rows(found, run_sql(expected, odd_data_dir))
+
+
+@pytest.mark.parametrize(
+    "query", [streams.stream_live_pickup_counts_job, ingest.flight_table_export_job]
+)
+def test_a_query_leaves_no_name_in_the_catalog(spark, odd_data_dir, query):
+    before = rows_of(spark.sql("SHOW TABLES"))
+    assert rows_of(query(spark, odd_data_dir))
+    assert_same_rows(spark.sql("SHOW TABLES"), before)
 
 
 def test_a_consumer_stops_with_a_backlog_and_keeps_its_own_progress(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Publishing lines as messages, and the mapping between messages and Kafka records."""
 
+import time
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
@@ -40,6 +42,27 @@ def test_every_pickup_line_but_the_headers_gets_its_reverse_timestamp(spark, odd
     assert rows_of(sums) == [(2**63 - 1,)]
 
 
+@pytest.mark.parametrize("step", [1, 2**40])
+def test_every_line_of_every_run_gets_a_later_millisecond(spark, tmp_path, step):
+    topic, started = str(tmp_path / "topic"), time.time_ns() // 1_000_000
+    delivery = spark.range(30_000).selectExpr(
+        f"id * {step} AS line_no", "'file' AS file_name", "string(id) AS line_text"
+    )
+    path = write_table(delivery, tmp_path / "lines.parquet")
+    for _ in range(2):
+        messaging.publish_pickups(spark, path, topic)
+    sent = decoded(FolderTopic(topic).read(spark))
+    stamps, texts = zip(*sorted(rows_of(sent.selectExpr("unix_millis(msg_time)", "value_text"))))
+    assert len(set(stamps)) == len(stamps) and started <= stamps[0] < stamps[-1] < started + 10**6
+    numbers = [*range(1, 30_000)] * 2
+    assert list(texts) == [f"{n},{2**63 - 1 - at}" for n, at in zip(numbers, stamps, strict=True)]
+
+
+def test_a_kafka_topic_never_hands_out_a_millisecond_twice(spark):
+    first, second = (open_topic("kafka://one:9092/rides").reserve_times(spark, 10**9) for _ in "12")
+    assert second == first + 10**9
+
+
 def test_a_backfill_loses_no_pickup_to_a_shared_key(spark, odd_data_dir):
     report = streams.pickups_publish_stream_report(spark, odd_data_dir)
     assert all(sent == stored > 0 for *_, sent, stored in rows_of(report))
@@ -60,6 +83,7 @@ def test_a_kafka_topic_starts_at_the_earliest_message_and_tolerates_gaps():
         "subscribe": "flights",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "includeHeaders": "true",
     }
 
 
@@ -72,8 +96,11 @@ def test_a_kafka_topic_needs_a_name_and_a_place_for_progress(spark):
 
 def test_kafka_records_become_messages_and_back(spark):
     columns = """key binary, value binary, topic string, partition int, offset bigint,
-                 timestamp timestamp, timestampType int"""
-    found = from_kafka(frame(spark, columns, [(b"k", b"v", "feed", 3, 2**40, NOON, 0)]))
+                 timestamp timestamp, timestampType int,
+                 headers array<struct<key: string, value: binary>>"""
+    found = from_kafka(frame(spark, columns, [(b"k", b"v", "feed", 3, 2**40, NOON, 0, None)]))
     assert found.schema == MESSAGE
     assert rows_of(found) == [(2**40, 3, "feed", b"k", b"v", NOON, 0)]
-    assert rows_of(to_kafka(found)) == [(b"k", b"v")]
+    [(key, value, headers)] = rows_of(to_kafka(found))
+    restamped = (key, value, "feed", 3, 2**40, NOON - timedelta(days=1), 0, headers)
+    assert_same_rows(from_kafka(frame(spark, columns, [restamped])), found)
