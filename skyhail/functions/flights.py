@@ -20,9 +20,9 @@ ON_TIME = 0.0
 DELAYED = 1.0
 
 
-def is_long_delay(delay: Column | str) -> Column:
-    """True for a finite delay of more than 40 minutes."""
-    return exceeds(delay, DELAY_MINUTES)
+def is_long_delay(delay: Column | str, minutes: float = DELAY_MINUTES) -> Column:
+    """True for a finite delay of more than ``minutes``."""
+    return exceeds(delay, minutes)
 
 
 def has_delay_class(delay: Column | str) -> Column:
@@ -31,10 +31,10 @@ def has_delay_class(delay: Column | str) -> Column:
     return (delay >= 0.0) & (delay < math.inf)
 
 
-def delay_class(delay: Column | str) -> Column:
-    """1.0 from 40 minutes on, 0.0 from 0 to below 40, null if negative or not finite."""
+def delay_class(delay: Column | str, minutes: float = DELAY_MINUTES) -> Column:
+    """1.0 from ``minutes`` on, 0.0 from 0 to below that, null if negative or not finite."""
     delay = as_column(delay)
-    return F.when(has_delay_class(delay), (delay >= DELAY_MINUTES).cast("double"))
+    return F.when(has_delay_class(delay), (delay >= float(minutes)).cast("double"))
 
 
 def known_class(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from skyhail import folders
-from skyhail.functions.flights import route_key
+from skyhail.functions.flights import DELAY_MINUTES, route_key
 from skyhail.ml.forest import DelayModel, with_forecasts
 from skyhail.schemas import FLIGHT_JSON_NAMES
 
@@ -18,6 +18,7 @@ class ImportedModel:
     """Fitted stages that read the schedule columns and ``orig_dest``, and end in a classifier."""
 
     stages: tuple[Transformer, ...]
+    threshold: float = DELAY_MINUTES
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ImportedModel:

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.functions.flights import DELAYED, ON_TIME, delay_class, is_long_delay, route_key
+from skyhail.functions.flights import (
+    DELAY_MINUTES,
+    DELAYED,
+    ON_TIME,
+    delay_class,
+    is_long_delay,
+    route_key,
+)
 from skyhail.functions.numbers import finite, is_finite
 from skyhail.operators.breakdowns import by_dimension
 from skyhail.operators.ordering import rank_descending, top
@@ -56,10 +63,12 @@ def by_hour(flights: DataFrame) -> DataFrame:
     return flights.groupBy("crsdephour").agg(*totals)
 
 
-def most_long_delays(flights: DataFrame, group: Column | str, count: int) -> DataFrame:
-    """The groups with the most departures delayed by more than 40 minutes."""
-    late = flights.where(is_long_delay("depdelay"))
-    return top(late.groupBy(group).agg(F.count("*").alias("over_40")), count, "over_40")
+def most_long_delays(
+    flights: DataFrame, group: Column | str, count: int, minutes: float = DELAY_MINUTES
+) -> DataFrame:
+    """The groups with the most departures delayed by more than ``minutes``, as in ``over_40``."""
+    late, name = flights.where(is_long_delay("depdelay", minutes)), f"over_{minutes:.0f}"
+    return top(late.groupBy(group).agg(F.count("*").alias(name)), count, name)
 
 
 def most_delayed_destinations(flights: DataFrame, count: int = 3) -> DataFrame:
@@ -67,9 +76,11 @@ def most_delayed_destinations(flights: DataFrame, count: int = 3) -> DataFrame:
     return most_long_delays(flights, "dest", count)
 
 
-def most_delayed_routes(flights: DataFrame, count: int = 5) -> DataFrame:
+def most_delayed_routes(
+    flights: DataFrame, count: int = 5, minutes: float = DELAY_MINUTES
+) -> DataFrame:
     """The routes with the most long delays."""
-    return most_long_delays(flights, route_key().alias("orig_dest"), count)
+    return most_long_delays(flights, route_key().alias("orig_dest"), count, minutes)
 
 
 def longest_delays(flights: DataFrame, count: int = 5) -> DataFrame:
@@ -79,9 +90,9 @@ def longest_delays(flights: DataFrame, count: int = 5) -> DataFrame:
     return top(shown, count, "depdelay")
 
 
-def class_counts(flights: DataFrame, *keys: str) -> DataFrame:
+def class_counts(flights: DataFrame, *keys: str, minutes: float = DELAY_MINUTES) -> DataFrame:
     """The number of flights per delay class, null included, within each group."""
-    classed = flights.groupBy(*keys, delay_class("depdelay").alias("delayed"))
+    classed = flights.groupBy(*keys, delay_class("depdelay", minutes).alias("delayed"))
     return classed.agg(*measures("flight_count"))
 
 

@@ -13,19 +13,27 @@ from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import CrossValidator
 
 from skyhail.functions.flights import route_key
-from skyhail.jobs.classifier import tune_classifier
-from skyhail.ml.features import CATEGORIES, FEATURES, SCHEDULE, CategoryCodes, usable_flights
-from skyhail.ml.forest import LOTS, DelayModel, ForestSettings, TrainingSet, as_vectors
+from skyhail.jobs.classifier import compare_thresholds, tune_classifier
+from skyhail.ml.features import (
+    CATEGORIES,
+    FEATURES,
+    SCHEDULE,
+    CategoryCodes,
+    NumberBins,
+    usable_flights,
+)
+from skyhail.ml.forest import DelayModel, ForestSettings, TrainingSet, as_vectors
 from skyhail.ml.imported import load_classifier
-from skyhail.ml.subforests import with_subforest_probabilities
 from skyhail.ml.tuning import GRID, split_folds, tune
 from skyhail.operators.joins import BROADCAST_LIMIT_SETTING
 from skyhail.plans import classifier
 from skyhail.plans.dataset import table, table_path
 from skyhail.session import session_settings
-from tests.building import flight, flights, frame
+from tests.building import flight, flights, write_table
 from tests.comparing import assert_same_rows, pairwise_roc_area, rows_of
 
+LOTS = 12
+
 # Evening flights are late, except those of one carrier, which is late in the morning instead.
 HISTORY = [
     flight(
@@ -50,7 +58,7 @@ ODD_FLIGHTS = [
 @pytest.fixture(scope="module")
 def training(spark):
     unusable = [*ODD_FLIGHTS[1:], flight(depdelay=-1.0), flight(depdelay=math.nan)]
-    return TrainingSet.of(usable_flights(flights(spark, HISTORY + unusable)))
+    return TrainingSet.of(usable_flights(flights(spark, HISTORY + unusable)), LOTS)
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +86,11 @@ def test_training_rows_follow_the_timetable_and_stand_for_every_usable_flight(tr
     assert rows_of(training.rows.selectExpr("sum(flights)")) == [(len(HISTORY),)]
 
 
+def test_without_lots_every_flight_is_a_row_of_its_own(spark):
+    single = TrainingSet.of(usable_flights(flights(spark, HISTORY * 2)))
+    assert rows_of(single.rows.groupBy("flights").count()) == [(1, 2 * len(HISTORY))]
+
+
 def test_training_needs_a_usable_flight(spark):
     with pytest.raises(ValueError, match="no usable flights"):
         TrainingSet.of(usable_flights(flights(spark, ODD_FLIGHTS[1:])))
@@ -102,7 +115,7 @@ def test_a_missing_model_is_reported(spark, tmp_path):
 
 
 def test_the_order_of_the_flights_does_not_change_the_model(spark, model):
-    again = DelayModel.train(TrainingSet.of(usable_flights(flights(spark, HISTORY[::-1]))))
+    again = DelayModel.train(TrainingSet.of(usable_flights(flights(spark, HISTORY[::-1])), LOTS))
     rows = flights(spark, HISTORY[::20] + ODD_FLIGHTS)
     assert_same_rows(again.score(rows), model.score(rows))
 
@@ -122,26 +135,35 @@ def test_importances_rank_the_features_that_decide(model):
     assert shares[3:] == (0,) * 7 and list(names[3:]) == sorted(names[3:])
 
 
-def test_a_cut_forest_scores_like_one_that_was_fitted_to_that_shape(spark):
+def test_routes_are_split_as_sets_however_many_there_are(spark):
     chance = random.Random(5)
-    points = [[chance.random(), chance.random()] for _ in range(300)]
-    rows = [(float(chance.random() < x * y + 0.2), [x, y]) for x, y in points]
-    vectors = as_vectors(frame(spark, "label double, features array<double>", rows).coalesce(1))
+    late = {(f"Q{a}", f"Q{b}"): chance.random() < 0.5 for a in range(18) for b in range(18)}
+    history = [
+        flight(_id=str(number), origin=origin, dest=dest, depdelay=60.0 * is_late)
+        for (origin, dest), is_late in late.items()
+        for number in range(6)
+    ]
+    trained = DelayModel.train(TrainingSet.of(usable_flights(flights(spark, history))))
+    name, share, _ = trained.feature_importances().first()
+    assert name == "orig_dest" and share > 0.8
 
-    def fit(depth: int):
-        settings = {"maxDepth": depth, "numTrees": 4, "featureSubsetStrategy": "all", "seed": 1}
-        return RandomForestClassifier(**settings).fit(vectors)
 
-    def mean_of(trees) -> list[float]:
-        by_row = zip(*(tree.transform(vectors).collect() for tree in trees), strict=True)
-        return [fmean(vote.probability[1] for vote in votes) for votes in by_row]
+def test_numbers_get_their_bins_whatever_the_categories(spark):
+    history = [flight(dest=f"Q{number}", dist=float(number)) for number in range(400)]
+    rows = TrainingSet.of(usable_flights(flights(spark, history))).rows
+    binned = NumberBins.fit(rows, 4).apply(rows).selectExpr(f"features[{FEATURES.index('dist')}]")
+    sizes = [size for _, size in rows_of(binned.groupBy(binned[0]).count())]
+    assert sizes == pytest.approx([100] * 4, abs=1)
 
-    deep, shallow = fit(6), fit(2)
-    shapes = [ForestSettings(max_depth=6, num_trees=4), ForestSettings(max_depth=2, num_trees=3)]
-    cut = with_subforest_probabilities(deep, vectors, shapes, "p").selectExpr("p[0]", "p[1]")
-    whole, part = zip(*rows_of(cut), strict=True)
-    assert whole == pytest.approx(mean_of(deep.trees))
-    assert part == pytest.approx(mean_of(shallow.trees[:3]))
+
+def test_a_reported_area_is_that_of_fitting_the_setting_on_each_fold(spark, data_dir):
+    sample = TrainingSet.of(usable_flights(table(spark, data_dir, "flights").where("dofw = 1")))
+    small, large = ForestSettings(100, 2, 5, "gini"), ForestSettings(100, 4, 20, "gini")
+    bins, areas = NumberBins.fit(sample.rows, small.max_bins), []
+    for fold in split_folds(sample, 3):
+        scored = fold.rest.binned(bins).fit(small).transform(as_vectors(bins.apply(fold.held_out)))
+        areas.append(pairwise_roc_area([(r.probability[1], r.label) for r in scored.collect()]))
+    assert tune(sample, [small, large]).mean_areas[small] == pytest.approx(fmean(areas), abs=1e-12)
 
 
 def test_every_training_row_is_held_out_exactly_once(training):
@@ -212,6 +234,35 @@ def test_the_tuning_job_reports_what_its_saved_model_does(spark, data_dir, tmp_p
     assert all(report.count() for report in reports.values())
 
 
+def test_each_threshold_gets_its_own_classes_on_one_split(spark, data_dir):
+    usable = usable_flights(table(spark, data_dir, "flights"))
+    delays = [delay for (delay,) in rows_of(usable.select("depdelay"))]
+    rows = sorted(classifier.compare_delay_thresholds_job(spark, data_dir).collect())
+    assert [row[:2] for row in rows] == [(15, 0.25), (40, 0.125), (60, 0.075)]
+    assert len({row.test_delayed + row.test_on_time for row in rows}) == 1
+    for row in rows:
+        assert row.delayed_rows == sum(delay >= row.threshold for delay in delays)
+        assert row.delayed_rows + row.on_time_rows == len(delays)
+        assert row.delayed_rows == row.train_delayed + row.test_delayed
+        expected = row.keep_share * (row.on_time_rows - row.test_on_time)
+        assert abs(row.train_on_time - expected) < 5 * math.sqrt(expected)
+        assert row.auc > 0.55 and 0 < row.accuracy < 1
+
+
+def test_compared_models_are_saved_with_their_thresholds(spark, tmp_path):
+    slightly_late = [flight(_id=str(number), dest="QNEW", depdelay=20.0) for number in range(300)]
+    stored = write_table(flights(spark, HISTORY + slightly_late), tmp_path / "flights")
+    reports = compare_thresholds(spark, stored, str(tmp_path), [15, 50], [1, 0.5])
+    routes = [(15, "QALD_QNEW", 300), (15, "QALD_QBRE", 270), (50, "QALD_QBRE", 270)]
+    assert_same_rows(reports["most_delayed_routes"], routes)
+    for minutes, forecast in [(15, 1.0), (50, 0.0)]:
+        saved = DelayModel.load(spark, str(tmp_path / f"threshold-{minutes}"))
+        assert saved.threshold == minutes
+        assert saved.score(flights(spark, slightly_late[:1])).first().pred_rf == forecast
+    with pytest.raises(ValueError, match="one share"):
+        compare_thresholds(spark, stored, str(tmp_path), [15, 50])
+
+
 def test_a_saved_model_forecasts_another_table_of_the_sample_dataset(spark, data_dir):
     legs = table(spark, data_dir, "flight_legs")
     joined = classifier.score_flights_saved_model(spark, data_dir).join(legs, "id")
