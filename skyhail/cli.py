@@ -30,6 +30,7 @@ COMMANDS: dict[str, Callable[..., Reports | RunningJob]] = {
     "report-forecasts": delays.report_forecasts,
     "tune-classifier": classifier.tune_classifier,
     "train-classifier": classifier.train_classifier,
+    "compare-thresholds": classifier.compare_thresholds,
     "try-arrival-classifier": classifier.try_arrival_classifier,
     "score-flight-table": classifier.score_table,
     "check-delivery": flight_table.check_delivery,
@@ -42,6 +43,7 @@ COMMANDS: dict[str, Callable[..., Reports | RunningJob]] = {
     "measure-network": network.measure_network,
     "search-network": network.search_network,
     "find-itineraries": network.find_itineraries,
+    "count-flyable-itineraries": network.count_flyable_itineraries,
     "find-connections": network.find_connections,
     "find-pattern": network.find_pattern,
     "load-and-compare-ranks": network.load_and_compare_ranks,
@@ -132,6 +134,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         list: {"action": "append", "help": "may be repeated"},
         dict: {"action": _Assignments, "metavar": "NAME=VALUE", "help": "may be repeated"},
     }.get(get_origin(kind) or kind, {"type": kind, "help": "default: %(default)s"})
+    if get_origin(kind) is list:
+        [behaviour["type"]] = get_args(kind)
     flag = "--" + parameter.name.replace("_", "-")
     command.add_argument(flag, default=parameter.default, **behaviour)
 

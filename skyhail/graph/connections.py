@@ -1,7 +1,9 @@
-"""One-stop connections between flights, and routes that lack a way back."""
+"""Connections between flights, and routes that lack a way back."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from skyhail.functions.flights import is_long_delay
 from skyhail.functions.numbers import is_finite
 from skyhail.functions.times import clock_minutes
 from skyhail.graph.network import RouteGraph
-from skyhail.graph.paths import airport
+from skyhail.graph.paths import airport, ways_by_length
 from skyhail.graph.patterns import Hop, match_ids
+from skyhail.operators.joins import expanding_join, fits_broadcast
+from skyhail.operators.lineage import checkpoint
 from skyhail.operators.ordering import first_per_group
 
 # The time that passengers need to change planes.
@@ -93,14 +97,7 @@ def connection_counts(graph: RouteGraph) -> DataFrame:
     counted, not formed: flights are tallied per minute, and each departure meets the running total
     of passengers' arrivals. A window holds at most one row per minute of a day, also at a hub.
     """
-    legs = graph.legs.where(
-        """src != dst AND fldate IS NOT NULL
-           AND crsdeptime BETWEEN 0 AND 2400 AND crsarrtime BETWEEN 0 AND 2400"""
-    )
-    ready = F.when(
-        F.col("crsarrtime") >= F.col("crsdeptime"), clock_minutes("crsarrtime") + CHANGE_MINUTES + 1
-    )
-    events = legs.withColumns({"ready": ready, "leaves": clock_minutes("crsdeptime")}).selectExpr(
+    events = _timed_legs(graph).selectExpr(
         "fldate",
         """stack(2, 'arrival', dst, src, ready, 'departure', src, dst, leaves)
            AS (event, via, other_end, minute)""",
@@ -125,6 +122,37 @@ def connection_counts(graph: RouteGraph) -> DataFrame:
     )
 
 
+def flyable_itineraries(
+    graph: RouteGraph, start: str, max_legs: int, change_minutes: int = CHANGE_MINUTES
+) -> DataFrame:
+    """Every fewest-flights way from ``start`` to another airport, and how often it can be flown.
+
+    Rows hold ``stops``, ``flyable`` and ``flyable_days``. An itinerary is flyable if its flights
+    share a day and every change leaves over ``change_minutes``; only its last flight may land the
+    next day. Itineraries are counted, not formed: per way and day, those so far are tallied by the
+    minute at which they can go on, and each departure meets their running total.
+    """
+    alike = _timed_legs(graph, change_minutes).groupBy("src", "dst", "fldate", "leaves", "ready")
+    timetable = checkpoint(alike.agg(F.count("*").alias("flights")))
+    waiting = F.sum("trips").over(Window.partitionBy("stops", "fldate").orderBy("leaves"))
+    trips, tallies = None, []
+    for ways in ways_by_length(graph, airport(start), max_legs):
+        small = fits_broadcast(ways)
+        flown = expanding_join(timetable, ways.drop("before"), ["src", "dst"], small)
+        if trips is None:
+            flown = flown.withColumn("trips", F.col("flights"))
+        else:
+            arrived = trips.where("ready IS NOT NULL").toDF("before", "fldate", "leaves", "trips")
+            arrived = expanding_join(arrived, ways.select("before", "stops"), ["before"], small)
+            events = flown.unionByName(arrived, allowMissingColumns=True)
+            flown = events.withColumn("trips", waiting * F.col("flights")).where("trips > 0")
+        trips = flown.groupBy("stops", "fldate", "ready").agg(F.sum("trips").alias("trips"))
+        trips = checkpoint(trips)
+        tallies += [trips.drop("ready"), ways.selectExpr("stops", "NULL", "0")]
+    totals = F.sum("trips").alias("flyable"), F.count_distinct("fldate").alias("flyable_days")
+    return reduce(DataFrame.union, tallies).groupBy("stops").agg(*totals)
+
+
 def trips_without_return(graph: RouteGraph) -> DataFrame:
     """Airports (a, b, c) with routes from a to b to c, where c is not a and has no route to it."""
     return match_ids(graph, TRIP_WITHOUT_RETURN).where("a != c").select("a", "b", "c")
@@ -137,6 +165,21 @@ def pairs_without_return(graph: RouteGraph) -> DataFrame:
     return pairs.selectExpr("a", "c", "first.city AS a_city", "last.city AS c_city", "stops")
 
 
+def _timed_legs(graph: RouteGraph, change_minutes: int = CHANGE_MINUTES) -> DataFrame:
+    """Dated legs with the minute at which each ``leaves`` and its passengers are ``ready`` again.
+
+    The passengers of an overnight flight are never ready on its day.
+    """
+    legs = graph.legs.where(
+        """src != dst AND fldate IS NOT NULL
+           AND crsdeptime BETWEEN 0 AND 2400 AND crsarrtime BETWEEN 0 AND 2400"""
+    )
+    ready = F.when(
+        F.col("crsarrtime") >= F.col("crsdeptime"), clock_minutes("crsarrtime") + change_minutes + 1
+    )
+    return legs.withColumns({"ready": ready, "leaves": clock_minutes("crsdeptime")})
+
+
 def _same_day_pairs(graph: RouteGraph, start: str, goal: str, **conditions) -> DataFrame:
     hops = [
         Hop("start", "via", "first", where=F.col("src") == start),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.graph.iteration import iterate, with_own_links
 from skyhail.graph.network import RouteGraph
-from skyhail.operators.joins import lookup_join
+from skyhail.operators.joins import lookup_join, repeated_join
+from skyhail.operators.lineage import checkpoint
 
 # The chance of jumping to a random airport, and the usual number of iterations.
 RESET_PROBABILITY = 0.15
@@ -17,6 +19,9 @@ ITERATIONS = 10
 # terms, and within twice that after scaling. This value keeps the error below 1.5%.
 SETTLED_TOLERANCE = 0.001
 
+# Without a tolerance to test, this many steps run as one Spark query.
+STEPS_PER_CHECKPOINT = 5
+
 
 def transition_weights(graph: RouteGraph) -> DataFrame:
     """Per route: each flight's share, and the route's share, of the departures from its origin."""
@@ -46,17 +51,20 @@ def pagerank(
         raise ValueError("reset must be above 0 and at most 1")
     if not (iterations >= 1 if iterations is not None else tolerance and tolerance > 0):
         raise ValueError("give at least one iteration, or else a positive tolerance")
-    links = with_own_links(graph, transition_weights(graph).select("src", "dst", "route_weight"))
+    # A link from each vertex to itself carries it to the next step, even if no flight leads there.
+    own = graph.vertices.selectExpr("id AS src", "id AS dst", "double(NULL) AS route_weight")
+    links = checkpoint(transition_weights(graph).select(*own.columns).union(own))
     next_rank = F.expr(f"{reset!r}D + {1 - reset!r}D * coalesce(sum(rank * route_weight), 0)")
-    measures = [next_rank.alias("rank"), F.expr("max(IF(is_own, rank, NULL)) AS previous")]
-
-    def step(ranks: DataFrame, _: int) -> DataFrame:
-        passed_on = ranks.join(links, F.expr("id = src"))
-        return passed_on.groupBy(F.expr("dst AS id")).agg(*measures)
+    previous = F.expr("max(IF(route_weight IS NULL, rank, NULL)) AS previous")
 
     ranks = graph.vertices.selectExpr("id", "1D AS rank")
-    for _, ranks in iterate(ranks, step, iterations):
-        if tolerance and ranks.where(F.expr("abs(rank - previous)") > tolerance).isEmpty():
-            break
+    with repeated_join(links, ["src"], graph.routes_are_small and graph.vertices_are_small) as join:
+        for done in count(1) if iterations is None else range(1, iterations + 1):
+            passed_on = join(ranks.selectExpr("id AS src", "rank"))
+            ranks = passed_on.groupBy(F.expr("dst AS id")).agg(next_rank.alias("rank"), previous)
+            if tolerance or done % STEPS_PER_CHECKPOINT == 0 or done == iterations:
+                ranks = checkpoint(ranks)
+            if tolerance and ranks.where(F.expr("abs(rank - previous)") > tolerance).isEmpty():
+                break
     [(mean_rank,)] = ranks.agg(F.avg("rank")).collect()
     return ranks.select("id", (F.col("rank") / (mean_rank or 1.0)).alias("pagerank"))

@@ -7,14 +7,14 @@ multiplying. Flights are joined in last, and only when they are asked for.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.graph.iteration import iterate, with_own_links
 from skyhail.graph.network import RouteGraph
-from skyhail.operators.joins import expanding_join, lookup_join
+from skyhail.operators.joins import expanding_join, lookup_join, repeated_join
 from skyhail.operators.lineage import checkpoint
 from skyhail.operators.ordering import first_per_group
 
@@ -32,7 +32,7 @@ def hops_to_landmarks(graph: RouteGraph, landmarks: Sequence[str]) -> DataFrame:
     Landmarks that are no vertices are ignored.
     """
     goals = graph.vertices.where(F.col("id").isin(list(landmarks)))
-    *_, reached = _distances(graph, goals.selectExpr("id", "id AS landmark"))
+    reached = _distances(graph, goals.selectExpr("id", "id AS landmark"))
     id_type = graph.vertices.schema["id"].dataType.simpleString()
     known = F.lit([row.id for row in goals.select("id").collect()]).cast(f"array<{id_type}>")
     pairs = graph.vertices.select("id", F.explode(known).alias("landmark"))
@@ -52,21 +52,19 @@ def shortest_ways(
     """All shortest sequences of airports from a ``start`` vertex to a ``goal`` vertex.
 
     Both are conditions on the vertices. Rows hold ``stops``, ``legs`` and ``itineraries``, the
-    number of ways to pick a flight for every step (null beyond 64 bits). There are no rows if the
-    shortest way needs more than ``max_legs``.
+    number of ways to pick a flight for every step; reading one beyond 64 bits is an error. There
+    are no rows if the shortest way needs more than ``max_legs``.
     """
     if max_legs < 1:
         raise ValueError("max_legs must be at least 1")
     goals = graph.vertices.where(goal).selectExpr("id", "0 AS landmark")
-    for reached in _distances(graph, goals, max_legs):
-        starts = graph.ending_at(reached, "id", start)
-        [(legs,)] = starts.agg(F.min("hops")).collect()
-        if legs is not None:
-            break
-
-    ways = starts.where(F.col("hops") == legs).selectExpr(
-        "array(id) AS stops", "id AS src", "1L AS itineraries"
-    )
+
+    def starts_in(reached: DataFrame) -> DataFrame:
+        return graph.ending_at(reached, "id", start)
+
+    reached = _distances(graph, goals, max_legs, until=lambda new: not starts_in(new).isEmpty())
+    [(legs,)] = starts_in(reached).agg(F.min("hops")).collect()
+    ways = starts_in(reached).selectExpr("array(id) AS stops", "id AS src", "1L AS itineraries")
     for remaining in reversed(range(legs or 0)):
         closer = reached.where(F.col("hops") == remaining).selectExpr("id AS dst")
         steps = lookup_join(graph.routes, closer, ["dst"], "left_semi", graph.vertices_are_small)
@@ -78,7 +76,29 @@ def shortest_ways(
         if remaining and not graph.routes_are_small:
             # A salted join reads its input twice.
             ways = checkpoint(ways)
-    return ways.selectExpr("stops", "size(stops) - 1 AS legs", "itineraries")
+    too_many = "raise_error('more itineraries than 64 bits can count: ' || string(stops))"
+    counted = f"coalesce(itineraries, {too_many}) AS itineraries"
+    return ways.selectExpr("stops", "size(stops) - 1 AS legs", counted)
+
+
+def ways_by_length(graph: RouteGraph, start: Column | str, max_legs: int) -> Iterator[DataFrame]:
+    """The shortest sequences of airports from ``start`` to all others: of one leg, two, and so on.
+
+    Rows hold the ``stops``, those ``before`` the last, and the last step's ``src`` and ``dst``.
+    """
+    if max_legs < 1:
+        raise ValueError("max_legs must be at least 1")
+    ways = graph.vertices.where(start).selectExpr("array(id) AS stops", "id AS dst")
+    visited = ways.select("dst")
+    for _ in range(max_legs):
+        steps = lookup_join(graph.routes, visited, ["dst"], "left_anti", graph.vertices_are_small)
+        ends = ways.selectExpr("stops AS before", "dst AS src")
+        longer = expanding_join(ends, steps.select("src", "dst"), ["src"], graph.routes_are_small)
+        ways = checkpoint(longer.withColumn("stops", F.array_append("before", F.col("dst"))))
+        yield ways
+        if ways.isEmpty():
+            return
+        visited = visited.union(ways.select("dst").distinct())
 
 
 def itineraries(graph: RouteGraph, ways: DataFrame, limit: int | None = None) -> DataFrame:
@@ -113,20 +133,22 @@ def itineraries(graph: RouteGraph, ways: DataFrame, limit: int | None = None) ->
 
 
 def _distances(
-    graph: RouteGraph, goals: DataFrame, max_hops: int | None = None
-) -> Iterator[DataFrame]:
-    """Search backwards from rows of (id, landmark); yield the (id, landmark, hops) found so far.
+    graph: RouteGraph,
+    goals: DataFrame,
+    max_hops: int | None = None,
+    until: Callable[[DataFrame], bool] = lambda frontier: False,
+) -> DataFrame:
+    """Search backwards from rows of (id, landmark), for all the (id, landmark, hops) found.
 
-    In each step only the vertices that the last one discovered notify their predecessors.
+    In each step only the frontier, the vertices that the last one discovered, meets the routes.
     """
-    links = with_own_links(graph, graph.routes.select("src", "dst"))
-
-    def step(reached: DataFrame, done: int) -> DataFrame:
-        notified = reached.join(links, F.expr(f"id = dst AND (is_own OR hops = {done})"))
-        fewest = F.expr("min(IF(is_own, hops, hops + 1)) AS hops")
-        return notified.groupBy(F.expr("src AS id"), "landmark").agg(fewest)
-
-    for done, reached in iterate(goals.withColumn("hops", F.lit(0)), step, max_hops):
-        yield reached
-        if done == max_hops or reached.where(F.col("hops") == done).isEmpty():
-            return
+    reached, links = goals.withColumn("hops", F.lit(0)), graph.routes.select("src", "dst")
+    with repeated_join(links, ["dst"], graph.routes_are_small) as join:
+        for hops in count() if max_hops is None else range(max_hops):
+            frontier = reached.where(F.col("hops") == hops)
+            if frontier.isEmpty() or until(frontier):
+                break
+            notified = join(frontier.withColumnRenamed("id", "dst"))
+            offers = reached.union(notified.selectExpr("src", "landmark", "hops + 1"))
+            reached = checkpoint(offers.groupBy("id", "landmark").agg(F.min("hops").alias("hops")))
+    return reached

@@ -47,22 +47,20 @@ def find(
     where: Mapping[str, Condition] | None = None,
     same: Sequence[str] = (),
     having: Condition | None = None,
+    among: Condition | None = None,
 ) -> DataFrame:
     """All matches of a pattern, with one struct column per vertex and per named hop.
 
     ``where`` holds conditions on single vertices or named hops, by name; they apply before any
-    join. All hops of a match agree in the edge columns ``same``, which become join keys.
-    ``having`` may relate any of the result's columns. Different names may match the same vertex.
+    join. All hops of a match agree in the edge columns ``same``, which become join keys. ``among``
+    relates the ids of vertices, as in ``a != c``, and applies before flights are joined. ``having``
+    may relate any of the result's columns. Different names may match the same vertex.
     """
     hops = hops_of(pattern) if isinstance(pattern, str) else list(pattern)
-    matches = match_ids(graph, hops, where, same)
-    for vertex in _vertex_names(hops):
-        if not graph.vertices_are_small:
-            matches = checkpoint(matches)
-        matches = graph.with_vertex(matches.withColumnRenamed(vertex, "_id"), "_id", vertex)
-        matches = matches.drop("_id")
+    matches = match_ids(graph, hops, where, same, among, with_vertices=True)
+    vertices = {name: F.col(_entry(name)) for name in _vertex_names(hops)}
     names = dict.fromkeys(name for hop in hops for name in (hop.src, hop.name, hop.dst) if name)
-    matches = matches.select(*names)
+    matches = matches.withColumns(vertices).select(*names)
     return matches if having is None else matches.where(having)
 
 
@@ -71,33 +69,62 @@ def match_ids(
     hops: Sequence[Hop],
     where: Mapping[str, Condition] | None = None,
     same: Sequence[str] = (),
+    among: Condition | None = None,
+    with_vertices: bool = False,
 ) -> DataFrame:
     """Like ``find``, but each vertex column holds only the id.
 
     Hops are joined in the order given, so each must share a vertex with those before it, and a
-    forbidden hop both. Joins that multiply rows are spread out, so no task gets a whole hub.
+    forbidden hop both. Whatever can rule a match out is solved first, on distinct airports and
+    ``same`` values; the flights of named hops multiply only what is left. Joins that multiply rows
+    are spread out, so no task gets a whole hub.
     """
     where = where or {}
     _check(hops, where)
-    shared = [f"_same_{column}" for column in same]
-    matches = _candidates(graph, hops[0], where, same)
-    for earlier_joins, hop in enumerate(hops[1:]):
+    flights_last = among is not None or not all(hop.name for hop in hops)
+    matches, postponed = None, []
+    for number, hop in enumerate(hops):
         candidates = _candidates(graph, hop, where, same)
-        on = [name for name in candidates.columns if name in matches.columns]
-        if _needs_flights(hop, same):
-            small = not hop.name and fits_broadcast(candidates)
+        if hop.name and flights_last:
+            postponed.append(candidates)
+            candidates = checkpoint(candidates.drop(hop.name).distinct())
+        new = [name for name in _vertex_names([hop]) if name not in _vertex_names(hops[:number])]
+        for vertex in new if with_vertices else []:
+            candidates = graph.with_vertex(candidates, vertex, _entry(vertex))
+        if matches is None:
+            matches = candidates
+            continue
+        if _needs_flights(hop, same) or with_vertices:
+            small = hop.name not in candidates.columns and fits_broadcast(candidates)
         else:
             small = graph.routes_are_small
-        if earlier_joins and not small:
-            # A salted join reads its input twice, which would repeat all earlier joins.
-            matches = checkpoint(matches)
-        if hop.forbidden:
-            matches = lookup_join(matches, candidates, on, "left_anti", small)
-        elif on == candidates.columns:
-            matches = lookup_join(matches, candidates, on, "left_semi", small)
-        else:
-            matches = expanding_join(matches, candidates, on, small)
-    return matches.drop(*shared)
+        matches = _joined(matches, candidates, small, hop.forbidden, is_costly=number > 1)
+    if among is not None:
+        matches = matches.where(among)
+    for flights in postponed:
+        matches = _joined(matches, flights, fits_broadcast(flights))
+    return matches.drop(*(f"_same_{column}" for column in same))
+
+
+def _joined(
+    matches: DataFrame,
+    candidates: DataFrame,
+    small: bool,
+    forbidden: bool = False,
+    is_costly: bool = True,
+) -> DataFrame:
+    if is_costly and not small:
+        # A salted join reads its input twice, which would repeat all earlier joins.
+        matches = checkpoint(matches)
+    on = [name for name in candidates.columns if name in matches.columns]
+    if on == candidates.columns:
+        return lookup_join(matches, candidates, on, "anti" if forbidden else "semi", small)
+    return expanding_join(matches, candidates, on, small)
+
+
+def _entry(vertex: str) -> str:
+    """The column that carries a whole vertex beside its id."""
+    return f"_vertex_{vertex}"
 
 
 def _needs_flights(hop: Hop, same: Sequence[str]) -> bool:

@@ -165,6 +165,32 @@ def itinerary_reports(
     return Reports(ways=lambda: ways.select(path, "legs", "itineraries"), flights=flights)
 
 
+def count_flyable_itineraries(
+    spark: SparkSession,
+    table_path: str,
+    airports_path: str,
+    start: str,
+    avoid_carrier: str | None = None,
+    max_legs: int = 3,
+    change_minutes: int = connections.CHANGE_MINUTES,
+) -> Reports:
+    """Find the fewest-flights ways from one airport to all others, and count the flyable trips.
+
+    A trip is flyable if it stays within one day and leaves over ``change_minutes`` at every stop.
+    """
+    graph = open_graph(spark, table_path, airports_path, avoid_carrier)
+    ways = connections.flyable_itineraries(graph, start, max_legs, change_minutes)
+    return Reports(
+        ways=lambda: ways.selectExpr(
+            "element_at(stops, -1) AS to_id",
+            "array_join(stops, '>') AS path",
+            "size(stops) - 1 AS legs",
+            "flyable",
+            "flyable_days",
+        )
+    )
+
+
 def find_connections(
     spark: SparkSession,
     table_path: str,
@@ -192,14 +218,16 @@ def find_pattern(
     where: dict[str, str] | None = None,
     same: list[str] | None = None,
     having: str | None = None,
+    among: str | None = None,
 ) -> Reports:
     """Find all matches of a pattern of flights, such as "(a)-[out]->(b); !(b)-[]->(a)".
 
     ``where`` holds SQL conditions on single airports or flights by name, ``same`` the flight
-    columns in which all flights of a match agree, and ``having`` a condition on a whole match.
+    columns in which all flights of a match agree, ``among`` a condition on its airport codes, such
+    as "a != b", and ``having`` a condition on a whole match.
     """
     graph = open_graph(spark, table_path, airports_path)
-    return Reports(matches=lambda: patterns.find(graph, pattern, where, same or (), having))
+    return Reports(matches=lambda: patterns.find(graph, pattern, where, same or (), having, among))
 
 
 def load_and_compare_ranks(

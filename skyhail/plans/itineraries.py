@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyhail.functions.flights import is_long_delay
 from skyhail.graph import connections, patterns
 from skyhail.graph.network import RouteGraph
-from skyhail.jobs.network import itinerary_reports, search_network
+from skyhail.jobs.network import count_flyable_itineraries, itinerary_reports, search_network
 from skyhail.plans.dataset import schedule_graph, table_path
 from skyhail.session import map_concurrently
 
@@ -82,6 +82,12 @@ def shortest_itineraries_without_carrier(spark: SparkSession, data_dir: str) ->
     return itinerary_reports(graph, START, FAR_GOAL, 3, LISTED_ITINERARIES)["ways"]
 
 
+def flyable_itineraries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest-flights ways to every airport without one carrier, and their flyable trips."""
+    legs, airports = table_path(data_dir, "flight_legs"), table_path(data_dir, "airports")
+    return count_flyable_itineraries(spark, legs, airports, START, AVOIDED_CARRIER)["ways"]
+
+
 def path_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late flights whose passengers could fly on that day to a place with no direct flight.
 
@@ -92,7 +98,7 @@ def path_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "(home)-[late]->(stop); (stop)-[]->(onward); !(home)-[]->(onward)",
         where={"late": is_long_delay("arrdelay")},
         same=["fldate"],
-        having="home.id != onward.id",
+        among="home != onward",
     )
     return matches.selectExpr(
         "late.id AS late_id",

@@ -112,6 +112,32 @@ SHORTEST_ITINERARY_FLIGHTS = f"""
                  generate_subscripts(ids, 1)::INTEGER AS leg FROM listed)
     JOIN legs ON id = flight"""
 
+FLYABLE_ITINERARY_COUNTS = f"""
+    WITH RECURSIVE {_LEGS_WITHOUT_CARRIER}, {_ROUTES},
+    walks (stops) AS (
+        SELECT ['QLUM']
+        UNION ALL
+        SELECT list_append(stops, dst) FROM walks JOIN routes ON src = stops[-1]
+        WHERE len(stops) <= 3),
+    ways AS (
+        SELECT stops FROM walks
+        QUALIFY len(stops) = min(len(stops)) OVER (PARTITION BY stops[-1]) AND len(stops) > 1),
+    timed AS (
+        SELECT * FROM legs WHERE fldate IS NOT NULL
+          AND crsdeptime BETWEEN 0 AND 2400 AND crsarrtime BETWEEN 0 AND 2400),
+    trips (stops, flown, day, left_at, landed_at) AS (
+        SELECT stops, 1, fldate, crsdeptime, crsarrtime
+        FROM ways JOIN timed ON src = stops[1] AND dst = stops[2]
+        UNION ALL
+        SELECT stops, flown + 1, day, crsdeptime, crsarrtime
+        FROM trips JOIN timed ON src = stops[flown + 1] AND dst = stops[flown + 2] AND fldate = day
+        WHERE landed_at >= left_at AND {_minutes("crsdeptime")} > {_minutes("landed_at")} + 60)
+    SELECT stops[-1] AS to_id, array_to_string(stops, '>') AS path,
+           (len(stops) - 1)::INTEGER AS legs, count(day) AS flyable,
+           count(DISTINCT day) AS flyable_days
+    FROM ways LEFT JOIN (SELECT * FROM trips WHERE flown = len(stops) - 1) USING (stops)
+    GROUP BY stops"""
+
 ONWARD_TRIPS_AFTER_LATE_FLIGHTS = f"""
     WITH {_LEGS}, served AS MATERIALIZED (SELECT DISTINCT src, dst, fldate FROM legs)
     SELECT x.id AS late_id, x.fldate, x.arrdelay, x.src AS home, x.dst AS stop, y.dst AS onward,

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from skyhail.cli import COMMANDS, main
+from skyhail.cli import COMMANDS, build_parser, main
 from skyhail.sources.tables import open_table
 from tests.building import flight_json, write_centers, write_text
 from tests.comparing import assert_same_rows, rows_of
@@ -42,7 +42,7 @@ def files(tmp_path_factory):
     airports = [{"id": code, "City": f"{code}ton"} for code in "ABCC"]
     write_text(folder / "airports.json", map(json.dumps, airports))
     pickups = [f"2031-03-01 1{n % 2}:00:00,{10 + n % 5},{20 + n / 50},D{n % 3}" for n in range(40)]
-    write_text(folder / "pickups.csv", ["dt,lat,lon,base", *pickups, "not a pickup"])
+    write_text(folder / "pickups.csv", ["dt,lat,lon,base", *pickups, "sometime,n/a,20,D9"])
     return folder
 
 
@@ -59,6 +59,12 @@ def test_every_command_explains_itself(command, capsys):
     assert stop.value.code == 0 and command in capsys.readouterr().out
 
 
+def test_repeated_options_keep_their_types():
+    options = ["--threshold", "15", "--keep-share", "0.25", "--threshold", "60"]
+    parsed = build_parser().parse_args(["compare-thresholds", "flights", "models", *options])
+    assert (parsed.threshold, parsed.keep_share) == ([15, 60], [0.25])
+
+
 def test_the_delay_report_prints_everything_and_leaves_a_view(spark, files, capsys):
     main(["report-delays", str(files / "flights"), "--view", "reported", "--cached"])
     printed = capsys.readouterr().out
@@ -78,6 +84,13 @@ def test_loading_in_several_runs_or_twice_gives_the_same_table(spark, run, files
     assert rows_of(found.select("id")) == [("ab",)]
 
 
+def test_rejects_outlast_later_loads_and_are_not_doubled(spark, run, files, tmp_path):
+    for name in ("1.json", "2.json", "1.json"):
+        run("load-delivery", files / "flights" / name, tmp_path / "table")
+        rejected = open_table(spark, str(tmp_path / "table" / "_rejected"))
+        assert rows_of(rejected.select("line_no", "line_text")) == [(3, FIRST_FILE[2])]
+
+
 def test_a_delivery_can_be_checked_without_loading_it(run, files, flight_table):
     reports = run("check-delivery", files / "flights", flight_table)
     assert_same_rows(reports["effects"].drop("file_name"), [(3, 1, 0, 2, 1), (2, 0, 0, 2, 2)])
@@ -157,7 +170,8 @@ def test_a_keyed_table_is_scored_with_a_saved_model(run, flight_table, evening_m
 
 def test_clustering_pickup_files_reports_on_the_training_part(run, files, tmp_path):
     reports = run("cluster-pickup-files", files / "pickups.csv", tmp_path)
-    assert [reports[name].count() for name in ("pickups", "bases", "centers")] == [40, 3, 10]
+    assert [reports[name].count() for name in ("pickups", "centers")] == [40, 10]
+    assert_same_rows(reports["bases"], [("D0",), ("D1",), ("D2",), ("D9",)])
     trained = reports["pickups"].where("split = 'train'").count()
     for name in ("by_cluster", "by_cluster_and_base", "by_hour", "by_hour_and_cluster"):
         assert rows_of(reports[name].selectExpr("sum(pickup_count)")) == [(trained,)]
@@ -167,9 +181,10 @@ def test_pickups_go_from_files_through_a_topic_into_a_report(spark, run, files,
     topic, table = str(tmp_path / "topic"), str(tmp_path / "table")
     model = write_centers(spark, tmp_path)
     for _ in range(2):
-        run("publish-pickups", files / "pickups.csv", topic, "--distinct-times")
+        run("publish-pickups", files / "pickups.csv", topic)
     main(["stream-cluster-into-table", topic, model, table, "--max-bytes", "1"])
     assert run("inspect-topic", topic, "--first", 100)["earliest"].count() == 82
     reports = run("report-pickups", table)
     assert reports["counts"].where("report = 'all'").first().pickup_count == 80
     assert_same_rows(reports["first_cluster_hours"], [(10, 0, 22), (11, 0, 20)])
+    assert_same_rows(reports["by_hour"], [(10, 40), (11, 40)])

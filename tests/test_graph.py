@@ -3,19 +3,23 @@
 import math
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from skyhail.graph import paths, patterns
+from skyhail.graph import connections, paths, patterns
 from skyhail.graph.network import RouteGraph
 from skyhail.graph.pagerank import SETTLED_TOLERANCE, pagerank
 from skyhail.graph.triangles import open_trip_counts, triangle_counts
+from skyhail.operators.joins import repeated_join
 from skyhail.schemas import SchemaMismatch
 from tests.building import frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 VERTICES = "abcdefghij"
 _chance = random.Random(11)
@@ -146,6 +150,83 @@ def test_itineraries_are_all_choices_of_one_flight_per_step(spark, limit):
     assert_same_rows(found, expected[:limit])
 
 
+def test_an_itinerary_count_never_turns_null(spark):
+    routes = [(src, dst, 3_000_000) for src, dst in pairwise("abcd")]
+    edges = frame(spark, "src string, dst string, flights bigint", routes)
+    graph = RouteGraph(frame(spark, "id string", [(one,) for one in "abcd"]), edges, "flights")
+    assert paths.shortest_ways(graph, "id = 'a'", "id = 'c'").first().itineraries == 9 * 10**12
+    with pytest.raises(SparkRuntimeException, match="more itineraries than 64 bits"):
+        paths.shortest_ways(graph, "id = 'a'", "id = 'd'").collect()
+
+
+@pytest.mark.parametrize(
+    ("module", "loop", "frontiers"),
+    [
+        ("paths", lambda graph: paths.hops_to_landmarks(graph, ["s0"]), [1, 1, 399]),
+        ("pagerank", lambda graph: pagerank(graph, iterations=1), [401]),
+    ],
+)
+def test_a_loop_joins_only_its_frontier_and_spreads_the_hub(
+    spark, on_eight_tasks, module, loop, frontiers
+):
+    spokes = [f"s{number}" for number in range(400)]
+    edges = [(None, *ends, 0) for spoke in spokes for ends in (("hub", spoke), (spoke, "hub"))]
+    graph, sent, hub_rows = graph_of(spark, ["hub", *spokes], edges), [], Counter()
+
+    @contextmanager
+    def watched_join(links, on, small):
+        def watch(rows):
+            sent.append(rows.count())
+            placed = join(rows).select(*on, F.spark_partition_id())
+            hub_rows.update(task for end, task in rows_of(placed) if end == "hub")
+            return join(rows)
+
+        with repeated_join(links, on, small) as join:
+            yield watch
+
+    with patch(f"skyhail.graph.{module}.repeated_join", watched_join):
+        loop(graph)
+    assert sent == frontiers
+    assert max(hub_rows.values()) < 0.6 * hub_rows.total()
+
+
+def test_flyable_itineraries_equal_trying_every_choice_of_flights(spark, at_any_size):
+    chance, times = random.Random(2), [0, 100, 200, 201, 559, 700, 1015, 1130, 1500, 2000, 2400]
+    legs = [
+        (*route, chance.choice(["day", "day", "night", None]), *chance.choices([*times, 2500], k=2))
+        for route in ["ab", "ac", "bd", "cd", "de", "ef", "ba", "bb", "bc"] * 50
+    ] + [("a", "g", None, 100, 200)]
+    graph = RouteGraph(
+        frame(spark, "id string", [(one,) for one in VERTICES]),
+        frame(spark, "src string, dst string, fldate string, crsdeptime int, crsarrtime int", legs),
+    )
+
+    def connects(one: tuple, other: tuple) -> bool:
+        landed, leaves = (time // 100 * 60 + time % 100 for time in (one[4], other[3]))
+        return one[2] == other[2] and one[4] >= one[3] and leaves > landed + 60
+
+    usable, expected = [leg for leg in legs if leg[2] and max(leg[3:]) <= 2400], []
+    for way in ("ab", "ac", "ag", "abd", "acd", "abde", "acde"):
+        choices = product(*([leg for leg in usable if leg[:2] == step] for step in pairwise(way)))
+        days = [trip[0][2] for trip in choices if all(map(connects, trip, trip[1:]))]
+        expected.append((list(way), len(days), len(set(days))))
+    assert expected[-1][1] and not expected[2][1]
+    assert_same_rows(connections.flyable_itineraries(graph, "a", 3), expected)
+    assert not rows_of(connections.flyable_itineraries(graph, "unknown", 3))
+
+
+def test_forbidden_hops_and_id_conditions_apply_before_flights_multiply(graph):
+    matches = patterns.find(graph, "(a)-[x]->(b); (b)-[]->(c); !(a)-[]->(c)", among="a != c")
+    joins = [line for line in plan_of(matches).splitlines() if "Join" in line]
+    assert "Inner" in joins[0] and "LeftAnti" in joins[1] and "NOT (a#" in joins[2]
+    expected = [
+        (x, c)
+        for (x, a, b, _), c in product(LEGS, VERTICES)
+        if (b, c) in ROUTES and (a, c) not in ROUTES and a != c
+    ]
+    assert_same_rows(matches.selectExpr("x.id AS x", "c.id AS c"), expected)
+
+
 def test_a_pattern_of_one_named_hop_gives_the_triplets(graph):
     assert_same_rows(patterns.find(graph, "(a)-[e]->(b)"), graph.triplets())
 

@@ -80,6 +80,7 @@ STATED_QUERIES = {
     itineraries.shortest_itineraries: itineraries_sql.SHORTEST_WAYS,
     itineraries.shortest_itinerary_flights: itineraries_sql.SHORTEST_ITINERARY_FLIGHTS,
     itineraries.shortest_itineraries_without_carrier: itineraries_sql.SHORTEST_WAYS_WITHOUT_CARRIER,
+    itineraries.flyable_itineraries_job: itineraries_sql.FLYABLE_ITINERARY_COUNTS,
     itineraries.path_pattern_search: itineraries_sql.ONWARD_TRIPS_AFTER_LATE_FLIGHTS,
     pickups.pickup_bases: pickups_sql.BASES,
     pickups.assign_pickup_clusters: pickups_sql.PICKUPS_WITH_CLUSTER,
