@@ -25,7 +25,9 @@ from skyhail.plans.named import run_query
 from skyhail.session import build_session
 from skyhail.streaming.running import Pace, RunningJob
 
-COMMANDS: dict[str, Callable[..., Reports | RunningJob]] = {
+Commands = dict[str, Callable[..., Reports | RunningJob]]
+
+COMMANDS: Commands = {
     "report-delays": delays.report_delays,
     "report-forecasts": delays.report_forecasts,
     "tune-classifier": classifier.tune_classifier,
@@ -72,12 +74,12 @@ COMMANDS: dict[str, Callable[..., Reports | RunningJob]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Commands = COMMANDS, program: str = "skyhail") -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="skyhail", description="Flight and ride analytics.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -92,18 +94,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Commands = COMMANDS, program: str = "skyhail"
+) -> None:
     """Run one job: print or save the reports of a batch job, or wait for a stream job."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs, program).parse_args(argv))
     name = arguments.pop("command")
-    spark = build_session(f"skyhail {name}", arguments.pop("master"))
+    spark = build_session(f"{program} {name}", arguments.pop("master"))
     if "interval" in arguments:
         pace = Pace(**{option.name: arguments.pop(option.name) for option in fields(Pace)})
-        COMMANDS[name](spark, **arguments, pace=pace).wait()
+        jobs[name](spark, **arguments, pace=pace).wait()
         return
 
     reports_path, rows = arguments.pop("reports"), arguments.pop("rows")
-    reports = COMMANDS[name](spark, **arguments)
+    reports = jobs[name](spark, **arguments)
     if reports_path:
         reports.save(reports_path)
     else:

@@ -16,7 +16,6 @@ from skyhail.sources.keyed import KeyedTable, Layout
 from skyhail.sources.lines import read_lines
 from skyhail.sources.partitioned import write_partitioned
 from skyhail.sources.tables import read_table
-from skyhail.sources.versions import VersionedFolder
 
 FLIGHT_TABLE = Layout(LEG, key=("id",))
 QUARANTINE = Layout(REJECTED_LINE, key=("file_name", "line_no", "line_text"))
