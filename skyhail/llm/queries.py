@@ -39,8 +39,6 @@ SOURCE_WEIGHTS = (
     | {f"src{number}": 4 for number in range(10, 20)}
 )
 
-SHARDS = 24
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a dataset folder."""
@@ -130,7 +128,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     Under this law a document's shard depends on the others, so ``grown_shard`` is null.
     """
     records = sharding.measure_records(table(spark, data_dir, "documents"))
-    slot_map = sharding.rebalance(records, folders.work_folder(spark, "slot-map"), SHARDS)
+    slot_map = sharding.rebalance(records, folders.work_folder(spark, "slot-map"), sharding.SHARDS)
     return sharding.assign_shards(records, slot_map).select(
         "doc_id",
         "size",

@@ -18,6 +18,7 @@ from skyhail.llm.columns import integer_array, text_or_empty, whole_row
 from skyhail.operators.lineage import stage
 from skyhail.sources.versions import VersionedFolder
 
+SHARDS = 24
 VIRTUAL_SLOTS = 8192
 # What a record takes beside its text.
 RECORD_BYTES = 8
