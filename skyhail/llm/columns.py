@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import string
+import struct
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,9 +55,17 @@ def indexes_below(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def integer_array(values: Iterable[int]) -> Column:
-    """A long constant array of bigints, sent to Spark as one literal rather than item by item."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def integer_array(values: Sequence[int]) -> Column:
+    """A long array of bigints as one literal, sent to the JVM whole rather than item by item.
+
+    An expression that builds the array would not do: on a table in memory, Spark evaluates it for
+    every lookup before it gets to fold constants.
+    """
+    gateway = SparkSession.active().sparkContext._gateway
+    longs = gateway.new_array(gateway.jvm.long, len(values))
+    packed = gateway.jvm.java.nio.ByteBuffer.wrap(struct.pack(f">{len(values)}q", *values))
+    packed.asLongBuffer().get(longs)
+    return F.lit(longs)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
