@@ -170,6 +170,8 @@ def _ranked(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Add each row's ``rank`` by lot within its source, which is spread over all tasks."""
     so_far = F.sum("count").over(Window.partitionBy("source").orderBy("bucket"))
     starts = counts.select("source", "bucket", (so_far - F.col("count")).alias("start"))
-    place = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("lot"))
+    # Rows with one id go by their content, so that a retried task ranks them the same way.
+    order = "lot", F.xxhash64(F.col("row").cast("string"))
+    place = F.row_number().over(Window.partitionBy("source", "bucket").orderBy(*order))
     placed = lookup_join(rows.withColumn("place", place), starts, ["source", "bucket"], "left")
     return placed.select("row", "source", (F.col("start") + F.col("place") - 1).alias("rank"))
