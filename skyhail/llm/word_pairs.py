@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from skyhail.llm.batches import Words, run_starts, text_slices
 from skyhail.llm.hashing import scramble
+from skyhail.operators.lineage import stage
 from skyhail.session import shuffle_tasks
 
 RANKED_WORDS = 1 << 19
@@ -80,17 +81,19 @@ class PairDealer:
         ranked_words: int = RANKED_WORDS,
         fan_out: int = FAN_OUT,
     ) -> PairDealer:
-        """Count all words, and broadcast the hashes of the ``ranked_words`` most frequent."""
+        """Count all words, and broadcast the hashes of at most ``ranked_words`` frequent ones."""
         spark = texts.sparkSession
         counts = texts.select("text").mapInArrow(_count_words, "hash long, count long")
-        # The null hash carries the total, which sorts first.
-        totals = counts.groupBy("hash").agg(F.sum("count").alias("count"))
-        top = totals.orderBy(F.desc("count"), "hash").limit(ranked_words + 1).toArrow()
-        tokens = top["count"][0].as_py() if len(top) else 0
-        hashes = top["hash"].drop_null().to_numpy()
-        order = np.argsort(hashes)
+        counts = stage(counts.groupBy("hash").agg(F.sum("count").alias("uses")))
+        # Among n tokens there are fewer than the root of 2n different counts.
+        histogram = sorted(counts.groupBy("uses").count().collect(), reverse=True)
+        tokens = sum(uses * words for uses, words in histogram)
+        so_far = accumulate(words for _, words in histogram)
+        beyond = (row.uses for row, n in zip(histogram, so_far, strict=True) if n > ranked_words)
+        top = counts.where(F.col("uses") > next(beyond, 0)).toArrow()
+        hashes = top.sort_by([("uses", "descending"), ("hash", "ascending")])["hash"].to_numpy()
         cells = max(math.ceil(tokens / cell_tokens), shuffle_tasks(spark))
-        return cls(texts, cells, spark.sparkContext.broadcast((hashes[order], order)), fan_out)
+        return cls(texts, cells, spark.sparkContext.broadcast(hashes), fan_out)
 
     def deal(self, per_document: bool) -> DataFrame:
         """Blocks of counted pairs by ``cell``: per document, or only per training and held out."""
@@ -100,7 +103,7 @@ class PairDealer:
 
         def from_texts(batches: Iterator[pa.RecordBatch], span=span) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, SLICE_BYTES):
-                pairs = _count_pairs(batch, *ranked.value, per_document)
+                pairs = _count_pairs(batch, ranked.value, per_document)
                 yield from _blocks(pairs, cells, span).to_batches()
 
         blocks = self.texts.mapInArrow(from_texts, BLOCKS)
@@ -127,15 +130,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SLICE_BYTES):
         hashes, indexes, _ = _tokens(batch["text"])
         yield pa.record_batch({"hash": hashes, "count": np.bincount(indexes)})
-        yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(indexes)]})
 
 
-def _count_pairs(
-    batch: pa.RecordBatch, ranked: np.ndarray, ranks: np.ndarray, per_document: bool
-) -> np.ndarray:
+def _count_pairs(batch: pa.RecordBatch, ranked: np.ndarray, per_document: bool) -> np.ndarray:
     hashes, indexes, lengths = _tokens(batch["text"])
-    at = np.minimum(ranked.searchsorted(hashes), len(ranked) - 1)
-    codes = np.where(ranked[at] == hashes, ranks[at], hashes)
+    codes = pc.coalesce(pc.index_in(hashes, pa.array(ranked)).cast(pa.int64()), hashes)
     codes, by_code = np.unique(codes, return_inverse=True)
     words = by_code[indexes]
 
@@ -150,7 +149,7 @@ def _count_pairs(
     keys = np.ravel_multi_index((np.roll(words, 1), words, np.repeat(owner, lengths)), shape)
     keys, counts = np.unique(keys, return_counts=True)
     context, word, owner = np.unravel_index(keys, shape)
-    return np.vstack([codes[context], codes[word], counts, owners[:, owner]])
+    return np.stack([codes[context], codes[word], counts, *(part[owner] for part in owners)])
 
 
 def _blocks(pairs: np.ndarray, cells: int, span: int) -> pa.Table:
