@@ -1,0 +1,98 @@
+"""Shuffling very many rows of a few integers as compressed blocks of columns.
+
+A Spark row for every word of a corpus would outweigh the text; in a block it takes a few bytes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyhail.llm.batches import run_starts
+from skyhail.llm.hashing import scramble
+
+BLOCKS = "cell int, block binary"
+FAN_OUT = 4096
+
+
+def pack(columns: Iterable[np.ndarray]) -> bytes:
+    """Compress equally long columns of integers. Bytes of one significance are stored together."""
+    table = np.ascontiguousarray(columns, "<i8")
+    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(block: bytes) -> np.ndarray:
+    """The columns of a block, as the rows of a matrix."""
+    planes = np.frombuffer(zstandard.decompress(block[1:]), np.uint8).reshape(block[0], 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
+
+
+def unpack_all(blocks: pa.ChunkedArray) -> np.ndarray:
+    """The columns of several blocks, end to end."""
+    return np.concatenate([unpack(block.as_py()) for block in blocks], axis=1)
+
+
+def part_of(parts: Column | int) -> Column:
+    """Which of several parts a block joins.
+
+    It goes by the task that wrote the block. A retried task may pack its rows into other blocks,
+    and they must still all arrive where they did before.
+    """
+    return F.pmod(F.hash(F.spark_partition_id()), F.lit(parts))
+
+
+@dataclass(frozen=True)
+class Router:
+    """Sends rows to ``cells`` by the hash of a ``key``, which is a function of their columns.
+
+    A task that wrote a block for each of millions of cells would leave them too small to compress.
+    So it writes at most ``fan_out``, one per group of cells, and further shuffles part the groups.
+    """
+
+    cells: int
+    key: Callable[[np.ndarray], np.ndarray]
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.fan_out <= 1 << 16:
+            raise ValueError("the fan-out must be from 2 to 65536")
+
+    def send(self, columns: np.ndarray) -> pa.Table:
+        """Inside a task: the first blocks of some rows."""
+        return self._blocks(columns, self._first_span())
+
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """Relay what tasks have sent until each block belongs to a single ``cell``."""
+
+        def relay(span: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda held: self._blocks(unpack_all(held["block"]), span)
+
+        span = self._first_span()
+        while span > 1:
+            parts = blocks.withColumn("part", part_of(span))
+            span //= self.fan_out
+            blocks = parts.groupBy("cell", "part").applyInArrow(relay(span), BLOCKS)
+        return blocks
+
+    def _first_span(self) -> int:
+        span = 1
+        while span * self.fan_out < self.cells:
+            span *= self.fan_out
+        return span
+
+    def _blocks(self, columns: np.ndarray, span: int) -> pa.Table:
+        """One block for each group of ``span`` cells that gets any of the rows."""
+        groups = (scramble(self.key(columns).view(np.uint64)) % self.cells // span).astype(np.int32)
+        order = np.argsort((groups % self.fan_out).astype(np.uint16), kind="stable")
+        starts = run_starts(groups[order])
+        runs = pairwise([*starts, len(order)])
+        blocks = [pack(columns.take(order[start:stop], axis=1)) for start, stop in runs]
+        return pa.table({"cell": groups[order[starts]], "block": pa.array(blocks, pa.binary())})

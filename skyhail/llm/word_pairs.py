@@ -3,34 +3,30 @@
 Words become 64-bit codes: a fixed number of the most frequent get their rank, and all others keep
 their hash. A pair belongs to the cell of its greater code, which is its rarer word. The pairs of a
 frequent word therefore spread over all cells, while a rare word is needed in hardly more than one.
-Pairs travel as compressed columns, since a Spark row for each would outweigh the text.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.llm.batches import Words, run_starts, text_slices
-from skyhail.llm.hashing import scramble
+from skyhail.llm.batches import Words, text_slices
+from skyhail.llm.packing import BLOCKS, FAN_OUT, Router
 from skyhail.operators.lineage import stage
 from skyhail.session import shuffle_tasks
 
 RANKED_WORDS = 1 << 19
 CELL_TOKENS = 2_500_000
 SLICE_BYTES = 4 << 20
-# The most cells, or groups of cells, that one pass deals to. More would leave its blocks too small.
-FAN_OUT = 4096
 
 # The columns of a block, and the bits of its flags.
 CONTEXT, WORD, COUNT, FLAGS, DOC_ID = range(5)
@@ -39,26 +35,6 @@ HELD_OUT, NULL_ID = 1, 2
 # Stands in for the hash of the token that ends a text.
 END_HASH = (1 << 63) - 1
 
-BLOCKS = "cell int, block binary"
-
-
-def pack(columns: Iterable[np.ndarray]) -> bytes:
-    """Compress equally long columns of integers. Bytes of one significance are stored together."""
-    table = np.ascontiguousarray(columns, "<i8")
-    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(block: bytes) -> np.ndarray:
-    """The columns of a block, as the rows of a matrix."""
-    planes = np.frombuffer(zstandard.decompress(block[1:]), np.uint8).reshape(block[0], 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
-
-
-def unpack_all(blocks: pa.ChunkedArray) -> np.ndarray:
-    """The columns of several blocks, end to end."""
-    return np.concatenate([unpack(block.as_py()) for block in blocks], axis=1)
-
 
 @dataclass(frozen=True)
 class PairDealer:
@@ -69,9 +45,8 @@ class PairDealer:
     """
 
     texts: DataFrame
-    cells: int
     ranked: Broadcast
-    fan_out: int
+    router: Router
 
     @classmethod
     def of(
@@ -93,29 +68,18 @@ class PairDealer:
         top = counts.where(F.col("uses") > next(beyond, 0)).toArrow()
         hashes = top.sort_by([("uses", "descending"), ("hash", "ascending")])["hash"].to_numpy()
         cells = max(math.ceil(tokens / cell_tokens), shuffle_tasks(spark))
-        return cls(texts, cells, spark.sparkContext.broadcast(hashes), fan_out)
+        router = Router(cells, lambda pairs: np.maximum(pairs[CONTEXT], pairs[WORD]), fan_out)
+        return cls(texts, spark.sparkContext.broadcast(hashes), router)
 
     def deal(self, per_document: bool) -> DataFrame:
         """Blocks of counted pairs by ``cell``: per document, or only per training and held out."""
-        cells, ranked, span = self.cells, self.ranked, 1
-        while span * self.fan_out < cells:
-            span *= self.fan_out
+        ranked, router = self.ranked, self.router
 
-        def from_texts(batches: Iterator[pa.RecordBatch], span=span) -> Iterator[pa.RecordBatch]:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, SLICE_BYTES):
-                pairs = _count_pairs(batch, ranked.value, per_document)
-                yield from _blocks(pairs, cells, span).to_batches()
-
-        blocks = self.texts.mapInArrow(from_texts, BLOCKS)
-        while span > 1:
-            parts = blocks.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(span)))
-            span //= self.fan_out
-            blocks = parts.groupBy("cell", "part").applyInArrow(_relay(cells, span), BLOCKS)
-        return blocks
-
+                yield from router.send(_count_pairs(batch, ranked.value, per_document)).to_batches()
 
-def _relay(cells: int, span: int):
-    return lambda held: _blocks(unpack_all(held["block"]), cells, span)
+        return router.deliver(self.texts.mapInArrow(send, BLOCKS))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,14 +114,3 @@ def _count_pairs(batch: pa.RecordBatch, ranked: np.ndarray, per_document: bool)
     keys, counts = np.unique(keys, return_counts=True)
     context, word, owner = np.unravel_index(keys, shape)
     return np.stack([codes[context], codes[word], counts, *(part[owner] for part in owners)])
-
-
-def _blocks(pairs: np.ndarray, cells: int, span: int) -> pa.Table:
-    """One block for each group of ``span`` cells that gets any of the pairs."""
-    rarer = np.maximum(pairs[CONTEXT], pairs[WORD]).view(np.uint64)
-    groups = (scramble(rarer) % cells // span).astype(np.int32)
-    order = np.argsort((groups - groups.min()).astype(np.uint16), kind="stable")
-    starts = run_starts(groups[order])
-    spans = pairwise([*starts, len(order)])
-    blocks = [pack(pairs.take(order[start:stop], axis=1)) for start, stop in spans]
-    return pa.table({"cell": groups[order[starts]], "block": pa.array(blocks, pa.binary())})
