@@ -5,21 +5,24 @@ A Spark row for every word of a corpus would outweigh the text; in a block it ta
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhail.llm.batches import run_starts
+from skyhail.llm.batches import run_starts, spans_of_size
 from skyhail.llm.hashing import scramble
 
 BLOCKS = "cell int, block binary"
 FAN_OUT = 4096
+UNPACKED_AT_ONCE = 24 << 20
 
 
 def pack(columns: Iterable[np.ndarray]) -> bytes:
@@ -35,9 +38,18 @@ def unpack(block: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
-def unpack_all(blocks: pa.ChunkedArray) -> np.ndarray:
-    """The columns of several blocks, end to end."""
-    return np.concatenate([unpack(block.as_py()) for block in blocks], axis=1)
+def unpack_in_parts(blocks: pa.ChunkedArray, packed_bytes: int) -> Iterator[np.ndarray]:
+    """The columns of several blocks end to end, about ``packed_bytes`` of them at a time."""
+    for start, stop in spans_of_size(pc.binary_length(blocks).to_numpy(), packed_bytes):
+        yield np.hstack([unpack(block.as_py()) for block in blocks[start:stop]])
+
+
+def add_up(columns: Iterable[np.ndarray], summed: Sequence[int]) -> np.ndarray:
+    """Merge rows that differ only in the ``summed`` columns."""
+    rows = pa.table({str(number): column for number, column in enumerate(columns)})
+    keys = [name for name in rows.column_names if int(name) not in summed]
+    merged = rows.group_by(keys, use_threads=False).aggregate([(str(n), "sum") for n in summed])
+    return np.stack([merged[name if name in keys else f"{name}_sum"] for name in rows.column_names])
 
 
 def part_of(parts: Column | int) -> Column:
@@ -55,10 +67,12 @@ class Router:
 
     A task that wrote a block for each of millions of cells would leave them too small to compress.
     So it writes at most ``fan_out``, one per group of cells, and further shuffles part the groups.
+    On the way, rows that differ only in the ``summed`` columns merge, which thins out a hot key.
     """
 
     cells: int
     key: Callable[[np.ndarray], np.ndarray]
+    summed: Sequence[int]
     fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
@@ -73,7 +87,7 @@ class Router:
         """Relay what tasks have sent until each block belongs to a single ``cell``."""
 
         def relay(span: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda held: self._blocks(unpack_all(held["block"]), span)
+            return lambda held: self._blocks(add_up(self.receive(held), self.summed), span)
 
         span = self._first_span()
         while span > 1:
@@ -82,6 +96,11 @@ class Router:
             blocks = parts.groupBy("cell", "part").applyInArrow(relay(span), BLOCKS)
         return blocks
 
+    def receive(self, held: pa.Table, packed_bytes: int = UNPACKED_AT_ONCE) -> np.ndarray:
+        """Inside a task: the rows of its blocks, merged as often as it takes to bound memory."""
+        parts = unpack_in_parts(held["block"], packed_bytes)
+        return reduce(lambda so_far, more: add_up(np.hstack([so_far, more]), self.summed), parts)
+
     def _first_span(self) -> int:
         span = 1
         while span * self.fan_out < self.cells:

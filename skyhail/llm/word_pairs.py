@@ -68,7 +68,7 @@ class PairDealer:
         top = counts.where(F.col("uses") > next(beyond, 0)).toArrow()
         hashes = top.sort_by([("uses", "descending"), ("hash", "ascending")])["hash"].to_numpy()
         cells = max(math.ceil(tokens / cell_tokens), shuffle_tasks(spark))
-        router = Router(cells, lambda pairs: np.maximum(pairs[CONTEXT], pairs[WORD]), fan_out)
+        router = Router(cells, _rarer_word, [COUNT], fan_out)
         return cls(texts, spark.sparkContext.broadcast(hashes), router)
 
     def deal(self, per_document: bool) -> DataFrame:
@@ -82,6 +82,10 @@ class PairDealer:
         return router.deliver(self.texts.mapInArrow(send, BLOCKS))
 
 
+def _rarer_word(pairs: np.ndarray) -> np.ndarray:
+    return np.maximum(pairs[CONTEXT], pairs[WORD])
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, the index of each token's hash, and tokens per text."""
     words = Words.of(pc.ascii_lower(texts))

@@ -1,0 +1,34 @@
+"""Packed blocks keep every row, however often they are relayed."""
+
+from collections import Counter
+
+import numpy as np
+import pyarrow.compute as pc
+import pytest
+
+from skyhail.llm.packing import BLOCKS, Router, pack, unpack
+
+
+@pytest.mark.parametrize("columns", [[[], []], [[-(2**63), 0, 2**63 - 1], [1, -1, 256]]])
+def test_a_block_gives_its_columns_back(columns):
+    assert unpack(pack(columns)).tolist() == columns
+
+
+def test_relays_bring_each_key_to_one_cell_and_thin_out_a_hot_one(spark):
+    router = Router(20, lambda rows: rows[0], summed=[1], fan_out=3)
+
+    def send(batches):
+        for batch in batches:
+            yield from router.send(np.stack(batch.columns)).to_batches()
+
+    rows = spark.range(0, 3000, 1, 30).selectExpr("IF(id % 3 = 0, -1, id % 100) AS key", "1L AS n")
+    blocks = router.deliver(rows.mapInArrow(send, BLOCKS)).toArrow()
+    totals, homes, hot_rows = Counter(), set(), 0
+    for cell in pc.unique(blocks["cell"]).to_pylist():
+        held = blocks.filter(pc.field("cell") == cell)
+        hot_rows += np.sum(router.receive(held)[0] == -1)
+        for key, count in router.receive(held, packed_bytes=1).T.tolist():
+            totals[key] += count
+            homes.add((key, cell))
+    assert totals == {-1: 1000} | dict.fromkeys(range(100), 20)
+    assert len(homes) == len(totals) and hot_rows <= router.fan_out

@@ -70,6 +70,12 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     assert counts[0, False] > counts[0, True]
 
 
+def test_no_more_documents_are_trusted_than_the_bound_allows(spark):
+    docs = frame(spark, "doc_id long, text string", [(n, f"own{n} " * 2000) for n in range(30)])
+    judged = judge_quality(docs, RatioModel.fit(docs, docs, max_trusted=10))
+    assert judged.where("score > 0").count() == 10
+
+
 def test_kept_rows_stay_whole(spark):
     docs = with_clashing_columns(documents(spark, [(1, prose(1, 60)), (2, "short"), (3, None)]))
     assert_same_rows(drop_low_quality(docs, NEUTRAL), docs.where("doc_id = 1"))
