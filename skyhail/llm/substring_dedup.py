@@ -21,25 +21,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyhail.llm.batches import Words, as_lists, ranges, run_starts
+from skyhail.llm.batches import Words, as_binary, as_lists, ranges, run_starts
 from skyhail.llm.columns import ids_and_texts
 from skyhail.llm.hashing import scramble
 from skyhail.session import shuffle_tasks
 
 WINDOW_WORDS = 20
 SHARD_BYTES = 4 << 20
-# An automaton takes some 60 bytes a word, and spells each distinct word as one code point.
-AUTOMATON_WORDS = 1 << 19
-FIRST_LETTER = 0x10000
+# An automaton takes some 60 bytes a word. It scans the edges of a state one by one, so it reads
+# each word as one of only a few letters.
+AUTOMATON_WORDS = 1 << 20
+LETTERS = 16
 
 RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, "
@@ -63,8 +65,8 @@ def remove_repeated_passages(
     one id come in the order of their texts, so a repeated row loses its passages to its first
     copy. Other columns are ignored; no documents give no rows.
     """
-    if not 0 < window_words <= automaton_words <= 1 << 20:
-        raise ValueError("an automaton must hold from one window to 2**20 words")
+    if not 0 < window_words <= automaton_words:
+        raise ValueError("a window needs a word at least, and an automaton a window")
     texts = ids_and_texts(docs)
     [(size,)] = texts.agg(F.sum(F.octet_length("text") + 8)).collect()
     shards = max(math.ceil((size or 0) / shard_bytes), 2 * shuffle_tasks(docs.sparkSession))
@@ -208,28 +210,33 @@ def _later_occurrences(
 
     coded = pa.concat_arrays([phrases.values(), shard.words.values()]).dictionary_encode()
     phrase_words, corpus_words = np.split(coded.indices.to_numpy(), [len(phrases)])
-    per_automaton = automaton_words // window
-    for first in range(0, len(starts), per_automaton):
-        own = starts[first : first + per_automaton]
-        used = phrase_words[own[0] : own[-1] + window]
-        # Words that no phrase has share one letter.
-        letters = np.full(len(coded.dictionary), ord(" "), "<u4")
-        letters[used] = FIRST_LETTER + np.arange(len(used))
-        spelled = _spell(letters[used])
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, start in enumerate((own - own[0]).tolist(), first):
-            automaton.add_word(spelled[start : start + window], number)
+    # Words that no phrase has come last in the dictionary and share a letter of their own.
+    in_phrases = corpus_words <= phrase_words.max(initial=-1)
+    corpus = _spell(np.where(in_phrases, corpus_words % LETTERS, LETTERS))
+    spelled, at_once = _spell(phrase_words % LETTERS), automaton_words // window
+    for first in range(0, len(starts), at_once):
+        own, automaton = starts[first : first + at_once], ahocorasick.Automaton()
+        for start in own.tolist():
+            automaton.add_word(spelled[start : start + window], None)
         automaton.make_automaton()
+        ends = np.fromiter(map(itemgetter(0), automaton.iter(corpus)), np.int64)
+        ends = ends[shard.document_at(ends) == shard.document_at(ends - window + 1)]
 
-        matches = chain.from_iterable(automaton.iter(_spell(letters[corpus_words])))
-        ends, numbers = np.fromiter(matches, np.int64).reshape(-1, 2).T
-        offsets = ends - window + 1
-        in_one_document = shard.document_at(offsets) == shard.document_at(ends)
-        yield offsets[in_one_document & (offsets != origins[numbers])]
+        exact = _window_words(phrase_words, own, window)
+        for offsets in np.split(ends - window + 1, range(at_once, len(ends), at_once)):
+            found = pc.index_in(_window_words(corpus_words, offsets, window), exact)
+            numbers = found.fill_null(-1).to_numpy()
+            yield offsets[(numbers >= 0) & (offsets != origins[first + numbers])]
 
 
 def _spell(letters: np.ndarray) -> str:
-    return letters.tobytes().decode("utf-32-le")
+    return (letters + ord("a")).astype(np.uint8).tobytes().decode()
+
+
+def _window_words(words: np.ndarray, starts: np.ndarray, window: int) -> pa.Array:
+    """The word numbers of each window as one value, by which windows compare exactly."""
+    rows = sliding_window_view(words, window)[starts]
+    return as_binary(rows, np.arange(len(rows) + 1) * window * words.itemsize)
 
 
 def _remove_matches(shard: _Shard, passages: pa.Table, automaton_words: int) -> pa.Table:
