@@ -89,8 +89,16 @@ def remove_repeated_passages(
     recurs = F.col("repeats") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     recurring = anchors.withColumn("recurs", recurs).where("recurs").select("shard", "anchor")
 
-    windows = with_documents(
-        recurring, _list_windows, "hash long, tag int, doc_id long, offset int, repeats boolean"
+    windows = (
+        with_documents(recurring, _list_windows, "hash long, details long, doc_id long")
+        .repartition("hash")
+        .selectExpr(
+            "hash",
+            "details & 4294967295 AS tag",
+            "doc_id",
+            "int(shiftrightunsigned(details, 33)) AS offset",
+            "getbit(details, 32) = 1 AS repeats",
+        )
     )
     place = F.struct("doc_id", "offset")
     in_order = Window.partitionBy("hash", "tag").orderBy(F.asc_nulls_last("doc_id"), "offset")
@@ -163,18 +171,21 @@ def _list_anchors(shard: _Shard, number: pa.Scalar) -> pa.Table:
 
 
 def _list_windows(shard: _Shard, recurring: pa.Table) -> pa.Table:
-    """The distinct windows under recurring anchors, each with its first place in the shard."""
+    """The distinct windows under recurring anchors, each with its first place in the shard.
+
+    This is the largest shuffle, so the rows go in corpus order, which compresses best. One number
+    holds their ``details``: the offset, whether the window repeats here, and 32 bits of its anchor.
+    """
     offsets, anchors, keys = shard.windows()
-    wanted = pc.is_in(anchors, recurring["anchor"]).to_numpy(zero_copy_only=False)
-    offsets, anchors = offsets[wanted], anchors[wanted]
-    keys, firsts, counts = np.unique(keys[wanted], return_index=True, return_counts=True)
+    wanted = np.flatnonzero(pc.is_in(anchors, recurring["anchor"]))
+    _, firsts, counts = np.unique(keys[wanted], return_index=True, return_counts=True)
+    order = np.argsort(firsts)
+    firsts, repeats = wanted[firsts[order]], counts[order] > 1
     return pa.table(
         {
-            "hash": keys,
-            "tag": anchors[firsts].astype(np.int32),
+            "hash": keys[firsts],
+            "details": (2 * offsets[firsts] + repeats) << 32 | anchors[firsts] & 0xFFFFFFFF,
             "doc_id": shard.doc_ids.take(shard.document_at(offsets[firsts])),
-            "offset": offsets[firsts].astype(np.int32),
-            "repeats": counts > 1,
         }
     )
 
