@@ -8,7 +8,7 @@ corpus however many phrases recur. Four steps read that shuffle:
    anchors and neighbours mostly share one, so counting anchors rules out most windows cheaply.
 2. The windows under recurring anchors are counted by a 96-bit key. This confirms which recur and
    finds where each occurs first.
-3. The shard of a first occurrence cuts out the passage and sends it to the shards that need it.
+3. The shard of a first occurrence cuts out its text once, and a join takes that to all readers.
 4. Each shard compiles its passages into automata and streams all its documents through them. Only
    a word-for-word match with an earlier passage removes anything.
 
@@ -43,6 +43,9 @@ SHARD_BYTES = 4 << 20
 AUTOMATON_WORDS = 1 << 20
 LETTERS = 16
 
+# Passages are cut in tiles of as many windows as one mask has bits.
+TILE = 64
+
 RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, "
     "removed array<struct<start: long, stop: long>>, text string"
@@ -113,7 +116,18 @@ def remove_repeated_passages(
         )
     )
 
-    passages = with_documents(requests, _cut_passages, "shard int, origin long, passage string")
+    tiles = (
+        requests.repartition("shard", "reader", F.expr(f"offset DIV {TILE}"))
+        .groupBy("shard", "reader", F.expr(f"offset DIV {TILE} AS tile"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, offset % {TILE})) AS mask"))
+        # The join below implies this. Stated for both uses, it lets them share their shuffle.
+        .where("shard IS NOT NULL AND tile IS NOT NULL")
+    )
+    wanted = tiles.groupBy("shard", "tile").agg(F.bit_or("mask").alias("mask"))
+    cut = with_documents(wanted, _cut_passages, "shard int, tile long, start long, passage string")
+    passages = tiles.join(cut, ["shard", "tile"]).selectExpr(
+        "reader AS shard", "reader = shard AS is_own", "tile", "mask", "start", "passage"
+    )
     return with_documents(
         passages, lambda shard, sent: _remove_matches(shard, sent, automaton_words), RESULT_SCHEMA
     )
@@ -190,34 +204,32 @@ def _list_windows(shard: _Shard, recurring: pa.Table) -> pa.Table:
     )
 
 
-def _cut_passages(shard: _Shard, requests: pa.Table) -> pa.Table:
-    """For each reading shard, the windows that it asks for, with adjacent ones as one passage.
+def _marked(tiles: pa.Table) -> np.ndarray:
+    """A row per tile that tells which of its windows are in its mask."""
+    return (tiles["mask"].to_numpy()[:, None] >> np.arange(TILE) & 1).astype(bool)
 
-    ``origin`` is the offset of a passage that stays in its own shard, and otherwise -1.
-    """
-    requests = requests.sort_by([("reader", "ascending"), ("offset", "ascending")])
-    owners, readers, offsets = (requests[name].to_numpy() for name in ("shard", "reader", "offset"))
-    firsts = run_starts(readers, offsets - np.arange(len(offsets)))
-    lengths = np.diff(firsts, append=len(offsets)) + shard.window - 1
-    starts = offsets[firsts].astype(np.int64)
+
+def _cut_passages(shard: _Shard, tiles: pa.Table) -> pa.Table:
+    """The text of each tile from its first wanted window to its last, and where that starts."""
+    marked = _marked(tiles)
+    before, after = marked.argmax(axis=1), marked[:, ::-1].argmax(axis=1)
+    starts = tiles["tile"].to_numpy() * TILE + before
+    lengths = TILE - before - after + shard.window - 1
+    passages = shard.words.joined(ranges(starts, lengths), lengths)
     return pa.table(
-        {
-            "shard": readers[firsts],
-            "origin": np.where(readers[firsts] == owners[firsts], starts, -1),
-            "passage": shard.words.joined(ranges(starts, lengths), lengths),
-        }
+        {"shard": tiles["shard"], "tile": tiles["tile"], "start": starts, "passage": passages}
     )
 
 
 def _later_occurrences(
     shard: _Shard, passages: pa.Table, automaton_words: int
 ) -> Iterator[np.ndarray]:
-    """The offsets of all occurrences of the windows of ``passages``, but for the first ones."""
+    """The offsets of all occurrences of the masked windows, but for the first ones."""
     phrases, window = Words.of(passages["passage"]), shard.window
-    starts = phrases.window_starts(window)
-    passage = phrases.bounds.searchsorted(starts, "right") - 1
-    origins = passages["origin"].to_numpy()[passage]
-    origins = np.where(origins < 0, -1, origins + starts - phrases.bounds[passage])
+    passage, bit = np.nonzero(_marked(passages))
+    tile, cut_at, is_own = (passages[n].to_numpy()[passage] for n in ("tile", "start", "is_own"))
+    starts = phrases.bounds[passage] + tile * TILE + bit - cut_at
+    origins = np.where(is_own, tile * TILE + bit, -1)
 
     coded = pa.concat_arrays([phrases.values(), shard.words.values()]).dictionary_encode()
     phrase_words, corpus_words = np.split(coded.indices.to_numpy(), [len(phrases)])
