@@ -19,8 +19,9 @@ every document sends one row per shard to its key.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 import ahocorasick
@@ -28,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyhail.llm.batches import Words, as_binary, as_lists, ranges, run_starts
@@ -73,27 +74,47 @@ def remove_repeated_passages(
     texts = ids_and_texts(docs)
     [(size,)] = texts.agg(F.sum(F.octet_length("text") + 8)).collect()
     shards = max(math.ceil((size or 0) / shard_bytes), 2 * shuffle_tasks(docs.sparkSession))
+    corpus = _Corpus(texts, shards, window_words)
+    requests = _requests(corpus, _recurring_anchors(corpus))
+    remove = partial(_remove_matches, automaton_words=automaton_words)
+    return corpus.meet(_passages(corpus, requests), remove, RESULT_SCHEMA)
 
-    def shard_of(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(shards)).cast("int")
 
-    def by_shard():
-        return texts.withColumn("shard", shard_of("doc_id")).groupBy("shard")
+@dataclass(frozen=True)
+class _Corpus:
+    """Documents in shards. Every step names the same shuffle of them, so Spark runs it once."""
 
-    def with_documents(rows: DataFrame, step, schema: str) -> DataFrame:
-        return by_shard().cogroup(rows.groupBy("shard")).applyInArrow(
-            lambda held, sent: step(_Shard.of(held, window_words), sent), schema
-        )
+    texts: DataFrame
+    shards: int
+    window: int
+
+    def shard_of(self, doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(self.shards)).cast("int")
+
+    def by_shard(self) -> GroupedData:
+        return self.texts.withColumn("shard", self.shard_of("doc_id")).groupBy("shard")
+
+    def meet(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        """Apply ``step`` to each shard and the ``rows`` that name it."""
+        window, together = self.window, self.by_shard().cogroup(rows.groupBy("shard"))
+        return together.applyInArrow(lambda held, sent: step(_Shard.of(held, window), sent), schema)
 
-    anchors = by_shard().applyInArrow(
-        lambda held: _list_anchors(_Shard.of(held, window_words), held["shard"][0]),
+
+def _recurring_anchors(corpus: _Corpus) -> DataFrame:
+    """Per shard, the anchors under which a window may occur more than once in the corpus."""
+    window = corpus.window
+    anchors = corpus.by_shard().applyInArrow(
+        lambda held: _list_anchors(_Shard.of(held, window), held["shard"][0]),
         "shard int, anchor long, repeats boolean",
     )
     recurs = F.col("repeats") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
-    recurring = anchors.withColumn("recurs", recurs).where("recurs").select("shard", "anchor")
+    return anchors.withColumn("recurs", recurs).where("recurs").select("shard", "anchor")
+
 
+def _requests(corpus: _Corpus, anchors: DataFrame) -> DataFrame:
+    """The ``shard`` and ``offset`` of each recurring window's first place, per later ``reader``."""
     windows = (
-        with_documents(recurring, _list_windows, "hash long, details long, doc_id long")
+        corpus.meet(anchors, _list_windows, "hash long, details long, doc_id long")
         .repartition("hash")
         .selectExpr(
             "hash",
@@ -106,16 +127,13 @@ def remove_repeated_passages(
     place = F.struct("doc_id", "offset")
     in_order = Window.partitionBy("hash", "tag").orderBy(F.asc_nulls_last("doc_id"), "offset")
     first = F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    requests = (
-        windows.withColumn("first", first)
-        .where(F.col("repeats") | (place != F.col("first")))
-        .select(
-            shard_of("first.doc_id").alias("shard"),
-            shard_of("doc_id").alias("reader"),
-            "first.offset",
-        )
-    )
+    later = windows.withColumn("first", first).where(F.col("repeats") | (place != F.col("first")))
+    owner, reader = corpus.shard_of("first.doc_id"), corpus.shard_of("doc_id")
+    return later.select(owner.alias("shard"), reader.alias("reader"), "first.offset")
+
 
+def _passages(corpus: _Corpus, requests: DataFrame) -> DataFrame:
+    """Per reading ``shard``, tiles of text with a ``mask`` of the windows that it asked for."""
     tiles = (
         requests.repartition("shard", "reader", F.expr(f"offset DIV {TILE}"))
         .groupBy("shard", "reader", F.expr(f"offset DIV {TILE} AS tile"))
@@ -124,13 +142,10 @@ def remove_repeated_passages(
         .where("shard IS NOT NULL AND tile IS NOT NULL")
     )
     wanted = tiles.groupBy("shard", "tile").agg(F.bit_or("mask").alias("mask"))
-    cut = with_documents(wanted, _cut_passages, "shard int, tile long, start long, passage string")
-    passages = tiles.join(cut, ["shard", "tile"]).selectExpr(
+    cut = corpus.meet(wanted, _cut_passages, "shard int, tile long, start long, passage string")
+    return tiles.join(cut, ["shard", "tile"]).selectExpr(
         "reader AS shard", "reader = shard AS is_own", "tile", "mask", "start", "passage"
     )
-    return with_documents(
-        passages, lambda shard, sent: _remove_matches(shard, sent, automaton_words), RESULT_SCHEMA
-    )
 
 
 @dataclass(frozen=True)
@@ -159,7 +174,7 @@ class _Shard:
         return self.words.bounds.searchsorted(offsets, "right") - 1
 
 
-def _fold_runs(values: np.ndarray, length: int, combine) -> np.ndarray:
+def _fold_runs(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
     """Fold every run of ``length`` adjacent values from left to right."""
     runs = max(len(values) - length + 1, 0)
     folded = values[:runs].copy()
