@@ -81,6 +81,8 @@ class Router:
 
     def send(self, columns: np.ndarray) -> pa.Table:
         """Inside a task: the first blocks of some rows."""
+        # Arrow would otherwise keep the memory of making them for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return self._blocks(columns, self._first_span())
 
     def deliver(self, blocks: DataFrame) -> DataFrame:
