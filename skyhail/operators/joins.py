@@ -111,8 +111,11 @@ def salted_join(
         "_key", slices.alias("_slices"), deal_left.alias("_deal_left")
     )
     keys = [*on, "_slice"]
-    left = _with_slices(left, on, hot_keys, F.col("_deal_left")).repartition(tasks, *keys)
-    right = _with_slices(right, on, hot_keys, ~F.col("_deal_left")).repartition(tasks, *keys)
+    left = _with_slices(left, on, hot_keys, F.col("_deal_left"))
+    right = _with_slices(right, on, hot_keys, ~F.col("_deal_left"))
+    # Semi and anti joins never multiply rows, and Spark would run them first and then repartition.
+    if not how.endswith(("semi", "anti")):
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.join(right, keys, how).drop("_slice")
 
 
@@ -163,11 +166,20 @@ def _with_slices(
     """Add ``_slice``: 0 for an ordinary key, one slice if dealt out, every slice if copied."""
     # The salt never depends on row order, so a retried task deals the same way. The partition
     # number in it separates exact copies of a row.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), F.col("_slices"))
+    content = map(_hashable, side.schema)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col("_slices"))
     slices = (
         F.when(F.col("_slices").isNull(), F.array(F.lit(0)))
-        .when(is_dealt, F.array("_salt"))
+        .when(is_dealt, F.array(salt))
         .otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
     )
     marked = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key", "left")
-    return marked.withColumn("_salt", salt).select(*side.columns, F.explode(slices).alias("_slice"))
+    # Spark drops a generator's input by its position, which pruning a struct before it would shift.
+    listed = marked.select(slices.alias("_listed"), *side.columns)
+    return listed.select(*side.columns, F.explode_outer("_listed").alias("_slice"))
+
+
+def _hashable(field: T.StructField) -> Column:
+    """The column, as text if it holds a map or a variant, which Spark refuses to hash."""
+    is_refused = any(kind in field.dataType.simpleString() for kind in ("map<", "variant"))
+    return F.col(field.name).cast("string") if is_refused else F.col(field.name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyhail.operators.joins import (
     BROADCAST_LIMIT_SETTING,
+    MIN_TASK_LOAD_SETTING,
     expanding_join,
     fits_broadcast,
     lookup_join,
@@ -65,3 +66,19 @@ def test_a_stream_meets_a_large_lookup_in_slices(spark, on_eight_tasks, tmp_path
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(stored.drop("task"), rows.where("k = 'hot'"))
     assert stored.select("task").distinct().count() > 3
+
+
+def test_rows_with_maps_can_be_salted(spark, as_if_huge):
+    rows = spark.range(30).selectExpr("0 AS key", "struct(map('id', id) AS tags) AS details")
+    joined = salted_join(rows, spark.range(1).selectExpr("0 AS key"), ["key"])
+    assert sorted(row.details.tags["id"] for row in joined.collect()) == list(range(30))
+
+
+@pytest.mark.parametrize(("how", "ids"), [("semi", range(20)), ("left_anti", range(20, 30))])
+def test_a_filtering_join_shuffles_each_side_once(spark, as_if_huge, how, ids):
+    rows = spark.range(30).selectExpr("struct(id, -id AS b, 0 AS c) AS row", "id DIV 20 AS key")
+    with session_settings(spark, {MIN_TASK_LOAD_SETTING: "30"}):
+        joined = salted_join(rows, spark.range(1).toDF("key"), ["key"], how)
+    some_fields = joined.select("row.*").select("id", "b")
+    assert plan_of(some_fields).count("Exchange hashpartitioning") == 2
+    assert_same_rows(some_fields, [(n, -n) for n in ids])
