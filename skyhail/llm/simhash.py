@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhail.llm.batches import Words, bounds_of, ranges, text_slices
@@ -63,14 +63,20 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of every component of ``find_near_copies``, with all its columns: the least id.
 
-    Of rows that repeat both id and text, any one stays.
+    Of rows that repeat both id and text, any one stays. The texts are not shuffled if the ids of
+    the copies fit a broadcast; otherwise they meet them in a salted join.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, segments)
-    leaders = grouped.where(F.col("member") == F.col("leader")).select("member")
-    rows = docs.select(whole_row(), _member(F.xxhash64(text_or_empty())))
-    copy = F.row_number().over(Window.partitionBy("member").orderBy(F.lit(0)))
-    leading = rows.join(leaders, "member", "semi").withColumn("copy", copy)
-    return leading.where(F.col("copy") == 1).select("row.*")
+    leads = F.max(F.col("member") == F.col("leader")).alias("leads")
+    members = grouped.groupBy(_join_key(F.col("member"))).agg(leads, F.count("*").alias("count"))
+    copies = stage(members.where(~F.col("leads") | (F.col("count") > 1)))
+    rows = docs.select(whole_row(), _join_key(_member(F.xxhash64(text_or_empty()))))
+    kept = lookup_join(rows, copies.select("key"), ["key"], "anti").select("row")
+    repeated_leaders = copies.where("leads").select("key")
+    if not repeated_leaders.isEmpty():
+        repeats = lookup_join(rows, repeated_leaders, ["key"], "semi")
+        kept = kept.union(repeats.groupBy("key").agg(F.first("row")).drop("key"))
+    return kept.select("row.*")
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -136,6 +142,11 @@ def _member(text_hash: Column) -> Column:
     return F.struct(*parts).alias("member")
 
 
+def _join_key(member: Column) -> Column:
+    """A member as text. Spark would cast a struct to match a stored one, and shuffle it again."""
+    return F.concat_ws(":", member.doc_id, member.text_hash).alias("key")
+
+
 def _cell(segments: int) -> Column:
     """The bit counts of the segments, as the digits of one number."""
     width = BITS // segments

@@ -1,8 +1,10 @@
 """Small corpora for the tests of the text operators. Every text is made up."""
 
+import io
 import random
 import re
 import string
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +59,13 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def runs_python(plan: str) -> bool:
     return bool(re.search("Python|Pandas|MapInArrow|InArrow", plan))
+
+
+def text_shuffles(result: DataFrame) -> int:
+    """Run ``result`` and count its shuffles by key that carry whole rows or texts."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    ran, details = printed.getvalue().split("Initial Plan", 1)
+    wide = r"(\(\d+\)) Exchange\nInput .*\b(?:row|text|buf)#.*\nArguments: hash"
+    return sum(f"- Exchange {number}" in ran for number in re.findall(wide, details))

@@ -10,9 +10,16 @@ import xxhash
 from skyhail.llm.components import component_roots
 from skyhail.llm.hashing import hash_spans
 from skyhail.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
-from tests.building import frame
+from tests.building import frame, write_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, lower_words, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    lower_words,
+    prose,
+    text_shuffles,
+    with_clashing_columns,
+)
 
 BASE = prose(1, 600)
 TEXTS = [f"{BASE} edit{n}" for n in range(25)] + [BASE.upper()] * 40 + ODD_TEXTS
@@ -67,6 +74,20 @@ def test_one_whole_row_of_each_component_stays(spark, expected):
     assert_same_rows(left.select("doc_id", "text"), list(leaders))
 
 
+def test_texts_are_shuffled_once_at_most(spark, tmp_path, request):
+    stored = write_table(documents(spark, [(n, prose(n % 5, 30)) for n in range(20)]), tmp_path)
+    assert text_shuffles(drop_near_copies(spark.read.parquet(stored))) == 0
+    request.getfixturevalue("as_if_huge")
+    assert text_shuffles(drop_near_copies(spark.read.parquet(stored))) == 1
+
+
+def test_a_row_that_fills_most_of_the_table_stays_once(spark, as_if_huge):
+    rows = [(1, prose(1, 30))] * 90 + [(2, prose(1, 30))] * 2 + [(None, None), (3, prose(3, 30))]
+    docs = documents(spark, rows).selectExpr("*", "map('id', doc_id) AS tags")
+    left = drop_near_copies(docs).selectExpr("doc_id", "tags.id")
+    assert_same_rows(left, [(1, 1), (3, 3), (None, None)])
+
+
 @pytest.mark.parametrize(("distance", "segments"), [(0, 32), (1, 32), (2, 32), (2, 2), (3, 8)])
 def test_the_grid_misses_no_pair(spark, distance, segments):
     chance, prints = random.Random(3), [0, -1, 2**63 - 1, -(2**63)]
