@@ -51,8 +51,11 @@ def schedule_sources(
 def mix_sources(
     docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = SEED
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, with all their columns, in the mix's order."""
-    mix = _scheduled(docs, weights, block_rows, seed).where("selected")
+    """The rows that ``schedule_sources`` selects, with all their columns, in the mix's order.
+
+    Counts alone tell where the mix ends, so nearly all the surplus is left before any shuffle.
+    """
+    mix = _scheduled(docs, weights, block_rows, seed, skip_surplus=True).where("selected")
     return mix.orderBy("position").select("row.*")
 
 
@@ -108,7 +111,9 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _scheduled(docs: DataFrame, weights: Weights, block_rows: int, seed: int) -> DataFrame:
+def _scheduled(
+    docs: DataFrame, weights: Weights, block_rows: int, seed: int, skip_surplus: bool = False
+) -> DataFrame:
     if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks need a row at least, and weights must be finite and not negative")
     spark = docs.sparkSession
@@ -132,7 +137,12 @@ def _scheduled(docs: DataFrame, weights: Weights, block_rows: int, seed: int) ->
     lacking = with_slot(literal_table(spark, lacking, "lane int, block bigint"))
     [(end,)] = lacking.agg(F.min("slot")).collect()
 
-    ranked = _ranked(rows, counts).join(F.broadcast(_lanes(spark, sources)), "source", "left")
+    starts, lanes = _bucket_starts(counts), F.broadcast(_lanes(spark, sources))
+    if skip_surplus:
+        firsts = starts.join(lanes, "source").withColumn("block", _div(F.col("start"), block_rows))
+        rows = _up_to(rows, with_slot(firsts).where(F.col("slot") < F.lit(end)))
+
+    ranked = _ranked(rows, starts).join(lanes, "source", "left")
     block = F.when(F.col("lane").isNotNull(), _div(F.col("rank"), block_rows))
     release, deadline = _window(F.col("block"), share, period)
     return with_slot(ranked.withColumn("block", block)).select(
@@ -166,10 +176,20 @@ def _in_buckets(docs: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _ranked(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add each row's ``rank`` by lot within its source, which is spread over all tasks."""
+def _bucket_starts(counts: DataFrame) -> DataFrame:
+    """The rank within its source at which each bucket has its ``start``."""
     so_far = F.sum("count").over(Window.partitionBy("source").orderBy("bucket"))
-    starts = counts.select("source", "bucket", (so_far - F.col("count")).alias("start"))
+    return counts.select("source", "bucket", (so_far - F.col("count")).alias("start"))
+
+
+def _up_to(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each source's rows up to its last of ``buckets``. One row per weight is broadcast."""
+    ends = F.broadcast(buckets.groupBy("source").agg(F.max("bucket").alias("last")))
+    return rows.join(ends, "source").where(F.col("bucket") <= F.col("last")).drop("last")
+
+
+def _ranked(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` by lot within its source, which is spread over all tasks."""
     # Rows with one id go by their content, so that a retried task ranks them the same way.
     order = "lot", F.xxhash64(F.col("row").cast("string"))
     place = F.row_number().over(Window.partitionBy("source", "bucket").orderBy(*order))

@@ -66,7 +66,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, request):
     assert_same_rows(schedule_sources(sourced(spark, ROWS[::-1]).coalesce(1), WEIGHTS), mix)
 
 
-def test_mixed_rows_come_whole_and_in_order(spark):
+def test_mixed_rows_come_whole_and_in_order(spark, at_any_size):
     docs = with_clashing_columns(sourced(spark, [*ROWS, (None, "b"), (None, "b"), (0, "hot")]))
     mixed = mix_sources(docs, WEIGHTS)
     expected = schedule_sources(docs, WEIGHTS).where("selected").orderBy("position")
@@ -78,6 +78,7 @@ def test_nothing_to_mix(spark):
     assert not rows_of(schedule_sources(sourced(spark, []), WEIGHTS))
     [row] = schedule_sources(sourced(spark, [(1, "a")]), {}).collect()
     assert (row.selected, row.slot, row.weight) == (False, None, None)
+    assert not rows_of(mix_sources(sourced(spark, [(1, "a")]), {}))
 
 
 def test_weights_become_the_smallest_whole_shares():
