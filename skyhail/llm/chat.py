@@ -1,9 +1,10 @@
 """Formatting conversations as prefix trees, so that shared opening turns are stored only once.
 
 Sorting conversations by their turns is a depth-first walk of their prefix tree. Spark does that
-sort in ranges, which spreads even a system prompt that all conversations share. Each range is then
-cut into training sequences. A sequence holds each of its turns once, with the position that the
-turn has in its own conversations and the intervals of the ancestors that it may attend to.
+sort in ranges, which spreads even a system prompt that all conversations share. A conversation
+whose opening turn no other has is a tree by itself and skips the sort. Each partition is then cut
+into training sequences. A sequence holds each of its turns once, with the position that the turn
+has in its own conversations and the intervals of the ancestors that it may attend to.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +24,8 @@ from skyhail.llm import chat_template
 from skyhail.llm.chat_template import TURN_END, TURN_START, escape, parse_turns, unescape
 from skyhail.llm.columns import text_or_empty
 from skyhail.llm.vocabulary import Vocabulary
-from skyhail.operators.lineage import computed_once
+from skyhail.operators.joins import lookup_join
+from skyhail.operators.lineage import computed_once, stage
 
 LEARNED_ROLE = "assistant"
 SEQUENCE_TOKENS = 16_384
@@ -105,21 +107,42 @@ def read_conversations(sequences: DataFrame, vocabulary: Vocabulary) -> DataFram
 
 def _depth_first(turns: DataFrame) -> DataFrame:
     """Each conversation's ``path`` of escaped turns. Those that share a prefix are adjacent."""
-    row = F.struct(
-        F.col("turn").isNull(),
+    conv_id = F.col("conv_id").cast("long")
+    # Both joins share one shuffle only while Spark plans their rows alike. So the route is never
+    # null, which needs no filter, and the id has a new name, which is not optimised away.
+    rows = turns.select(
+        F.xxhash64(conv_id).alias("route"),
+        conv_id.alias("conversation"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
+    sharing = _routes_with_shared_openings(rows)
+    alone, related = (_paths(rows.join(sharing, "route", how)) for how in ("anti", "semi"))
+    walk = F.transform("path", lambda turn: F.xxhash64(turn))
+    return alone.unionByName(related.orderBy(walk, "conv_id"))
+
+
+def _routes_with_shared_openings(rows: DataFrame) -> DataFrame:
+    """The ``route`` of every conversation that may open like another. Only hashes are shuffled."""
+    place = F.rank().over(Window.partitionBy("conversation").orderBy(F.asc_nulls_last("turn")))
+    hashed = rows.withColumn("opening", F.xxhash64("role", "text")).drop("role", "text")
+    firsts = hashed.withColumn("place", place).where("place = 1")
+    openings = stage(firsts.select("route", "opening"))
+    shared = openings.groupBy("opening").count().where("count > 1").select("opening")
+    return stage(lookup_join(openings, shared, ["opening"], "semi").select("route"))
+
+
+def _paths(rows: DataFrame) -> DataFrame:
     path = F.transform(
-        F.sort_array(F.collect_list(row)),
+        F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text"))),
         lambda turn: F.struct(
             escape(turn.role, chat_template.ROLE_ESCAPES).alias("role"),
             escape(turn.text).alias("text"),
         ),
     )
-    paths = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(path.alias("path"))
-    return paths.orderBy(F.transform("path", lambda turn: F.xxhash64(turn)), "conv_id")
+    paths = rows.groupBy("route", "conversation").agg(path.alias("path"))
+    return paths.select(F.col("conversation").alias("conv_id"), "path")
 
 
 def _tokenizer(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
