@@ -35,7 +35,7 @@ def filter_urls(
 
 
 def filter_quality(
-    spark: SparkSession, docs_path: str, trusted_path: str, threshold: float = quality.THRESHOLD
+    spark: SparkSession, docs_path: str, trusted_path: str, threshold: float | None = None
 ) -> Reports:
     """Keep the documents that resemble trusted ones, which a second table names by doc_id."""
     docs = open_table(spark, docs_path)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from statistics import fmean
+from statistics import fmean, median, quantiles
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +86,46 @@ def test_without_documents_or_trust_the_model_is_neutral(spark):
     nothing, some = documents(spark, []), documents(spark, [(1, "a b")])
     assert RatioModel.fit(some, nothing, buckets=1) == RatioModel.fit(nothing, some, 1) == NEUTRAL
     assert not rows_of(judge_quality(nothing, NEUTRAL))
+
+
+def junk(seed: int, length: int) -> str:
+    """Made-up junk, from words that no clean text has."""
+    return prose(seed, length, vocabulary=40).replace("w", "j")
+
+
+@pytest.mark.parametrize("trusted_copies", [0, 48])
+def test_large_groups_of_copies_change_no_verdict(spark, trusted_copies):
+    clean = [(n, prose(n, 200, vocabulary=40)) for n in range(100)]
+    spoiled = [(n, f"{prose(n, 120, vocabulary=40)} {junk(n, 80)}") for n in range(100, 120)]
+    clean += [(n, prose(200, 400, vocabulary=40)) for n in range(200, 320)]
+    spoiled += [(n, junk(400, 400).upper()) for n in range(400, 520)]
+    docs = documents(spark, clean + spoiled)
+    trusted = docs.where(F.col("doc_id").isin(*range(60), *range(200, 200 + trusted_copies)))
+    assert_same_rows(drop_low_quality(docs, RatioModel.fit(docs, trusted)), clean)
+
+
+def test_a_text_counts_once_whichever_copy_is_trusted(spark, at_any_size):
+    rows = [(n, prose(n, 60, vocabulary=40)) for n in range(12)]
+    copies = [(100 + n, rows[n % 2][1]) for n in range(30)] + [rows[2], (None, rows[11][1])]
+    once, often = documents(spark, rows), documents(spark, rows + copies)
+    expected = RatioModel.fit(once, once.where("doc_id < 8"), 256, max_trusted=6)
+    trusted = often.where("doc_id BETWEEN 1 AND 7 OR doc_id >= 100")
+    assert RatioModel.fit(often, trusted, 256, max_trusted=6) == expected
+
+
+def test_the_threshold_follows_what_trusted_texts_would_score_untrusted(spark):
+    rows = [(n, prose(n, 60 + n, vocabulary=12)) for n in range(12)] + [(-1, "too short")]
+    grams = {n: words(text) + list(zip(words(text), words(text)[1:])) for n, text in rows}
+    corpus = Counter(sum(grams.values(), []))
+    target = Counter(sum((grams[n] for n in range(-1, 9)), []))
+    scores = []
+    for n in range(9):
+        others = target - Counter(grams[n])
+        share = others.total() / corpus.total()
+        scores.append(fmean(math.log((others[g] / share + 1) / (corpus[g] + 1)) for g in grams[n]))
+    low = quantiles(scores, n=100, method="inclusive")[0]
+
+    docs = documents(spark, rows)
+    model = RatioModel.fit(docs, docs.where("doc_id < 9"), smoothing=1)
+    assert model.threshold == pytest.approx(low - (median(scores) - low) * 10 / 8, abs=1e-3)
+    assert RatioModel.fit(docs, docs.where("doc_id = 0")).threshold == -math.inf
