@@ -35,7 +35,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources in their target proportions, and leave out the surplus."""
-    return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS)
+    return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, with_unnamed=True)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,11 +78,14 @@ def mix_sources(
     weight: dict[str, str] | None = None,
     block_rows: int = mixing.BLOCK_ROWS,
     seed: int = mixing.SEED,
+    with_unnamed: bool = False,
+    scarcity: float = mixing.SCARCITY,
 ) -> Reports:
     """Interleave the sources in proportion to the ``weight`` that is given for each."""
     if not weight:
         raise ValueError("give at least one source a weight")
-    settings = {source: float(text) for source, text in weight.items()}, block_rows, seed
+    weights = {source: float(text) for source, text in weight.items()}
+    settings = weights, block_rows, seed, with_unnamed, scarcity
     docs = open_table(spark, docs_path)
     return Reports(
         mix=lambda: mixing.mix_sources(docs, *settings),

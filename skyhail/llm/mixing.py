@@ -3,7 +3,7 @@
 Each source is shuffled by a seeded hash and cut into blocks of documents. Block j of a source with
 weight w, counted from 0, is released at slot floor(j / w) and due before slot ceil((j + 1) / w).
 Every slot goes to the released block with the earliest deadline. After any number of slots, every
-source is then less than one block from its exact share.
+source that has blocks left is then less than one block from its exact share of the slots.
 
 Weights are whole shares of a period, after which the schedule repeats. So only one period is worked
 out, from the weights alone, and each document finds its slot by arithmetic on its rank.
@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from itertools import accumulate
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,37 +28,55 @@ from skyhail.session import shuffle_tasks
 BLOCK_ROWS = 4
 SEED = 42
 MAX_PERIOD = 10_000
+SCARCITY = 0.1
 
 Weights = Mapping[str | None, float]
 
 
 def schedule_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = SEED
+    docs: DataFrame,
+    weights: Weights,
+    block_rows: int = BLOCK_ROWS,
+    seed: int = SEED,
+    with_unnamed: bool = False,
+    scarcity: float = SCARCITY,
 ) -> DataFrame:
     """Per row: doc_id, source, weight, block, release, deadline, slot, position and selected.
 
-    The mix ends at the first slot whose source has no whole block left. The documents before it
-    are ``selected``, and their positions run from 0 without gaps; the others are the surplus.
-    ``weight`` is the source's share among the weighted sources that have a block at all.
+    The mix ends at the first slot whose source has no document left; a partial last block is a
+    block like any other. The documents before it are ``selected``, and their positions run from 0
+    without gaps; the others are the surplus. ``weight`` is the source's share of the slots.
 
-    The key None weights the null source. A source without a positive weight or a whole block is
-    not selected and has a null schedule. Texts play no part. Null ids and repeated rows are
-    documents like any other, and rows with one id take adjacent ranks. Other columns are ignored;
-    no documents give no rows.
+    A source that lasts less than ``scarcity`` times as long as the median one does not end the mix
+    for all: it gives every document it has, and its later slots are skipped. With a ``scarcity`` of
+    0, the proportions hold however little of the corpus that leaves.
+
+    The key None weights the null source. If ``with_unnamed``, the sources that ``weights`` does not
+    name are scheduled as one, with the weight that spreads their documents over the whole mix.
+    Otherwise they are not selected and have a null schedule, like sources of weight 0.
+
+    Texts play no part. Null ids and repeated rows are documents like any other, and rows with one
+    id take adjacent ranks. Other columns are ignored; no documents give no rows.
     """
-    scheduled = _scheduled(docs.select("doc_id", "source"), weights, block_rows, seed)
+    settings = weights, block_rows, seed, with_unnamed, scarcity
+    scheduled = _scheduled(docs.select("doc_id", "source"), *settings)
     return scheduled.select("row.*", *scheduled.drop("row").columns)
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = SEED
+    docs: DataFrame,
+    weights: Weights,
+    block_rows: int = BLOCK_ROWS,
+    seed: int = SEED,
+    with_unnamed: bool = False,
+    scarcity: float = SCARCITY,
 ) -> DataFrame:
     """The rows that ``schedule_sources`` selects, with all their columns, in the mix's order.
 
     Counts alone tell where the mix ends, so nearly all the surplus is left before any shuffle.
     """
-    mix = _scheduled(docs, weights, block_rows, seed, skip_surplus=True).where("selected")
-    return mix.orderBy("position").select("row.*")
+    mix = _scheduled(docs, weights, block_rows, seed, with_unnamed, scarcity, skip_surplus=True)
+    return mix.where("selected").orderBy("position").select("row.*")
 
 
 def whole_shares(weights: list[float], max_period: int = MAX_PERIOD) -> list[int]:
@@ -111,68 +131,111 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+class _Timetable:
+    """The repeated schedule of lanes with ``shares``, as expressions."""
+
+    def __init__(self, spark: SparkSession, shares: list[int]) -> None:
+        turns = sorted(period_schedule(spark, shares).select("lane", "turn", "offset").collect())
+        self.period, self.shares = sum(shares), integer_array(shares)
+        self._offsets = integer_array([offset for _, _, offset in turns])
+        self._firsts = integer_array([0, *accumulate(shares)])
+
+    def slot(self, lane: Column, block: Column) -> Column:
+        """The slot in which a lane serves a block."""
+        turn = (self._firsts[lane] + block % self.shares[lane]).cast("int")
+        return _div(block, self.shares[lane]) * self.period + self._offsets[turn]
+
+    def rows_before(self, slot: Column, sizes: list[int], block_rows: int) -> Column:
+        """How many rows the earlier slots hold, if the lanes have ``sizes`` rows in all."""
+        size_of = integer_array(sizes)
+
+        def add_lane(so_far: Column, lane: Column) -> Column:
+            # A lane has served its exact share of the slots, rounded down or up.
+            due = _div(slot * self.shares[lane], self.period)
+            served = due + (self.slot(lane, due) < slot).cast("long")
+            return so_far + F.least(served * block_rows, size_of[lane])
+
+        return F.aggregate(indexes_below(F.lit(len(sizes))), F.lit(0).cast("long"), add_lane)
+
+
 def _scheduled(
-    docs: DataFrame, weights: Weights, block_rows: int, seed: int, skip_surplus: bool = False
+    docs: DataFrame,
+    weights: Weights,
+    block_rows: int,
+    seed: int,
+    with_unnamed: bool,
+    scarcity: float,
+    skip_surplus: bool = False,
 ) -> DataFrame:
     if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks need a row at least, and weights must be finite and not negative")
-    spark = docs.sparkSession
-    rows = _in_buckets(docs, seed)
-    named = [source for source, weight in weights.items() if weight > 0]
-    named_rows = rows.join(F.broadcast(_lanes(spark, named)), "source")
-    counts = checkpoint(named_rows.groupBy("source", "bucket").count())
-    sizes = dict(counts.groupBy("source.name").agg(F.sum("count")).collect())
-
-    sources = [source for source in named if sizes.get(source, 0) >= block_rows]
-    shares = whole_shares([weights[source] for source in sources])
-    period, share = sum(shares), integer_array(shares or [1])[F.col("lane")]
-    schedule = checkpoint(period_schedule(spark, shares))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", F.col("block") % share)
-        slot = _div(F.col("block"), share) * period + F.col("offset")
-        return turns.join(F.broadcast(schedule), ["lane", "turn"], "left").withColumn("slot", slot)
-
-    lacking = [(lane, sizes[source] // block_rows) for lane, source in enumerate(sources)]
-    lacking = with_slot(literal_table(spark, lacking, "lane int, block bigint"))
-    [(end,)] = lacking.agg(F.min("slot")).collect()
-
-    starts, lanes = _bucket_starts(counts), F.broadcast(_lanes(spark, sources))
+    if not 0 <= scarcity <= 1:
+        raise ValueError("the scarcity must be from 0 to 1")
+    spark, stated = docs.sparkSession, list(weights.values())
+    rows = _in_buckets(docs, list(weights), seed)
+    counts = checkpoint(rows.groupBy("source", "bucket").count())
+    sizes = dict(counts.groupBy("source").agg(F.sum("count")).collect())
+    blocks = {source: -(-size // block_rows) for source, size in sizes.items()}
+
+    weight_of, ending = _weigh(stated, blocks, with_unnamed, scarcity)
+    timetable = _Timetable(spark, whole_shares(list(weight_of.values())) or [1])
+    lanes = [(n, source, blocks[source], source in ending) for n, source in enumerate(weight_of)]
+    lanes = literal_table(spark, lanes, "lane int, source int, blocks bigint, ends boolean")
+    lane, block, slot = F.col("lane"), F.col("block"), F.col("slot")
+    [(end,)] = lanes.where("ends").agg(F.min(timetable.slot(lane, F.col("blocks")))).collect()
+
+    starts, lanes = _bucket_starts(counts), F.broadcast(lanes.select("source", "lane"))
     if skip_surplus:
-        firsts = starts.join(lanes, "source").withColumn("block", _div(F.col("start"), block_rows))
-        rows = _up_to(rows, with_slot(firsts).where(F.col("slot") < F.lit(end)))
+        first_slot = timetable.slot(lane, _div(F.col("start"), block_rows))
+        rows = _up_to(rows, starts.join(lanes, "source").where(first_slot < F.lit(end)))
 
     ranked = _ranked(rows, starts).join(lanes, "source", "left")
-    block = F.when(F.col("lane").isNotNull(), _div(F.col("rank"), block_rows))
-    release, deadline = _window(F.col("block"), share, period)
-    return with_slot(ranked.withColumn("block", block)).select(
+    ranked = ranked.withColumn("block", F.when(lane.isNotNull(), _div(F.col("rank"), block_rows)))
+    release, deadline = _window(block, timetable.shares[lane], timetable.period)
+    before = timetable.rows_before(slot, [sizes[source] for source in weight_of], block_rows)
+    return ranked.withColumn("slot", timetable.slot(lane, block)).select(
         "row",
-        F.try_divide(share, F.lit(period)).alias("weight"),
+        (timetable.shares[lane] / timetable.period).alias("weight"),
         "block",
         release.alias("release"),
         deadline.alias("deadline"),
         "slot",
-        (F.col("slot") * block_rows + F.col("rank") % block_rows).alias("position"),
-        F.coalesce(F.col("slot") < F.lit(end), F.lit(False)).alias("selected"),
+        F.when(slot.isNotNull(), before + F.col("rank") % block_rows).alias("position"),
+        F.coalesce(slot < F.lit(end), F.lit(False)).alias("selected"),
     )
 
 
-def _source_key(name: Column) -> Column:
-    """A source as a join key. Structs that hold null are equal, so the null source joins too."""
-    return F.struct(name.cast("string").alias("name")).alias("source")
+def _weigh(
+    stated: list[float], blocks: dict[int, int], with_unnamed: bool, scarcity: float
+) -> tuple[dict[int, float], set[int]]:
+    """The weight of each source in the mix, and the sources that end it by running dry."""
+    weights = {n: weight for n, weight in enumerate(stated) if weight > 0 and n in blocks}
+    spans = {source: blocks[source] / weight for source, weight in weights.items()}
+    least = scarcity * median_low(spans.values() or [0])
+    ending = {source for source, span in spans.items() if span >= least}
+    if with_unnamed and (unnamed := len(stated)) in blocks:
+        weights[unnamed] = blocks[unnamed] / min((spans[source] for source in ending), default=1)
+    return weights, ending or set(weights)
 
 
-def _lanes(spark: SparkSession, sources: list[str | None]) -> DataFrame:
-    lanes = literal_table(spark, enumerate(sources), "lane int, name string")
-    return lanes.select("lane", _source_key(F.col("name")))
+def _name_key(name: Column) -> Column:
+    """A name as a join key. Structs that hold null are equal, so the null source joins too."""
+    return F.struct(name.cast("string").alias("name")).alias("name")
 
 
-def _in_buckets(docs: DataFrame, seed: int) -> DataFrame:
-    """Give each row a random ``lot``, and a ``bucket`` that is a range of lots."""
+def _in_buckets(docs: DataFrame, names: list[str | None], seed: int) -> DataFrame:
+    """Give each row a random ``lot``, and a ``bucket`` that is a range of lots.
+
+    Its ``source`` becomes an index into ``names``; all other sources share the next number.
+    """
+    numbers = literal_table(docs.sparkSession, enumerate(names), "source int, name string")
     lot = F.xxhash64(F.lit(seed), "doc_id")
     bucket = F.shiftright(F.shiftright(lot, 32) * shuffle_tasks(docs.sparkSession), 32)
-    return docs.select(
-        whole_row(), _source_key(F.col("source")), lot.alias("lot"), bucket.alias("bucket")
+    name, source = _name_key(F.col("source")), F.coalesce("source", F.lit(len(names)))
+    return (
+        docs.select(whole_row(), name, lot.alias("lot"), bucket.alias("bucket"))
+        .join(F.broadcast(numbers.select("source", _name_key(F.col("name")))), "name", "left")
+        .select("row", source.alias("source"), "lot", "bucket")
     )
 
 

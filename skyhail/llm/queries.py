@@ -97,7 +97,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in the training mix, and whether the mix reaches it."""
-    return mixing.schedule_sources(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    docs = table(spark, data_dir, "documents")
+    return mixing.schedule_sources(docs, SOURCE_WEIGHTS, with_unnamed=True)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

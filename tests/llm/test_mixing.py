@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from skyhail.llm.mixing import mix_sources, period_schedule, schedule_sources, whole_shares
+from skyhail.llm.queries import SOURCE_WEIGHTS
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import runs_python, with_clashing_columns
@@ -51,12 +52,36 @@ def test_blocks_follow_the_schedule_until_a_source_runs_dry(spark, at_any_size):
     assert [row.position for row in mix] == list(range(len(mix)))
     assert all(row.release <= row.slot < row.deadline for row in mix)
 
-    sources = ["hot", "b", "c", None]
-    *order, dry = (sources[n] for n in earliest_deadline_first([11, 5, 3, 1], len(mix) // 3 + 1))
-    assert [row.source for row in mix] == [source for source in order for _ in range(3)]
-    assert order.count(dry) == SIZES[dry] // 3
+    sources, left, expected = ["hot", "b", "c", None, "tiny"], dict(SIZES), []
+    for source in (sources[n] for n in earliest_deadline_first([11, 5, 3, 1, 20], len(ROWS))):
+        if not left[source] and source != "tiny":
+            break
+        expected += [source] * min(3, left[source])
+        left[source] -= min(3, left[source])
+    assert [row.source for row in mix] == expected
     left_out = {row.source for row in rows if row.slot is None}
-    assert left_out == {"unweighted", "off", "tiny"}
+    assert left_out == {"unweighted", "off"}
+
+
+@pytest.mark.parametrize("rare_rows", [3, 4])
+def test_a_rare_source_is_kept_and_does_not_end_the_mix(spark, rare_rows):
+    sizes = Counter(dict.fromkeys(SOURCE_WEIGHTS, 500) | {"src19": rare_rows})
+    docs = sourced(spark, list(enumerate(sizes.elements())))
+    kept = Counter(source for _, source in rows_of(mix_sources(docs, SOURCE_WEIGHTS)))
+    assert (kept["src0"], kept["src19"]) == (500, rare_rows), kept.total()
+
+
+def test_without_scarcity_the_proportions_always_hold(spark):
+    docs = sourced(spark, list(enumerate("a" * 200 + "b" * 200 + "ccc")))
+    mixed = mix_sources(docs, {"c": 1, "a": 1, "b": 1}, scarcity=0)
+    assert "".join(source for _, source in rows_of(mixed)) == "cccaaaabbbb"
+
+
+@pytest.mark.parametrize("weights", [{"a": 1, "off": 0}, {"off": 0}])
+def test_unnamed_sources_are_mixed_in_whole(spark, weights):
+    rows = list(enumerate(Counter({"a": 201, None: 17, "stray": 1, "off": 5}).elements()))
+    mixed = mix_sources(sourced(spark, rows), weights, with_unnamed=True)
+    assert_same_rows(mixed, [row for row in rows if row[1] != "off"])
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, request):

@@ -10,6 +10,7 @@ from skyhail.operators.lineage import stage
 from tests.building import frame, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.test_mixing import earliest_deadline_first
 from tests.llm.test_simhash import fingerprint
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -62,7 +63,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_tokeni
     assert ids(distinct) == Counter([*range(120), None, 201, 202])
     assert ids(unique) == Counter([*range(120), None, 201])
     sources = dict(rows_of(mixed.groupBy("source").count()))
-    assert sources["src0"] == 60 and abs(sources["src1"] - 50) < 4 and len(sources) == 2
+    # The 16 blocks of src0 and the null source's one block fill the same span.
+    order = earliest_deadline_first([48, 40, 3], 91)
+    end = [slot for slot, lane in enumerate(order) if lane == 0][16]
+    assert sources == {"src0": 61, "src1": 4 * order[:end].count(1), None: 1}
     texts = rows_of(mixed.select("doc_id", "text"))
     expected = [(doc_id, library_tokenizer.encode_ordinary(text)) for doc_id, text in texts]
     assert_same_rows(tokenized.select("doc_id", "ids"), expected)
