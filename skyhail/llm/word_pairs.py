@@ -1,4 +1,4 @@
-"""Dealing all pairs of adjacent words in a corpus into cells, at a few bytes a pair.
+"""Dealing all pairs of adjacent words in a corpus into cells.
 
 Words become 64-bit codes: a fixed number of the most frequent get their rank, and all others keep
 their hash. A pair belongs to the cell of its greater code, which is its rarer word. The pairs of a
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhail.llm.batches import Words, text_slices
-from skyhail.llm.packing import BLOCKS, FAN_OUT, Router
 from skyhail.operators.lineage import stage
 from skyhail.session import shuffle_tasks
 
@@ -28,10 +27,6 @@ RANKED_WORDS = 1 << 19
 CELL_TOKENS = 2_500_000
 SLICE_BYTES = 4 << 20
 
-# The columns of a block, and the bits of its flags.
-CONTEXT, WORD, COUNT, FLAGS, DOC_ID = range(5)
-HELD_OUT, NULL_ID = 1, 2
-
 # Stands in for the hash of the token that ends a text.
 END_HASH = (1 << 63) - 1
 
@@ -46,7 +41,7 @@ class PairDealer:
 
     texts: DataFrame
     ranked: Broadcast
-    router: Router
+    cells: int
 
     @classmethod
     def of(
@@ -54,7 +49,6 @@ class PairDealer:
         texts: DataFrame,
         cell_tokens: int = CELL_TOKENS,
         ranked_words: int = RANKED_WORDS,
-        fan_out: int = FAN_OUT,
     ) -> PairDealer:
         """Count all words, and broadcast the hashes of at most ``ranked_words`` frequent ones."""
         spark = texts.sparkSession
@@ -68,22 +62,25 @@ class PairDealer:
         top = counts.where(F.col("uses") > next(beyond, 0)).toArrow()
         hashes = top.sort_by([("uses", "descending"), ("hash", "ascending")])["hash"].to_numpy()
         cells = max(math.ceil(tokens / cell_tokens), shuffle_tasks(spark))
-        router = Router(cells, _rarer_word, [COUNT], fan_out)
-        return cls(texts, spark.sparkContext.broadcast(hashes), router)
+        return cls(texts, spark.sparkContext.broadcast(hashes), cells)
 
     def deal(self, per_document: bool) -> DataFrame:
-        """Blocks of counted pairs by ``cell``: per document, or only per training and held out."""
-        ranked, router = self.ranked, self.router
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, SLICE_BYTES):
-                yield from router.send(_count_pairs(batch, ranked.value, per_document)).to_batches()
+        """Rows of context, word, count, held_out and cell, with the doc_id if ``per_document``.
 
-        return router.deliver(self.texts.mapInArrow(send, BLOCKS))
+        Each slice of a task's texts gives one row for all its equal pairs.
+        """
+        ranked = self.ranked
 
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, SLICE_BYTES):
+                yield _count_pairs(batch, ranked.value, per_document)
+                # Arrow would otherwise keep the slice's memory for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
-def _rarer_word(pairs: np.ndarray) -> np.ndarray:
-    return np.maximum(pairs[CONTEXT], pairs[WORD])
+        schema = "context long, word long, count int, held_out boolean"
+        pairs = self.texts.mapInArrow(count, f"{schema}, doc_id long" if per_document else schema)
+        cell = F.pmod(F.xxhash64(F.greatest("context", "word")), F.lit(self.cells))
+        return pairs.withColumn("cell", cell.cast("int"))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,21 +97,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": hashes, "count": np.bincount(indexes)})
 
 
-def _count_pairs(batch: pa.RecordBatch, ranked: np.ndarray, per_document: bool) -> np.ndarray:
+def _count_pairs(batch: pa.RecordBatch, ranked: np.ndarray, per_document: bool) -> pa.RecordBatch:
     hashes, indexes, lengths = _tokens(batch["text"])
     codes = pc.coalesce(pc.index_in(hashes, pa.array(ranked)).cast(pa.int64()), hashes)
     codes, by_code = np.unique(codes, return_inverse=True)
     words = by_code[indexes]
 
-    flags = batch["held_out"].to_numpy(zero_copy_only=False) * HELD_OUT
-    if per_document:
-        nameless = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
-        owners = np.stack([flags | nameless * NULL_ID, batch["doc_id"].fill_null(0).to_numpy()])
-        owner = np.arange(len(batch))
-    else:
-        owners, owner = np.array([[0, HELD_OUT]]), flags
-    shape = (len(codes), len(codes), owners.shape[1])
+    owners = batch.select(["held_out", "doc_id"] if per_document else ["held_out"])
+    numbers = owners.columns[-1].dictionary_encode(null_encoding="encode").indices
+    _, first_rows, owner = np.unique(numbers, return_index=True, return_inverse=True)
+    shape = (len(codes), len(codes), len(first_rows))
     keys = np.ravel_multi_index((np.roll(words, 1), words, np.repeat(owner, lengths)), shape)
     keys, counts = np.unique(keys, return_counts=True)
     context, word, owner = np.unravel_index(keys, shape)
-    return np.stack([codes[context], codes[word], counts, *(part[owner] for part in owners)])
+    pairs = [codes[context], codes[word], counts.astype(np.int32)]
+    names = ["context", "word", "count", *owners.column_names]
+    return pa.record_batch([*pairs, *owners.take(first_rows[owner]).columns], names)
