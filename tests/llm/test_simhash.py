@@ -11,7 +11,7 @@ from skyhail.llm.components import component_roots
 from skyhail.llm.hashing import hash_spans
 from skyhail.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
 from tests.building import frame, write_table
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -101,6 +101,13 @@ def test_the_grid_misses_no_pair(spark, distance, segments):
     assert_same_rows(link_fingerprints(table, distance, segments), close)
 
 
+def test_the_cells_of_stored_fingerprints_are_never_broadcast(spark, tmp_path):
+    stored = write_table(frame(spark, "fingerprint long", [(0,), (3,), (-1,)]), tmp_path)
+    links = link_fingerprints(spark.read.parquet(stored))
+    assert links.collect() == [(3, 0)]
+    assert "Broadcast" not in plan_of(links)
+
+
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(500, 560))]
