@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from skyhail.llm import simhash
 from skyhail.llm.components import component_roots
 from skyhail.llm.hashing import hash_spans
 from skyhail.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
@@ -108,6 +109,19 @@ def test_the_cells_of_stored_fingerprints_are_never_broadcast(spark, tmp_path):
     assert "Broadcast" not in plan_of(links)
 
 
+def test_near_copies_are_found_without_a_broadcast_of_their_cells(spark, monkeypatch):
+    plans = []
+
+    def recorded(links):
+        plans.append(plan_of(links))
+        return component_roots(links)
+
+    monkeypatch.setattr(simhash, "component_roots", recorded)
+    found = find_near_copies(documents(spark, [(1, BASE), (2, BASE.upper()), (3, "other")]))
+    assert_same_rows(found.drop("fingerprint"), [(1, 1), (2, 1), (3, 3)])
+    assert ["Broadcast" in plan for plan in plans] == [False]
+
+
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(500, 560))]
