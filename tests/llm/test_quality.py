@@ -129,3 +129,18 @@ def test_the_threshold_follows_what_trusted_texts_would_score_untrusted(spark):
     model = RatioModel.fit(docs, docs.where("doc_id < 9"), smoothing=1)
     assert model.threshold == pytest.approx(low - (median(scores) - low) * 10 / 8, abs=1e-3)
     assert RatioModel.fit(docs, docs.where("doc_id = 0")).threshold == -math.inf
+
+
+def test_every_trusted_text_counts_however_many_there_are(spark):
+    long = documents(spark, [(-n, prose(n, 60 + n, vocabulary=40)) for n in range(1, 41)])
+    docs = long.union(spark.range(250_000).selectExpr("id", "concat('t', id)"))
+    model = RatioModel.fit(docs, docs, 256)
+    assert set(model.log_ratios) == {0}
+    assert model.threshold == RatioModel.fit(docs, docs, 256, docs.count()).threshold > -math.inf
+
+
+def test_trusted_texts_too_many_to_broadcast_give_the_same_model(spark, request):
+    docs = documents(spark, [(n, prose(n % 12, 60, vocabulary=40)) for n in range(16)])
+    expected = RatioModel.fit(docs, docs.where("doc_id > 5"), 256)
+    request.getfixturevalue("as_if_huge")
+    assert RatioModel.fit(docs, docs.where("doc_id > 5"), 256) == expected
