@@ -22,3 +22,12 @@ def test_pairs_are_counted_in_plain_columns_and_a_hot_one_is_thinned_out(spark,
     expected = Counter(pair for _, text in rows for pair in pairwise(["", *words(text), ""]))
     assert [row[:2] for row in found] == [(count, 1) for count in sorted(expected.values())]
     assert found[-1] == (600, 1, 3)
+
+
+@pytest.mark.parametrize("per_document", [False, True])
+def test_a_slice_sends_each_cell_one_row_however_many_pairs_it_has(spark, per_document):
+    rows = [(n, prose(n, 500)) for n in range(20)]
+    dealer = PairDealer.of(documents(spark, rows, 1).withColumn("held_out", F.lit(False)))
+    sent = rows_of(dealer.bundles(per_document).select("cell", "count"))
+    assert sorted(cell for cell, _ in sent) == list(range(dealer.cells))
+    assert sum(sum(counts) for _, counts in sent) == 20 * 501
