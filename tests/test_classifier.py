@@ -166,6 +166,15 @@ def test_a_reported_area_is_that_of_fitting_the_setting_on_each_fold(spark, data
     assert tune(sample, [small, large]).mean_areas[small] == pytest.approx(fmean(areas), abs=1e-12)
 
 
+def test_deep_forests_remember_the_node_of_each_row_and_grow_the_same_trees(training, monkeypatch):
+    rows, deep = training.binned(NumberBins.fit(training.rows, 100)), ForestSettings(max_depth=10)
+    remembered = rows.fit(deep)
+    monkeypatch.setattr("skyhail.ml.forest.MAX_WALKED_DEPTH", deep.max_depth)
+    walked = rows.fit(deep)
+    assert remembered.getCacheNodeIds() and not walked.getCacheNodeIds()
+    assert remembered.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
+
+
 def test_every_training_row_is_held_out_exactly_once(training):
     folds = split_folds(training, 3)
     assert_same_rows([row for fold in folds for row in rows_of(fold.held_out)], training.rows)
