@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyhail.llm import queries
-from skyhail.llm.quality import RatioModel, drop_low_quality, judge_quality
+from skyhail.llm.quality import UNIT, RatioModel, drop_low_quality, judge_quality
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import (
@@ -144,3 +144,26 @@ def test_trusted_texts_too_many_to_broadcast_give_the_same_model(spark, request)
     expected = RatioModel.fit(docs, docs.where("doc_id > 5"), 256)
     request.getfixturevalue("as_if_huge")
     assert RatioModel.fit(docs, docs.where("doc_id > 5"), 256) == expected
+
+
+def test_grams_are_counted_without_interpreted_array_functions(spark, monkeypatch):
+    docs = documents(spark, [(1, "a b"), (2, None)])
+    plans, collect = [], type(docs).collect
+
+    def recorded(rows):
+        if "bucket" in rows.columns:
+            plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(docs), "collect", recorded)
+    RatioModel.fit(docs, docs, 256)
+    assert ["lambdafunction" in plan for plan in plans] == [False]
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 1000, 1024])
+def test_a_word_falls_in_the_bucket_that_the_upper_half_of_its_hash_scales_to(spark, buckets):
+    docs = documents(spark, [(n, f"w{n}") for n in range(50)])
+    hashes = dict(rows_of(docs.select("doc_id", F.xxhash64("text"))))
+    expected = [(n, ((value % 2**64 >> 32) * buckets >> 32) * UNIT) for n, value in hashes.items()]
+    judged = judge_quality(docs, RatioModel(tuple(range(buckets))))
+    assert_same_rows(judged.select("doc_id", "score"), expected)
