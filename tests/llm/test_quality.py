@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyhail.llm import queries
+from skyhail.llm.columns import words_of
 from skyhail.llm.quality import UNIT, RatioModel, drop_low_quality, judge_quality
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -167,3 +168,24 @@ def test_a_word_falls_in_the_bucket_that_the_upper_half_of_its_hash_scales_to(sp
     expected = [(n, ((value % 2**64 >> 32) * buckets >> 32) * UNIT) for n, value in hashes.items()]
     judged = judge_quality(docs, RatioModel(tuple(range(buckets))))
     assert_same_rows(judged.select("doc_id", "score"), expected)
+
+
+def test_copies_of_a_text_are_not_split_into_words_again(spark, monkeypatch):
+    splits = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        splits.add(1)
+        return text
+
+    monkeypatch.setattr("skyhail.llm.quality.words_of", lambda text: words_of(counted(text)))
+    docs = documents(spark, [(n, prose(n % 3, 20)) for n in range(60)])
+    RatioModel.fit(docs, documents(spark, []), 256)
+    assert splits.value == 3
+
+
+def test_a_text_counts_once_if_all_its_copies_share_an_id_or_have_none(spark, at_any_size):
+    rows = [(doc_id, prose(n, 60, vocabulary=40)) for n, doc_id in enumerate([1, 1, 2, 3, None])]
+    once, often = documents(spark, rows), documents(spark, rows * 3)
+    trusted = once.where("doc_id < 3")
+    assert RatioModel.fit(often, trusted, 256) == RatioModel.fit(once, trusted, 256)
