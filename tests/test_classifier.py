@@ -175,6 +175,27 @@ def test_deep_forests_remember_the_node_of_each_row_and_grow_the_same_trees(trai
     assert remembered.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
 
 
+def test_a_deep_model_of_few_flights_uses_every_core_and_grows_the_same_trees(spark, monkeypatch):
+    chance = random.Random(6)
+    history = [
+        flight(dest=f"Q{number % 30}", dist=float(number), depdelay=chance.choice([0.0, 60.0]))
+        for number in range(400)
+    ]
+    few = TrainingSet.of(usable_flights(flights(spark, history)))
+    deep = ForestSettings(max_depth=10, num_trees=5)
+    expected = few.binned(NumberBins.fit(few.rows, deep.max_bins)).fit(deep)
+    partitions, fit = [], RandomForestClassifier.fit
+
+    def recorded(estimator, vectors):
+        partitions.append(vectors.rdd.getNumPartitions())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
+    grown = DelayModel.train(few, deep).forest
+    assert partitions == [spark.sparkContext.defaultParallelism]
+    assert grown.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+
+
 def test_every_training_row_is_held_out_exactly_once(training):
     folds = split_folds(training, 3)
     assert_same_rows([row for fold in folds for row in rows_of(fold.held_out)], training.rows)
