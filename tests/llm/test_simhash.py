@@ -1,16 +1,19 @@
 """SimHash fingerprints, links and components against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
-from skyhail.llm import simhash
+from skyhail.llm import components, simhash
 from skyhail.llm.components import component_roots
 from skyhail.llm.hashing import hash_spans
 from skyhail.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
+from skyhail.operators.joins import DEFAULT_MIN_TASK_LOAD, MIN_TASK_LOAD_SETTING
+from skyhail.session import session_settings
 from tests.building import frame, write_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import (
@@ -122,6 +125,30 @@ def test_near_copies_are_found_without_a_broadcast_of_their_cells(spark, monkeyp
     assert ["Broadcast" in plan for plan in plans] == [False]
 
 
+@pytest.mark.parametrize("task_load", [DEFAULT_MIN_TASK_LOAD, 1])
+def test_no_links_roots_or_leaders_pass_through_the_driver(spark, monkeypatch, task_load):
+    plans = []
+
+    def recording(store):
+        def recorded(rows):
+            plans.append(plan_of(rows))
+            return store(rows)
+
+        return recorded
+
+    chain = [(n, n, 4**n - 1) for n in range(3)]
+    prints = frame(spark, "doc_id long, text_hash long, fingerprint long", [*chain, (9, 9, -1)])
+    monkeypatch.setattr(simhash, "fingerprint_documents", lambda docs, _: docs)
+    monkeypatch.setattr(simhash, "stage", recording(simhash.stage))
+    monkeypatch.setattr(components, "checkpoint", recording(components.checkpoint))
+    with session_settings(spark, {MIN_TASK_LOAD_SETTING: str(task_load)}):
+        found = find_near_copies(prints)
+        assert_same_rows(found.drop("fingerprint"), [(0, 0), (1, 0), (2, 0), (9, 9)])
+    keys = re.findall(r"BroadcastHashJoin \[(\w+)#", "".join([*plans, plan_of(found)]))
+    # A salted join looks up its hot keys, which are fewer than its tasks, by this column.
+    assert set(keys) <= {"_key"}
+
+
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(500, 560))]
