@@ -4,11 +4,12 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from skyhail.llm.word_pairs import PairDealer
+from skyhail.llm.word_pairs import END_HASH, PairDealer
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, prose, words
+from tests.llm.corpora import ODD_TEXTS, documents, lower_words, prose, words
 
 
 @pytest.mark.parametrize("per_document", [False, True])
@@ -31,3 +32,27 @@ def test_a_slice_sends_each_cell_one_row_however_many_pairs_it_has(spark, per_do
     sent = rows_of(dealer.bundles(per_document).select("cell", "count"))
     assert sorted(cell for cell, _ in sent) == list(range(dealer.cells))
     assert sum(sum(counts) for _, counts in sent) == 20 * 501
+
+
+def test_a_document_is_named_once_to_a_cell_however_many_pairs_it_has(spark):
+    rows = [(n, prose(n, 500)) for n in range(20)]
+    texts = documents(spark, rows, 1).withColumn("held_out", F.col("doc_id") < 2)
+    dealer = PairDealer.of(texts)
+    sent = rows_of(dealer.bundles(per_document=True).select("doc_id", "held_out"))
+    named = [sorted(zip(*row, strict=True)) for row in sent]
+    assert named == [[(n, n < 2) for n in range(20)]] * dealer.cells
+
+
+def test_unranked_words_of_every_length_are_coded_by_their_hash(spark):
+    # Made-up words that differ only in their length, or in zero bytes at either end.
+    alike = [f"{'a' * n} {'\0' * n} a{'\0' * n} {'\0' * n}a" for n in [*range(40), 128, 256]]
+    rows = list(enumerate([*alike, *ODD_TEXTS]))
+    texts = documents(spark, rows).fillna("").withColumn("held_out", F.lit(False))
+    pairs = PairDealer.of(texts, ranked_words=0).deal(per_document=True)
+
+    expected = Counter()
+    for n, text in rows:
+        codes = [xxhash.xxh64_intdigest(word.encode(), 42) >> 1 for word in lower_words(text)]
+        expected.update((n, *pair) for pair in pairwise([END_HASH, *codes, END_HASH]))
+    found = rows_of(pairs.select("doc_id", "context", "word", "count"))
+    assert sorted(found) == sorted((*pair, count) for pair, count in expected.items())
